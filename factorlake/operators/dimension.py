@@ -1,0 +1,19 @@
+"""Lookups against small dimension tables.
+
+A dimension is broadcast only after its size has been checked; above the
+bound the join falls back to an ordinary shuffle join.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Facilities number in the tens; anything up to this many rows is broadcast.
+MAX_BROADCAST_ROWS = 200_000
+
+
+def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

@@ -1,0 +1,5 @@
+SELECT txn_id, count(*) AS times_used,
+       CAST(sum(expected_amount) AS DECIMAL(18,2)) AS expected_total,
+       CAST(max(received_amount) AS DECIMAL(18,2)) AS received_amount
+FROM rc_detail WHERE txn_id IS NOT NULL
+GROUP BY txn_id HAVING count(*) > 1
