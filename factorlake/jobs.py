@@ -15,7 +15,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from factorlake.operators import staging
-from factorlake.plans import audit, borrowing_base, exceptions, reconcile
+from factorlake import schemas
+from factorlake.operators import validation
+from factorlake.plans import audit, borrowing_base, documented, exceptions, reconcile, reports
 from factorlake.sources.tables import read_feed, read_feeds
 
 DEFAULT_AS_OF = dt.date(2024, 6, 30)
@@ -91,3 +93,160 @@ def run_audit(
     rc = reconcile.reconciled_collections(pc, bt, as_of)
     counts = audit.layer_counts([raw_pc, raw_bt, raw_fac], [pc, bt, fac], [rc])
     return audit.run_audit(counts, run_time)
+
+
+# ------------------------------------------------------- documented rules
+
+
+def parse_memo(spark: SparkSession, folder: str) -> DataFrame:
+    """Documented bank staging; conflicting or NULL ids are set aside."""
+    return staging.parse_memo(read_feed(spark, folder, "bank_transactions")).rows
+
+
+def clean_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Documented receivable staging; conflicting or NULL keys are set aside."""
+    return staging.clean_codes(read_feed(spark, folder, "policy_commissions")).rows
+
+
+def data_as_of_date(spark: SparkSession, folder: str, today: dt.date | None = None) -> DataFrame:
+    """The earlier of today and the latest bank date."""
+    return documented.data_as_of_date(read_feed(spark, folder, "bank_transactions"), today or DEFAULT_AS_OF)
+
+
+def _documented_inputs(spark: SparkSession, folder: str):
+    pc, bt, fac = read_feeds(spark, folder)
+    return staging.clean_codes(pc).rows, staging.parse_memo(bt).rows, staging.stage_facilities(fac)
+
+
+def graded_candidates(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Every receivable-deposit pair that could settle each other, graded."""
+    clean, lines, _ = _documented_inputs(spark, folder)
+    return documented.graded_candidates(clean, lines, as_of)
+
+
+def one_to_one_match(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Greedy one-to-one matches inside the 2% band."""
+    clean, lines, _ = _documented_inputs(spark, folder)
+    return documented.one_to_one_match(documented.match(clean, lines, as_of))
+
+
+def short_and_over_pay(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Second pass over leftovers, outside the band."""
+    clean, lines, _ = _documented_inputs(spark, folder)
+    return documented.short_and_over_pay(documented.match(clean, lines, as_of))
+
+
+def unmatched_deposits(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Deposits that settle no receivable under the documented matching."""
+    clean, lines, _ = _documented_inputs(spark, folder)
+    return documented.unmatched_deposits(lines, documented.match(clean, lines, as_of), as_of)
+
+
+def documented_reconciled_collections(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """One status row per receivable under the documented matching."""
+    clean, lines, _ = _documented_inputs(spark, folder)
+    return documented.documented_reconciled(clean, documented.match(clean, lines, as_of), as_of)
+
+
+def _documented_core(spark: SparkSession, folder: str, as_of: dt.date):
+    clean, lines, fac = _documented_inputs(spark, folder)
+    m = documented.match(clean, lines, as_of)
+    return clean, lines, fac, m, documented.documented_reconciled(clean, m, as_of)
+
+
+def uncollected_eligible(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Uncollected receivables within their facility's cutoff."""
+    clean, _, fac, _, core = _documented_core(spark, folder, as_of)
+    return borrowing_base.uncollected_eligible(core, clean, fac, as_of)
+
+
+def insurer_concentration(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Concentration limit applied per facility and insurer."""
+    clean, _, fac, _, core = _documented_core(spark, folder, as_of)
+    return borrowing_base.insurer_concentration(borrowing_base.uncollected_eligible(core, clean, fac, as_of), fac)
+
+
+def capped_borrowing_base(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Documented borrowing base from capped eligible receivables, every facility listed."""
+    clean, _, fac, _, core = _documented_core(spark, folder, as_of)
+    conc = borrowing_base.insurer_concentration(borrowing_base.uncollected_eligible(core, clean, fac, as_of), fac)
+    return borrowing_base.capped_borrowing_base(conc, fac, as_of)
+
+
+def borrowing_base_comparison(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Coded against documented base and headroom per facility."""
+    coded = borrowing_base_summary(spark, folder, as_of)
+    documented_base = capped_borrowing_base(spark, folder, as_of)
+    return borrowing_base.borrowing_base_comparison(coded, documented_base, stage_facilities(spark, folder))
+
+
+def complete_exceptions(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """One typed row per late, short, over or unpaid receivable and unmatched deposit."""
+    clean, lines, fac, m, core = _documented_core(spark, folder, as_of)
+    return exceptions.complete_exceptions(core, clean, fac, documented.unmatched_deposits(lines, m, as_of), as_of)
+
+
+def exception_summary(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Counts and totals of the documented exceptions by type."""
+    return exceptions.exception_summary(complete_exceptions(spark, folder, as_of))
+
+
+# ---------------------------------------------------------------- reports
+
+
+def receivable_aging(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Unpaid receivables by facility, insurer and days-past-due bucket."""
+    clean, _, _, _, core = _documented_core(spark, folder, as_of)
+    return reports.receivable_aging(core, clean, as_of)
+
+
+def collections_by_insurer_month(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Expected against collected commission per insurer and due month."""
+    clean, _, _, _, core = _documented_core(spark, folder, as_of)
+    return reports.collections_by_insurer_month(core, clean, as_of)
+
+
+def policy_balance(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Commission due against cash received per policy, without pairing deposits."""
+    clean, lines, _ = _documented_inputs(spark, folder)
+    return reports.policy_balance(clean, lines, as_of)
+
+
+def policy_number_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Policy numbers shared by several policies."""
+    return reports.policy_number_collisions(read_feed(spark, folder, "policy_commissions"))
+
+
+def days_to_pay_quantiles(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Approximate days-to-pay percentiles per insurer from one-to-one matches."""
+    clean, lines, _ = _documented_inputs(spark, folder)
+    return reports.days_to_pay_quantiles(documented.match(clean, lines, as_of).first, clean)
+
+
+def distinct_policies_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct paying policies per account and month."""
+    return reports.distinct_policies_approx(staging.parse_memo(read_feed(spark, folder, "bank_transactions")).rows)
+
+
+def facility_terms_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Facilities whose terms are missing or out of range."""
+    return reports.facility_terms_check(read_feed(spark, folder, "facilities"))
+
+
+def memo_parse_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """Bank lines where coded and documented memo parsing disagree."""
+    return reports.memo_parse_differences(read_feed(spark, folder, "bank_transactions"))
+
+
+def primary_key_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Key violations of the three feeds."""
+    return reports.primary_key_check(
+        {name: (read_feed(spark, folder, name), keys) for name, (_, keys) in schemas.FEEDS.items()}
+    )
+
+
+def required_columns_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Declared columns missing from each feed."""
+    return validation.required_columns_report(
+        spark, {name: (read_feed(spark, folder, name), schema) for name, (schema, _) in schemas.FEEDS.items()}
+    )
