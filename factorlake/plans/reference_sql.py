@@ -27,6 +27,22 @@ LAYERS_FOR = {
     "exceptions_report": ["coded_layers"],
     "deposit_reuse": ["coded_layers"],
     "run_audit": ["coded_layers"],
+    "parse_memo": ["documented_layers"],
+    "clean_codes": ["documented_layers"],
+    "graded_candidates": ["documented_layers"],
+    "one_to_one_match": ["documented_layers"],
+    "short_and_over_pay": ["documented_layers"],
+    "unmatched_deposits": ["documented_layers"],
+    "documented_reconciled_collections": ["documented_layers"],
+    "uncollected_eligible": ["documented_layers"],
+    "insurer_concentration": ["documented_layers"],
+    "capped_borrowing_base": ["documented_layers"],
+    "complete_exceptions": ["documented_layers"],
+    "exception_summary": ["documented_layers"],
+    "receivable_aging": ["documented_layers"],
+    "collections_by_insurer_month": ["documented_layers"],
+    "policy_balance": ["documented_layers"],
+    "borrowing_base_comparison": ["coded_layers", "documented_layers"],
 }
 
 
@@ -40,7 +56,7 @@ def reference_sql(report: str, as_of: dt.date, run_time: dt.datetime | None = No
     body = (SQL_DIR / f"{report}.sql").read_text().strip()
     if layers:
         prefix = ",\n".join((SQL_DIR / f"{name}.sql").read_text().strip() for name in layers)
-        text = f"WITH {prefix}\n{body}"
+        text = f"WITH RECURSIVE {prefix}\n{body}"
     else:
         text = body
     params = {"as_of": as_of.isoformat(), "run_time": (run_time or dt.datetime.combine(as_of, dt.time())).isoformat(sep=" ")}
