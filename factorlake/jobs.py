@@ -17,8 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from factorlake.operators import staging
 from factorlake import schemas
 from factorlake.operators import validation
-from factorlake.plans import audit, borrowing_base, documented, exceptions, reconcile, reports
-from factorlake.sources.tables import read_feed, read_feeds
+from factorlake.plans import audit, borrowing_base, documented, exceptions, reconcile, reports, runs
+from factorlake.plans import warehouse as warehouse_jobs
+from factorlake.session import materialize, scratch_path
+from factorlake.sources import tables
+from factorlake.sources.jdbc import JdbcTarget, jdbc_scan
+from factorlake.sources.tables import read_feed, read_feeds, read_table, table_refresh
 
 DEFAULT_AS_OF = dt.date(2024, 6, 30)
 DEFAULT_RUN_TIME = dt.datetime(2024, 6, 30, 7, 0)
@@ -250,3 +254,159 @@ def required_columns_check(spark: SparkSession, folder: str) -> DataFrame:
     return validation.required_columns_report(
         spark, {name: (read_feed(spark, folder, name), schema) for name, (schema, _) in schemas.FEEDS.items()}
     )
+
+
+# ------------------------------------------------------------ whole runs
+
+# Runs of the documented daily job used when none are given: month ends.
+DEFAULT_RUNS = [
+    (dt.date(2024, 5, 31), dt.datetime(2024, 5, 31, 7, 0)),
+    (dt.date(2024, 6, 30), dt.datetime(2024, 6, 30, 7, 0)),
+]
+# History dates used when none are given; a repeated date is rerun in place.
+DEFAULT_HISTORY_DATES = [dt.date(2024, 5, 31), dt.date(2024, 6, 30), dt.date(2024, 5, 31)]
+
+
+def _feeds(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    pc, bt, fac = read_feeds(spark, folder)
+    return {"policy_commissions": pc, "bank_transactions": bt, "facilities": fac}
+
+
+def _ingest(spark: SparkSession, folder: str, feed: str, warehouse: str | None) -> DataFrame:
+    root = warehouse or scratch_path(spark, "warehouse")
+    return runs.ingest_feed(read_feed(spark, folder, feed), feed, root).table
+
+
+def ingest_bank_transactions(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Validated load of the bank feed; fails, writing nothing, on a NULL or repeated txn_id."""
+    return _ingest(spark, folder, "bank_transactions", warehouse)
+
+
+def ingest_policy_commissions(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Validated load of the receivables feed; fails, writing nothing, on a NULL or repeated key."""
+    return _ingest(spark, folder, "policy_commissions", warehouse)
+
+
+def ingest_facilities(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Validated load of the facilities feed."""
+    return _ingest(spark, folder, "facilities", warehouse)
+
+
+def layer_bootstrap(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Create every layer table of the project, empty and typed."""
+    return tables.layer_bootstrap(spark, warehouse or scratch_path(spark, "warehouse"))
+
+
+def full_refresh(
+    spark: SparkSession,
+    folder: str,
+    as_of: dt.date = DEFAULT_AS_OF,
+    run_time: dt.datetime = DEFAULT_RUN_TIME,
+    warehouse: str | None = None,
+) -> DataFrame:
+    """The coded daily run end to end; fails before writing if a feed breaks its key."""
+    return runs.full_refresh(spark, _feeds(spark, folder), warehouse or scratch_path(spark, "warehouse"), as_of, run_time)
+
+
+def export_reports(
+    spark: SparkSession,
+    folder: str,
+    as_of: dt.date = DEFAULT_AS_OF,
+    run_time: dt.datetime = DEFAULT_RUN_TIME,
+    out: str | None = None,
+) -> DataFrame:
+    """Write the four coded reports as sorted CSV; one row per report with rows written."""
+    pc, bt, fac = _coded_inputs(spark, folder)
+    raw_pc, raw_bt, raw_fac = read_feeds(spark, folder)
+    rc = materialize(reconcile.reconciled_collections(pc, bt, as_of), "core")
+    counts = audit.layer_counts([raw_pc, raw_bt, raw_fac], [pc, bt, fac], [rc])
+    reports_ = {
+        "borrowing_base_summary": borrowing_base.borrowing_base_summary(pc, rc, fac, as_of),
+        "exceptions": exceptions.exceptions_report(rc, pc, fac),
+        "reconciled_collections": rc,
+        "run_audit": audit.run_audit(counts, run_time),
+    }
+    return runs.export_reports(spark, reports_, out or scratch_path(spark, "exports"))
+
+
+def documented_daily_run(
+    spark: SparkSession,
+    folder: str,
+    as_of: dt.date = DEFAULT_AS_OF,
+    run_time: dt.datetime = DEFAULT_RUN_TIME,
+    warehouse: str | None = None,
+) -> DataFrame:
+    """The documented daily run; returns the capped borrowing base for ``as_of``."""
+    root = warehouse or scratch_path(spark, "warehouse")
+    return runs.documented_daily_run(spark, _feeds(spark, folder), root, as_of, run_time)
+
+
+def daily_run_restart(
+    spark: SparkSession,
+    folder: str,
+    as_of: dt.date = DEFAULT_AS_OF,
+    run_time: dt.datetime = DEFAULT_RUN_TIME,
+    stop_after: str = "history",
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Stop the documented daily run after ``stop_after``, then restart it to completion."""
+    root = warehouse or scratch_path(spark, "warehouse")
+    feeds = _feeds(spark, folder)
+    try:
+        runs.documented_daily_run(spark, feeds, root, as_of, run_time, stop_after=stop_after)
+    except runs.RunStopped:
+        pass
+    return runs.documented_daily_run(spark, feeds, root, as_of, run_time)
+
+
+def daily_borrowing_base(
+    spark: SparkSession, folder: str, dates: list[dt.date] | None = None, warehouse: str | None = None
+) -> DataFrame:
+    """Dated history of the capped borrowing base; rerunning a date replaces only it."""
+    root = warehouse or scratch_path(spark, "warehouse")
+    return runs.daily_borrowing_base(spark, _feeds(spark, folder), root, dates or DEFAULT_HISTORY_DATES)
+
+
+def audit_history(
+    spark: SparkSession, folder: str, run_list: list[tuple[dt.date, dt.datetime]] | None = None, warehouse: str | None = None
+) -> DataFrame:
+    """Audit rows of completed documented daily runs, one per run."""
+    root = warehouse or scratch_path(spark, "warehouse")
+    feeds = _feeds(spark, folder)
+    for as_of, run_time in run_list or DEFAULT_RUNS:
+        runs.documented_daily_run(spark, feeds, root, as_of, run_time)
+    return runs.read_audit_history(spark, root)
+
+
+def latest_run(
+    spark: SparkSession, folder: str, run_list: list[tuple[dt.date, dt.datetime]] | None = None, warehouse: str | None = None
+) -> DataFrame:
+    """The most recent audit row after the given runs."""
+    return audit.latest_run(audit_history(spark, folder, run_list, warehouse))
+
+
+def bank_amount_job(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Land the raw bank table, then add double and absolute amounts from the landed table."""
+    root = warehouse or scratch_path(spark, "warehouse")
+    table_refresh(read_feed(spark, folder, "bank_transactions"), root, "raw", "bank_transactions")
+    landed = read_table(spark, root, "raw", "bank_transactions")
+    table_refresh(warehouse_jobs.bank_amounts(landed), root, "stg", "bank_txn_amounts")
+    return read_table(spark, root, "stg", "bank_txn_amounts")
+
+
+def warehouse_table_load(spark: SparkSession, folder: str, target: JdbcTarget | None = None) -> DataFrame:
+    """Load documented staged bank lines into a database table in batches; returns the table read back.
+
+    Without a target, an embedded database in the shared work folder is used;
+    it is visible only to this process.
+    """
+    if target is None:
+        target = JdbcTarget(
+            url=f"jdbc:derby:{scratch_path(spark, 'warehouse-db')};create=true",
+            table="STAGED_BANK_LINES",
+            properties={"driver": "org.apache.derby.jdbc.EmbeddedDriver"},
+        )
+    lines = staging.parse_memo(read_feed(spark, folder, "bank_transactions")).rows
+    warehouse_jobs.load_staged_bank_lines(lines, target)
+    back = jdbc_scan(spark, target)
+    return back.toDF(*[c.lower() for c in back.columns])

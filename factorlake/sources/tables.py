@@ -87,3 +87,21 @@ def layer_bootstrap(spark: SparkSession, root: str, layers: dict[str, dict[str,
             spark.createDataFrame([], schema).write.mode("overwrite").parquet(table_path(root, layer, table))
             rows.append((layer, table, len(schema.fields)))
     return spark.createDataFrame(rows, "layer string, table_name string, columns int")
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any file system Spark can reach."""
+    p, fs = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def mark_done(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file at ``path``."""
+    p, fs = _fs(spark, path)
+    fs.create(p, True).close()
