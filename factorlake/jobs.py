@@ -23,6 +23,7 @@ from factorlake.session import materialize, scratch_path
 from factorlake.sources import tables
 from factorlake.sources.jdbc import JdbcTarget, jdbc_scan
 from factorlake.sources.tables import read_feed, read_feeds, read_table, table_refresh
+from factorlake.streaming import streams
 
 DEFAULT_AS_OF = dt.date(2024, 6, 30)
 DEFAULT_RUN_TIME = dt.datetime(2024, 6, 30, 7, 0)
@@ -410,3 +411,50 @@ def warehouse_table_load(spark: SparkSession, folder: str, target: JdbcTarget |
     warehouse_jobs.load_staged_bank_lines(lines, target)
     back = jdbc_scan(spark, target)
     return back.toDF(*[c.lower() for c in back.columns])
+
+
+# -------------------------------------------------------------- streaming
+
+
+def _stream_root(spark: SparkSession, root: str | None, label: str) -> str:
+    return root or scratch_path(spark, label)
+
+
+def stream_bank_ingest(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Bank lines ingested as a stream into a keyed table; conflicting ids quarantined."""
+    stream = streams.read_stream(spark, folder, schemas.RAW_BANK, glob="bank_transactions.parquet")
+    table, _ = streams.keyed_ingest(spark, stream, ["txn_id"], _stream_root(spark, root, "bank-stream"))
+    return table
+
+
+def stream_receivable_ingest(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Commission rows ingested as a stream; NULL or conflicting keys quarantined."""
+    stream = streams.read_stream(spark, folder, schemas.RAW_COMMISSIONS, glob="policy_commissions.parquet")
+    table, _ = streams.keyed_ingest(
+        spark, stream, ["policy_id", "commission_due_date"], _stream_root(spark, root, "receivable-stream")
+    )
+    return table
+
+
+def stream_daily_cash(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Running daily cash in and out per account and currency from streamed bank lines."""
+    stream = streams.read_stream(spark, folder, schemas.RAW_BANK, glob="bank_transactions.parquet")
+    return streams.daily_cash(spark, stream, _stream_root(spark, root, "cash-stream"))
+
+
+def stream_deposit_matching(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Streamed bank lines matched to the schedule with the coded rule."""
+    stream = streams.read_stream(spark, folder, schemas.RAW_BANK, glob="bank_transactions.parquet")
+    schedule = staging.stage_policy_commissions(read_feed(spark, folder, "policy_commissions"))
+    return streams.match_stream(
+        spark, stream, schedule, _stream_root(spark, root, "match-stream"), streams.deposit_matches_batch
+    )
+
+
+def stream_unmatched_deposits(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Streamed deposits that pair with no receivable under the coded rule."""
+    stream = streams.read_stream(spark, folder, schemas.RAW_BANK, glob="bank_transactions.parquet")
+    schedule = staging.stage_policy_commissions(read_feed(spark, folder, "policy_commissions"))
+    return streams.match_stream(
+        spark, stream, schedule, _stream_root(spark, root, "unmatched-stream"), streams.unmatched_deposits_batch
+    )

@@ -43,6 +43,10 @@ LAYERS_FOR = {
     "collections_by_insurer_month": ["documented_layers"],
     "policy_balance": ["documented_layers"],
     "borrowing_base_comparison": ["coded_layers", "documented_layers"],
+    "stream_bank_ingest": ["documented_layers"],
+    "stream_receivable_ingest": ["documented_layers"],
+    "stream_deposit_matching": ["coded_layers"],
+    "stream_unmatched_deposits": ["coded_layers"],
 }
 
 

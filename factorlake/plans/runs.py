@@ -76,11 +76,15 @@ def ingest_feed(df: DataFrame, feed: str, root: str) -> IngestResult:
 # ------------------------------------------------------------ coded run
 
 
+# Sort order of each report: (column, descending) pairs; NULLs sort last.
 REPORT_ORDER = {
-    "borrowing_base_summary": [F.asc_nulls_last("facility_id"), F.asc_nulls_last("as_of_date")],
-    "exceptions": [F.asc_nulls_last("exception_type"), F.asc_nulls_last("policy_id"), F.asc_nulls_last("commission_due_date")],
-    "reconciled_collections": [F.asc_nulls_last("policy_id"), F.asc_nulls_last("commission_due_date")],
-    "run_audit": [F.desc("run_id")],
+    "borrowing_base_summary": [("facility_id", False), ("as_of_date", False)],
+    "exceptions": [("exception_type", False), ("policy_id", False), ("commission_due_date", False)],
+    "reconciled_collections": [("policy_id", False), ("commission_due_date", False)],
+    "run_audit": [("run_id", True)],
+    "capped_borrowing_base": [("facility_id", False), ("as_of_date", False)],
+    "complete_exceptions": [("exception_type", False), ("policy_id", False), ("commission_due_date", False), ("txn_id", False)],
+    "documented_reconciled_collections": [("policy_id", False), ("commission_due_date", False)],
 }
 
 
@@ -88,7 +92,7 @@ def export_reports(spark: SparkSession, reports: dict[str, DataFrame], folder: s
     """Write each report as sorted CSV under ``folder``; one row per report with rows written."""
     rows = []
     for name, df in reports.items():
-        order = REPORT_ORDER.get(name, [F.lit(1)])
+        order = [F.desc_nulls_last(c) if desc else F.asc_nulls_last(c) for c, desc in REPORT_ORDER[name]]
         rows.append((name, report_io.csv_export(df, os.path.join(folder, name), order)))
     return spark.createDataFrame(rows, "report_name string, rows_written bigint")
 

@@ -1,0 +1,2 @@
+SELECT txn_id, policy_id, commission_due_date, expected_amount, received_date, received_amount
+FROM rc_detail WHERE txn_id IS NOT NULL

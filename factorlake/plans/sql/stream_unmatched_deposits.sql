@@ -1,0 +1,7 @@
+SELECT b.txn_id, b.txn_date, b.amount, b.currency, b.description, b.account_id
+FROM bank_transactions b
+WHERE b.amount > 0 AND NOT EXISTS (
+    SELECT 1 FROM stg_pc pc
+    WHERE pc.policy_number = regexp_replace(b.description, '(?s)^.*(POL[0-9]+).*', '\1')
+      AND pc.insurer = nullif(split_part(b.description, ' ', 2), '')
+      AND abs(pc.commission_amount - CAST(round(b.amount, 2) AS DECIMAL(18,2))) <= pc.commission_amount * 0.02)
