@@ -65,33 +65,40 @@ def prune_candidates(pairs: DataFrame, k: int) -> DataFrame:
     return pairs.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= k).drop("_rn")
 
 
-def _greedy_stream(batches):
-    """Greedy pass over one partition, sorted by group then match order.
-
-    Groups arrive contiguous, so the sets of used receivables and deposits
-    are cleared whenever the group changes; memory stays bounded by one
-    group.
+def greedy_pass(group_columns: list[str]):
+    """The per-partition greedy pass, as a closure.
+
+    Built inside a function so that it is shipped to the Python workers by
+    value and needs nothing of this package installed there.  Rows arrive
+    sorted by group, then match order; groups are contiguous, so the sets of
+    used receivables and deposits are cleared whenever the group changes and
+    memory stays bounded by one group.
     """
-    taken_r: set = set()
-    taken_d: set = set()
-    current = None
-    for pdf in batches:
-        keep = []
-        groups = zip(pdf[GROUP[0]], pdf[GROUP[1]])
-        for i, group, pid, due, txn in zip(
-            range(len(pdf)), groups, pdf["policy_id"], pdf["commission_due_date"], pdf["txn_id"]
-        ):
-            if group != current:
-                current = group
-                taken_r.clear()
-                taken_d.clear()
-            r = (pid, due)
-            if r in taken_r or txn in taken_d:
-                continue
-            taken_r.add(r)
-            taken_d.add(txn)
-            keep.append(i)
-        yield pdf.iloc[keep]
+    g0, g1 = group_columns
+
+    def run(batches):
+        taken_r: set = set()
+        taken_d: set = set()
+        current = None
+        for pdf in batches:
+            keep = []
+            groups = zip(pdf[g0], pdf[g1])
+            for i, group, pid, due, txn in zip(
+                range(len(pdf)), groups, pdf["policy_id"], pdf["commission_due_date"], pdf["txn_id"]
+            ):
+                if group != current:
+                    current = group
+                    taken_r.clear()
+                    taken_d.clear()
+                r = (pid, due)
+                if r in taken_r or txn in taken_d:
+                    continue
+                taken_r.add(r)
+                taken_d.add(txn)
+                keep.append(i)
+            yield pdf.iloc[keep]
+
+    return run
 
 
 def greedy_match(pairs: DataFrame, receivables_per_group: int) -> DataFrame:
@@ -109,4 +116,4 @@ def greedy_match(pairs: DataFrame, receivables_per_group: int) -> DataFrame:
     ranked = prune_candidates(_order_columns(pairs), receivables_per_group)
     ordered = ranked.repartition(*GROUP).sortWithinPartitions(*GROUP, *ORDER)
     schema = T.StructType([ranked.schema[c] for c in ranked.columns])
-    return ordered.mapInPandas(_greedy_stream, schema=schema).select(*columns)
+    return ordered.mapInPandas(greedy_pass(list(GROUP)), schema=schema).select(*columns)
