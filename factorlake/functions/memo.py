@@ -19,14 +19,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Last "POL" + digits, searched across line breaks; used by the coded parser.
-CODED_POLICY_PATTERN = r"(?s)^.*(POL[0-9]+).*"
+# "POL" + digits, the policy number inside a memo (coded parser: upper case only).
+CODED_POLICY_PATTERN = r"POL[0-9]+"
 # White-space characters that the documented parser folds into one space.
 WHITESPACE_RUN = r"[ \t\n\r\f\x0B]+"
 # Documented insurer: text after a leading "DEP " up to the first " COMM".
 DOCUMENTED_INSURER_PATTERN = r"(?i)^DEP (.*?) COMM"
-# Documented policy number: the last "POL" + digits, any case.
-DOCUMENTED_POLICY_PATTERN = r"(?i)^.*(POL[0-9]+)"
+# Documented policy number: "POL" + digits in any case.
+DOCUMENTED_POLICY_PATTERN = r"(?i)POL[0-9]+"
 
 
 def _col(c: str | Column) -> Column:
@@ -34,14 +34,31 @@ def _col(c: str | Column) -> Column:
 
 
 def coded_insurer(description: str | Column) -> Column:
-    """Second space-separated field of the memo; NULL when empty or missing."""
+    """Second single-space-separated field of the memo; NULL when empty or missing.
+
+    Cut out with two ``substring_index`` calls, which do not split the whole
+    memo into an array the way ``split_part`` does.
+    """
     d = _col(description)
-    return F.nullif(F.split_part(d, F.lit(" "), F.lit(2)), F.lit(""))
+    second = F.substring_index(F.substring_index(d, " ", 2), " ", -1)
+    return F.nullif(F.when(F.instr(d, " ") > 0, second).otherwise(F.lit("")), F.lit(""))
+
+
+def last_match(text: Column, pattern: str) -> Column:
+    """The last non-overlapping match of ``pattern`` in ``text``, or NULL.
+
+    For ``POL`` + digits this is the match starting at the last position
+    where ``POL`` is followed by a digit, with all of its digits: no such
+    start can fall inside an earlier match.  One left-to-right scan, no
+    backtracking over the whole memo.
+    """
+    return F.try_element_at(F.regexp_extract_all(text, F.lit(pattern), 0), F.lit(-1))
 
 
 def coded_policy_number(description: str | Column) -> Column:
-    """Last ``POL<digits>`` of the memo, or the whole memo when there is none."""
-    return F.regexp_replace(_col(description), CODED_POLICY_PATTERN, "$1")
+    """Last ``POL<digits>`` of the memo (across line breaks), or the whole memo when there is none."""
+    d = _col(description)
+    return F.coalesce(last_match(d, CODED_POLICY_PATTERN), d)
 
 
 def normalized_memo(description: str | Column) -> Column:
@@ -55,5 +72,8 @@ def documented_insurer(description: str | Column) -> Column:
 
 
 def documented_policy_number(description: str | Column) -> Column:
-    """Last ``POL<digits>`` in any case, upper-cased; NULL if absent."""
-    return F.nullif(F.upper(F.regexp_extract(normalized_memo(description), DOCUMENTED_POLICY_PATTERN, 1)), F.lit(""))
+    """Last ``POL<digits>`` in any case, upper-cased; NULL if absent.
+
+    White space never occurs inside a match, so the raw memo is searched.
+    """
+    return F.upper(last_match(_col(description), DOCUMENTED_POLICY_PATTERN))

@@ -44,14 +44,20 @@ def stage_policy_commissions(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_facilities(spark: SparkSession, folder: str) -> DataFrame:
     """Facility terms rounded to their staged types."""
-    return staging.stage_facilities(read_feed(spark, folder, "facilities"))
+    return staging.stage_facilities(read_feed(spark, folder, "facilities", balance=False))
 
 
 def _coded_inputs(spark: SparkSession, folder: str):
+    """Staged receivables, bank lines and facilities under the coded rules.
+
+    The two facts are written once to the shared work folder: every coded
+    report reads them several times (hot-key detection, the band join, the
+    anti join), and parsing memos once per job is cheaper than once per read.
+    """
     pc, bt, fac = read_feeds(spark, folder)
     return (
-        staging.stage_policy_commissions(pc),
-        staging.stage_bank_transactions(bt),
+        materialize(staging.stage_policy_commissions(pc), "stg-commissions"),
+        materialize(staging.stage_bank_transactions(bt), "stg-bank"),
         staging.stage_facilities(fac),
     )
 
@@ -119,8 +125,13 @@ def data_as_of_date(spark: SparkSession, folder: str, today: dt.date | None = No
 
 
 def _documented_inputs(spark: SparkSession, folder: str):
+    """Documented staging of the feeds, facts written once to the shared work folder."""
     pc, bt, fac = read_feeds(spark, folder)
-    return staging.clean_codes(pc).rows, staging.parse_memo(bt).rows, staging.stage_facilities(fac)
+    return (
+        materialize(staging.clean_codes(pc).rows, "clean-commissions"),
+        materialize(staging.parse_memo(bt).rows, "parsed-bank"),
+        staging.stage_facilities(fac),
+    )
 
 
 def graded_candidates(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -235,7 +246,7 @@ def distinct_policies_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def facility_terms_check(spark: SparkSession, folder: str) -> DataFrame:
     """Facilities whose terms are missing or out of range."""
-    return reports.facility_terms_check(read_feed(spark, folder, "facilities"))
+    return reports.facility_terms_check(read_feed(spark, folder, "facilities", balance=False))
 
 
 def memo_parse_differences(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,17 +21,33 @@ def feed_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
-def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a feed that arrives in fewer splits than the session has cores.
+
+    A file written as one row group is read by one task, and every per-row
+    step fused into that scan (decimal rounding, memo parsing) would run
+    serially.  Such a feed is redistributed round-robin once, a small
+    shuffle of the raw rows; a feed stored in many splits, as at scale, is
+    returned unchanged.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def read_feed(spark: SparkSession, folder: str, name: str, balance: bool = True) -> DataFrame:
     """One landed feed, read from ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(feed_path(folder, name))
+    df = spark.read.parquet(feed_path(folder, name))
+    return spread(df) if balance else df
 
 
 def read_feeds(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The three feeds: (policy_commissions, bank_transactions, facilities)."""
+    """The three feeds: (policy_commissions, bank_transactions, facilities); facilities stay as read."""
     return (
         read_feed(spark, folder, "policy_commissions"),
         read_feed(spark, folder, "bank_transactions"),
-        read_feed(spark, folder, "facilities"),
+        read_feed(spark, folder, "facilities", balance=False),
     )
 
 
