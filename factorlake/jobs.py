@@ -469,3 +469,15 @@ def stream_unmatched_deposits(spark: SparkSession, folder: str, root: str | None
     return streams.match_stream(
         spark, stream, schedule, _stream_root(spark, root, "unmatched-stream"), streams.unmatched_deposits_batch
     )
+
+
+def quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What the documented staging sets aside, per table and reason."""
+    pc, bt, _ = read_feeds(spark, folder)
+    return reports.quarantine_report(
+        {
+            "policy_commissions": staging.clean_codes(pc).quarantine,
+            "bank_transactions": staging.parse_memo(bt).quarantine,
+        },
+        {"policy_commissions": list(staging.COMMISSION_KEY), "bank_transactions": list(staging.BANK_KEY)},
+    )

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factorlake.session import skew_rows
+from factorlake.session import materialize, skew_rows
 
 SALT = "_salt"
 SPLITS = "_splits"
@@ -29,9 +29,13 @@ MAX_HOT_KEYS = 100_000
 def hot_keys(df: DataFrame, keys: list[str], rows_per_split: int) -> DataFrame:
     """Keys with more than ``rows_per_split`` rows and the number of splits each needs.
 
-    The result is small enough to broadcast; its size is checked here.
+    The result is small enough to broadcast; its size is checked here.  It
+    is written once to the shared work folder, so the count over the large
+    side runs once however often the table is used.
     """
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > rows_per_split)
+    counts = materialize(
+        df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > rows_per_split), "hot-keys"
+    )
     threshold = rows_per_split
     hot = counts
     while True:
