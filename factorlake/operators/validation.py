@@ -55,27 +55,30 @@ def conform_columns(df: DataFrame, schema: T.StructType, table: str = "feed") ->
     return df.select(*schema.fieldNames())
 
 
-def typed_landing(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Cast each column to its declared type.
+def _converted(df: DataFrame, field: T.StructField, safe: bool) -> Column:
+    """``field``'s column converted to its declared type.
 
-    With ANSI casts a value that does not convert fails the job.  Numeric
-    text is cast through a wide decimal so that ``'60.0'`` can still become
-    an integer.
+    Integer columns read as text go through a wide decimal first, so that
+    ``'60.0'`` becomes 60.  ``safe`` gives NULL instead of an error.
     """
-    cols = []
-    for field in schema.fields:
-        c = F.col(field.name)
-        source_type = df.schema[field.name].dataType
-        if isinstance(field.dataType, T.IntegerType) and isinstance(source_type, T.StringType):
-            c = c.cast(T.DecimalType(38, 18))
-        cols.append(c.cast(field.dataType).alias(field.name))
-    return df.select(*cols)
+    c = F.col(field.name)
+    steps = [field.dataType]
+    if isinstance(field.dataType, T.IntegerType) and isinstance(df.schema[field.name].dataType, T.StringType):
+        steps = [T.DecimalType(38, 18), field.dataType]
+    for t in steps:
+        c = c.try_cast(t) if safe else c.cast(t)
+    return c
+
+
+def typed_landing(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Cast each column to its declared type; with ANSI casts a bad value fails the job."""
+    return df.select(*[_converted(df, f, safe=False).alias(f.name) for f in schema.fields])
 
 
 def unconvertible_rows(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Rows holding a non-NULL value that does not convert to its declared type."""
     bad = [
-        F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull()
+        F.col(f.name).isNotNull() & _converted(df, f, safe=True).isNull()
         for f in schema.fields
         if df.schema[f.name].dataType != f.dataType
     ]
