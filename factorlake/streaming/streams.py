@@ -133,7 +133,7 @@ def daily_cash_state(stream: DataFrame) -> DataFrame:
         stream.dropDuplicates()
         .where(F.col("txn_date").isNotNull())
         .withColumn("_amount", amount)
-        .groupBy("account_id", F.nullif(F.upper(F.trim("currency")), F.lit("")).alias("currency"), "txn_date")
+        .groupBy("account_id", F.upper(F.trim("currency")).alias("currency"), "txn_date")
         .agg(
             F.sum(F.when(F.col("_amount") > 0, F.col("_amount"))).alias("_in"),
             F.sum(F.when(F.col("_amount") < 0, F.col("_amount"))).alias("_out"),
