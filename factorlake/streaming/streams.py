@@ -9,8 +9,10 @@ Keyed ingest without order dependence
     Per key, the state keeps the smallest and largest whole row seen so far.
     They are equal exactly when every row of the key is identical, whatever
     the arrival order or batch sizes; once they differ the key stays in
-    quarantine.  The update log holds the latest state per key and the
-    keyed table is read from it (latest batch per key wins).
+    quarantine.  The update log holds the state of every updated key per
+    batch; each run folds the newest snapshot and the batches after it into
+    a new snapshot (latest batch per key wins), so reads stay bounded by the
+    number of keys plus what arrived since.
 
 Matching against the commission schedule
     Each micro-batch of bank lines is matched against the fixed schedule
@@ -31,6 +33,7 @@ from factorlake.functions import memo, money
 from factorlake.operators import staging
 from factorlake.plans import reconcile
 from factorlake.operators.skew import salted_join
+from factorlake.sources.tables import path_exists
 
 BATCH = "batch_id"
 
@@ -70,13 +73,55 @@ def run_until_caught_up(stream: DataFrame, process: Callable[[DataFrame, int], N
 
 def read_sink(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
     """All batches written to a sink; an empty frame before the first batch."""
-    from factorlake.sources.tables import path_exists
-
     if not path_exists(spark, sink):
         return spark.createDataFrame([], schema)
     return spark.read.parquet(sink)
 
 
+# ------------------------------------------------------------ state logs
+
+
+def _latest_snapshot(spark: SparkSession, root: str) -> tuple[str | None, int]:
+    """Path and last batch id of the newest state snapshot under ``root``, if any."""
+    snapshots = os.path.join(root, "snapshots")
+    if not path_exists(spark, snapshots):
+        return None, -1
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(snapshots)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = [
+        int(st.getPath().getName().split("=", 1)[1])
+        for st in fs.listStatus(path)
+        if st.getPath().getName().startswith("upto=")
+        and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
+    ]
+    if not done:
+        return None, -1
+    upto = max(done)
+    return os.path.join(snapshots, f"upto={upto}"), upto
+
+
+def current_state(spark: SparkSession, root: str, log_schema: T.StructType, key: list[str], values: list[str]) -> DataFrame:
+    """Latest logged values per key, read from the newest snapshot plus the batches after it.
+
+    When new batches exist, the result is written as a new snapshot, so the
+    next run reads one row per key plus only what arrived since.
+    """
+    log = read_sink(spark, os.path.join(root, "state_log"), log_schema)
+    snapshot, upto = _latest_snapshot(spark, root)
+    fresh = log.where(F.col(BATCH) > upto)
+    rows = fresh if snapshot is None else spark.read.parquet(snapshot).unionByName(fresh)
+    latest = rows.groupBy(*key).agg(
+        F.max_by(F.struct(*[F.col(v) for v in values]), F.col(BATCH)).alias("_s"), F.max(BATCH).alias(BATCH)
+    ).select(*key, *[F.col(f"_s.{v}").alias(v) for v in values], BATCH)
+    newest = fresh.agg(F.max(BATCH)).first()[0]
+    if newest is None:
+        return latest
+    target = os.path.join(root, "snapshots", f"upto={newest}")
+    latest.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
 # ------------------------------------------------------------ keyed ingest
 
 
@@ -87,13 +132,6 @@ def keyed_state(stream: DataFrame, key: list[str]) -> DataFrame:
     return stream.groupBy(*key).agg(F.min(row).alias("lo"), F.max(row).alias("hi"))
 
 
-def latest_state(log: DataFrame, key: list[str]) -> DataFrame:
-    """The newest logged state of each key (aggregated, so hot keys combine map-side)."""
-    return log.groupBy(*key).agg(F.max_by(F.struct("lo", "hi"), F.col(BATCH)).alias("s")).select(
-        *key, F.col("s.lo").alias("lo"), F.col("s.hi").alias("hi")
-    )
-
-
 def split_state(state: DataFrame, key: list[str], columns: list[str]) -> tuple[DataFrame, DataFrame]:
     """(keyed table, quarantined keys) from the latest state per key."""
     any_null = F.lit(False)
@@ -116,8 +154,9 @@ def keyed_ingest(spark: SparkSession, stream: DataFrame, key: list[str], root: s
     log_path = os.path.join(root, "state_log")
     run_until_caught_up(keyed_state(stream, key), batch_writer(log_path), os.path.join(root, "_checkpoint"), "update")
     state_schema = keyed_state(spark.createDataFrame([], stream.schema), key).schema
-    log = read_sink(spark, log_path, T.StructType(state_schema.fields + [T.StructField(BATCH, T.LongType())]))
-    table, quarantine = split_state(latest_state(log, key), key, stream.columns)
+    log_schema = T.StructType(state_schema.fields + [T.StructField(BATCH, T.LongType())])
+    state = current_state(spark, root, log_schema, key, ["lo", "hi"])
+    table, quarantine = split_state(state, key, stream.columns)
     table.write.mode("overwrite").parquet(os.path.join(root, "table"))
     quarantine.write.mode("overwrite").parquet(os.path.join(root, "quarantine"))
     return spark.read.parquet(os.path.join(root, "table")), spark.read.parquet(os.path.join(root, "quarantine"))
@@ -148,17 +187,16 @@ def daily_cash(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
     state = daily_cash_state(stream)
     run_until_caught_up(state, batch_writer(log_path), os.path.join(root, "_checkpoint"), "update")
     schema = T.StructType(state.schema.fields + [T.StructField(BATCH, T.LongType())])
-    log = read_sink(spark, log_path, schema)
     key = ["account_id", "currency", "txn_date"]
-    latest = log.groupBy(*key).agg(F.max_by(F.struct("_in", "_out", "lines"), F.col(BATCH)).alias("s"))
-    deposits = F.coalesce(F.col("s._in"), money.zero())
-    outflows = F.coalesce(F.col("s._out"), money.zero())
+    latest = current_state(spark, root, schema, key, ["_in", "_out", "lines"])
+    deposits = F.coalesce(F.col("_in"), money.zero())
+    outflows = F.coalesce(F.col("_out"), money.zero())
     return latest.select(
         *key,
         money.money(deposits).alias("deposits"),
         money.money(outflows).alias("outflows"),
         money.money(deposits + outflows).alias("net"),
-        F.col("s.lines").cast("bigint").alias("lines"),
+        F.col("lines").cast("bigint").alias("lines"),
     )
 
 
