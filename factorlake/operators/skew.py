@@ -18,8 +18,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from factorlake.session import materialize, skew_rows
+from factorlake.session import skew_rows
 
 SALT = "_salt"
 SPLITS = "_splits"
@@ -29,22 +30,21 @@ MAX_HOT_KEYS = 100_000
 def hot_keys(df: DataFrame, keys: list[str], rows_per_split: int) -> DataFrame:
     """Keys with more than ``rows_per_split`` rows and the number of splits each needs.
 
-    The result is small enough to broadcast; its size is checked here.  It
-    is written once to the shared work folder, so the count over the large
-    side runs once however often the table is used.
+    At most ``MAX_HOT_KEYS`` rows are fetched (the threshold is raised until
+    the table fits), so the table is small by construction; it is built
+    once, as a local relation, however often it is used, and a broadcast
+    ships it exactly as it would ship any small table.
     """
-    counts = materialize(
-        df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > rows_per_split), "hot-keys"
-    )
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     threshold = rows_per_split
-    hot = counts
     while True:
-        n_hot = hot.count()
-        if n_hot <= MAX_HOT_KEYS:
+        rows = counts.where(F.col("_n") > threshold).limit(MAX_HOT_KEYS + 1).collect()
+        if len(rows) <= MAX_HOT_KEYS:
             break
-        threshold *= max(2, n_hot // MAX_HOT_KEYS + 1)
-        hot = counts.where(F.col("_n") > threshold)
-    return hot.select(*keys, F.ceil(F.col("_n") / F.lit(threshold)).cast("int").alias(SPLITS))
+        threshold *= 2
+    schema = T.StructType([df.schema[k] for k in keys] + [T.StructField(SPLITS, T.IntegerType(), False)])
+    hot = [tuple(r[k] for k in keys) + (-(-r["_n"] // threshold),) for r in rows]
+    return df.sparkSession.createDataFrame(hot, schema)
 
 
 def salt_large_side(df: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame:
