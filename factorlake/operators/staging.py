@@ -79,16 +79,6 @@ def parse_memo(raw_bank: DataFrame) -> Validated:
     return Validated(rows=rows, quarantine=checked.quarantine)
 
 
-def documented_memo_fields(raw_bank: DataFrame) -> DataFrame:
-    """Documented memo parsing applied to every row, without key validation."""
-    return raw_bank.withColumns(
-        {
-            "documented_insurer": memo.documented_insurer("description"),
-            "documented_policy_number": memo.documented_policy_number("description"),
-        }
-    )
-
-
 def clean_codes(raw_commissions: DataFrame) -> Validated:
     """Documented receivable staging: validated keys, cents, clean status and currency."""
     checked = dedupe_and_quarantine(raw_commissions, COMMISSION_KEY)

@@ -11,8 +11,6 @@ same delivery twice gives the same table.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,6 +58,3 @@ def merge_delivery(delivery: DataFrame, path: str, key: list[str], buckets: int
     _write_buckets(spark.read.parquet(staging_path), path)
     return checked
 
-
-def quarantine_path(path: str) -> str:
-    return os.path.join(path + "_quarantine")
