@@ -45,6 +45,40 @@ def eligible_receivables(staged_commissions: DataFrame, reconciled: DataFrame, s
     )
 
 
+def eligible_totals(staged_commissions: DataFrame, reconciled: DataFrame, staged_facilities: DataFrame) -> DataFrame:
+    """Per facility, the sum of ``commission_amount`` over all eligible pairs, without forming the pairs.
+
+    Every receivable row of one (policy, due date) key and facility meets the
+    same reconciled rows, so its amount counts once per eligible reconciled
+    row of the key.  Both sides are aggregated first: receivable amounts per
+    (key, facility, cutoff), reconciled rows per (key, receipt state, dpd).
+    The join then sees a few rows per key, and a key repeated on many rows
+    costs no more than any other.  Summing ``eligible_receivables`` per
+    facility gives the same totals.
+    """
+    key = ["policy_id", "commission_due_date"]
+    terms = small_side(staged_facilities.select("facility_id", "delinquency_cutoff_days"))
+    amounts = (
+        staged_commissions.select(*key, "facility_id", "commission_amount")
+        .join(terms, "facility_id", "inner")
+        .groupBy(*key, "facility_id", "delinquency_cutoff_days")
+        .agg(F.sum("commission_amount").alias("_amount"))
+    )
+    unpaid = F.col("received_date").isNull()
+    receipts = reconciled.groupBy(
+        *key, unpaid.alias("_unpaid"), F.when(~unpaid, F.col("dpd")).alias("_dpd")
+    ).agg(F.count(F.lit(1)).alias("_rows"))
+    joined = amounts.join(receipts, key, "left")
+    # no reconciled row at all (a NULL due date never pairs): paired once with nothing, so unpaid
+    eligible = F.col("_rows").isNull() | F.col("_unpaid") | (F.col("_dpd") <= F.col("delinquency_cutoff_days"))
+    weight = F.coalesce(F.col("_rows"), F.lit(1))
+    return (
+        joined.where(eligible)
+        .groupBy("facility_id")
+        .agg(F.sum(F.col("_amount") * weight).cast("decimal(28,2)").alias("_total"))
+    )
+
+
 def facility_figures(totals: DataFrame, as_of: dt.date, total_col: str, capped_col: str, base_col: str) -> DataFrame:
     """Advance, reserve, base and headroom from unrounded terms, each rounded once at the end.
 
@@ -73,11 +107,7 @@ def borrowing_base_summary(
     The concentration figure takes the limit as a percentage of the total
     and is only reported; advance and reserve use the uncapped total.
     """
-    totals = (
-        eligible_receivables(staged_commissions, reconciled, staged_facilities)
-        .groupBy("facility_id")
-        .agg(F.sum("commission_amount").alias("_total"))
-    )
+    totals = eligible_totals(staged_commissions, reconciled, staged_facilities)
     capped = F.least(F.col("_total"), F.col("_total") * F.col("concentration_limit_pct") * money.one_percent())
     with_terms = totals.join(small_side(staged_facilities), "facility_id").withColumn("_capped", capped)
     return facility_figures(with_terms, as_of, "_total", "_capped", "_total")

@@ -47,3 +47,10 @@ def test_results_do_not_depend_on_shuffle_partitions(spark, small):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert a.equals(b)
+
+
+def test_eligible_rows_sum_to_summary_totals(spark, odd):
+    rows = jobs.eligible_receivables(spark, odd).groupBy("facility_id").agg(F.sum("commission_amount").alias("t"))
+    summary = jobs.borrowing_base_summary(spark, odd).select("facility_id", "total_eligible")
+    joined = rows.join(summary, "facility_id", "full").collect()
+    assert joined and all(r.t == r.total_eligible for r in joined)
