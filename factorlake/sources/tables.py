@@ -21,17 +21,22 @@ def feed_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+# A feed is spread only when it has at most this fraction of the session's cores in splits.
+UNDER_SPLIT_RATIO = 4
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a feed that arrives in fewer splits than the session has cores.
+    """Spread a feed that arrives in far fewer splits than the session has cores.
 
     A file written as one row group is read by one task, and every per-row
     step fused into that scan (decimal rounding, memo parsing) would run
-    serially.  Such a feed is redistributed round-robin once, a small
-    shuffle of the raw rows; a feed stored in many splits, as at scale, is
-    returned unchanged.
+    serially.  A feed with at most a quarter as many splits as cores is
+    redistributed round-robin once, a small shuffle of the raw rows that
+    buys at least four times the parallelism; any better-split feed, as at
+    scale, is returned unchanged and pays no shuffle.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    if df.rdd.getNumPartitions() * UNDER_SPLIT_RATIO <= target:
         return df.repartition(target)
     return df
 
