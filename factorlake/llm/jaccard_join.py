@@ -149,13 +149,13 @@ def signatures(doc, element, size, plan) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(docs), np.concatenate(sigs)
 
 
-def parity_bits(doc, element, size) -> list[bytes]:
-    """A bitmap per set, of at least one bit per element, in which each element flips one bit.
+def parity_bits(doc, element, size, per_element: int) -> list[bytes]:
+    """A bitmap per set, of at least ``per_element`` bits for each element, in which each element flips one.
 
     Two bitmaps differ in at most as many bits as their sets differ in
     elements.  Folding a bitmap in half gives the one of half the length.
     """
-    bits = np.maximum(64, 1 << np.ceil(np.log2(np.maximum(size, 1))).astype(np.int64))
+    bits = np.maximum(64, per_element << np.ceil(np.log2(np.maximum(size, 1))).astype(np.int64))
     ends = np.cumsum(bits)
     slot = (element & (bits[doc] - 1).astype(np.uint64)).astype(np.int64) + (ends - bits)[doc]
     flipped = np.packbits(np.bincount(slot, minlength=int(ends[-1]) if len(ends) else 0) & 1, bitorder="little").tobytes()
@@ -178,9 +178,9 @@ def _digests(batches):
                     batch.column(0).slice(lo, hi - lo),
                     pa.array(size, pa.int64()),
                     pa.array(set_ids(doc, element, size)),
-                    pa.array(parity_bits(doc, element, size), pa.binary()),
+                    *(pa.array(parity_bits(doc, element, size, n), pa.binary()) for n in (4, 2)),
                 ],
-                names=["id", "n_shingles", "set_id", "bits"],
+                names=["id", "n_shingles", "set_id", "bits", "coarse"],
             )
 
 
@@ -280,7 +280,7 @@ def _cross_pairs(table: pa.Table) -> pa.Table:
     piece = table.column("piece").to_numpy()
     member, label, size = (table.column(c).to_numpy() for c in ("member", "label", "n_shingles"))
     order = np.lexsort((label, piece))
-    bits = table.column("bits").combine_chunks()
+    bits = table.column("coarse").combine_chunks()
     maps = [np.frombuffer(bits[i].as_buffer(), np.uint64) for i in order.tolist()]
     piece, member, label, size = piece[order], member[order], label[order], size[order]
     opens = np.flatnonzero(np.concatenate([[True], piece[1:] != piece[:-1]])).tolist()
@@ -317,8 +317,11 @@ def _linked(batches):
         yield batch.select([0, 1]).filter(pa.array(keep))
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, digests: DataFrame) -> DataFrame:
-    """The pairs (a, b) of set ids that link, checked on the full sets of one document each."""
+def _verified(pairs: DataFrame, docs: DataFrame, digests: DataFrame, prints: DataFrame) -> DataFrame:
+    """The pairs (a, b) of set ids that link: screened by bitmap, then checked on the full sets of one document each."""
+    one, two = (prints.select(F.col("set_id").alias(s), F.col("n_shingles").alias(f"n{s}"), F.col("bits").alias(f"bits{s}")) for s in "ab")
+    pairs = pairs.join(one, "a").join(two, "b").select("a", "b", "na", "nb", "bitsa", "bitsb")
+    pairs = materialize(pairs.mapInArrow(_close_enough, "a long, b long"), "pairs")
     asked = pairs.select(F.col("a").alias("set_id")).unionAll(pairs.select(F.col("b").alias("set_id"))).distinct()
     bearer = digests.join(asked, "set_id").groupBy("set_id").agg(F.min("id").alias("bearer")).select("bearer")
     sets = docs.join(bearer, F.col("id").eqNullSafe(F.col("bearer")), "left_semi").select("text").mapInArrow(_sets, "set_id long, elements binary")
@@ -340,18 +343,15 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     plan = tuple(np.array(x) for x in zip(*(allocate(b) for b in range(1, 40)), strict=True))
     plan = tuple(np.concatenate([[1], x]) for x in plan)
-    digests = materialize(docs.mapInArrow(_digests, "id long, n_shingles long, set_id long, bits binary"), "digests")
+    digests = materialize(docs.mapInArrow(_digests, "id long, n_shingles long, set_id long, bits binary, coarse binary"), "digests")
     packed = docs.select("text").mapInArrow(
         _emitter(bucket_count(spark), plan), "bucket int, signatures binary, owners binary, sets binary"
     )
     members = materialize(by_bucket(packed, _shared, "signature long, member long, hub long"), "members")
 
-    prints = digests.where("n_shingles > 0").dropDuplicates(["set_id"]).select("set_id", "n_shingles", "bits")
-    one, two = (prints.toDF(side, f"n{side}", f"bits{side}") for side in ("a", "b"))
+    prints = digests.where("n_shingles > 0").dropDuplicates(["set_id"])
     stars = members.where("member <> hub").select(F.col("member").alias("a"), F.col("hub").alias("b")).distinct()
-    stars = stars.join(one, "a").join(two, "b").select("a", "b", "na", "nb", "bitsa", "bitsb")
-    stars = materialize(stars.mapInArrow(_close_enough, "a long, b long"), "pairs")
-    links = materialize(_verified(stars, docs, digests), "links")
+    links = materialize(_verified(stars, docs, digests, prints), "links")
 
     labels = component_labels(links)
     labelled = members.join(labels, members.member == labels.node, "left").select(
@@ -365,14 +365,14 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
         .withColumn("own", block)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("member", "label", F.xxhash64("signature", F.least("own", "other"), F.greatest("own", "other")).alias("piece"))
-        .join(prints.withColumnRenamed("set_id", "member"), "member")
+        .join(prints.select(F.col("set_id").alias("member"), "n_shingles", "coarse"), "member")
         .withColumn("bucket", F.pmod("piece", F.lit(bucket_count(spark))).cast("int"))
     )
-    rest = materialize(by_bucket(pieces, _cross_pairs, "a long, b long").distinct(), "pairs")
-    links = links.unionAll(_verified(rest, docs, digests))
+    rest = by_bucket(pieces, _cross_pairs, "a long, b long").distinct()
+    links = links.unionAll(_verified(rest, docs, digests, prints))
 
     labels = component_labels(links)
-    grouped = digests.drop("bits").join(labels, digests.set_id == labels.node, "left")
+    grouped = digests.drop("bits", "coarse").join(labels, digests.set_id == labels.node, "left")
     grouped = grouped.withColumn("set_id", F.coalesce("component", "set_id")).drop("node", "component")
     smallest = grouped.where("n_shingles > 0").groupBy("set_id").agg(F.min("id").alias("smallest"))
     return grouped.join(smallest, "set_id", "left").select(
