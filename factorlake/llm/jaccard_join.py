@@ -275,33 +275,42 @@ def _close_enough(batches):
         yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
 
-def _cross_pairs(table: pa.Table) -> pa.Table:
-    """Pairs of one signature's members in different components that their bitmaps cannot rule out."""
-    piece = table.column("piece").to_numpy()
-    member, label, size = (table.column(c).to_numpy() for c in ("member", "label", "n_shingles"))
-    order = np.lexsort((label, piece))
-    bits = table.column("coarse").combine_chunks()
-    maps = [np.frombuffer(bits[i].as_buffer(), np.uint64) for i in order.tolist()]
-    piece, member, label, size = piece[order], member[order], label[order], size[order]
-    opens = np.flatnonzero(np.concatenate([[True], piece[1:] != piece[:-1]])).tolist()
-    found = []
-    for lo, hi in zip(opens, [*opens[1:], len(piece)], strict=True):
-        if label[lo] == label[hi - 1]:
-            continue
-        words = min(len(x) for x in maps[lo:hi])
-        rows = np.stack([fold(x, words) for x in maps[lo:hi]])
-        past = np.searchsorted(label[lo:hi], label[lo:hi], "right")
-        for i, start in enumerate(past.tolist()):
-            if start == hi - lo:
-                break
-            n, m = size[lo + i], size[lo + start : hi]
-            differ = np.bitwise_count(rows[start:] ^ rows[i]).sum(axis=1, dtype=np.int64)
-            near = np.flatnonzero((differ <= (n + m) // 7) & (4 * np.minimum(n, m) >= 3 * np.maximum(n, m)))
-            if len(near):
-                other = member[lo + start + near]
-                found.append(np.stack([np.minimum(other, member[lo + i]), np.maximum(other, member[lo + i])]))
-    pairs = np.unique(np.concatenate(found, axis=1), axis=1) if found else np.zeros((2, 0), np.int64)
-    return pa.table({"a": pa.array(pairs[0], pa.int64()), "b": pa.array(pairs[1], pa.int64())})
+def _cross_pairs(nearest: bool):
+    """Pairs of one signature's members in different components that their bitmaps cannot rule out.
+
+    With ``nearest``, each member names only its closest partner.
+    """
+
+    def compare(table: pa.Table) -> pa.Table:
+        piece = table.column("piece").to_numpy()
+        member, label, size = (table.column(c).to_numpy() for c in ("member", "label", "n_shingles"))
+        order = np.lexsort((label, piece))
+        bits = table.column("coarse").combine_chunks()
+        maps = [np.frombuffer(bits[i].as_buffer(), np.uint64) for i in order.tolist()]
+        piece, member, label, size = piece[order], member[order], label[order], size[order]
+        opens = np.flatnonzero(np.concatenate([[True], piece[1:] != piece[:-1]])).tolist()
+        found = []
+        for lo, hi in zip(opens, [*opens[1:], len(piece)], strict=True):
+            if label[lo] == label[hi - 1]:
+                continue
+            words = min(len(x) for x in maps[lo:hi])
+            rows = np.stack([fold(x, words) for x in maps[lo:hi]])
+            past = np.searchsorted(label[lo:hi], label[lo:hi], "right")
+            for i, start in enumerate(past.tolist()):
+                if start == hi - lo:
+                    break
+                n, m = size[lo + i], size[lo + start : hi]
+                differ = np.bitwise_count(rows[start:] ^ rows[i]).sum(axis=1, dtype=np.int64)
+                near = np.flatnonzero((differ <= (n + m) // 7) & (4 * np.minimum(n, m) >= 3 * np.maximum(n, m)))
+                if nearest and len(near):
+                    near = near[[np.argmin(differ[near])]]
+                if len(near):
+                    other = member[lo + start + near]
+                    found.append(np.stack([np.minimum(other, member[lo + i]), np.maximum(other, member[lo + i])]))
+        pairs = np.unique(np.concatenate(found, axis=1), axis=1) if found else np.zeros((2, 0), np.int64)
+        return pa.table({"a": pa.array(pairs[0], pa.int64()), "b": pa.array(pairs[1], pa.int64())})
+
+    return compare
 
 
 def _linked(batches):
@@ -331,6 +340,24 @@ def _verified(pairs: DataFrame, docs: DataFrame, digests: DataFrame, prints: Dat
     return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(_linked, "a long, b long")
 
 
+def _split_signatures(members: DataFrame, labels: DataFrame, prints: DataFrame) -> DataFrame:
+    """Members, with their bitmaps, of the signatures that span several components, in pieces of bounded size."""
+    n = bucket_count(members.sparkSession)
+    labelled = members.join(labels, members.member == labels.node, "left").select(
+        "signature", "member", F.coalesce("component", "member").alias("label")
+    )
+    split = labelled.groupBy("signature").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count(F.lit(1)).alias("n"))
+    split = split.where("low < high AND n > 2").select("signature", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
+    return (
+        labelled.join(split, "signature")
+        .withColumn("own", F.pmod(F.col("member"), F.col("blocks")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("member", "label", F.xxhash64("signature", F.least("own", "other"), F.greatest("own", "other")).alias("piece"))
+        .join(prints.select(F.col("set_id").alias("member"), "n_shingles", "coarse"), "member")
+        .withColumn("bucket", F.pmod("piece", F.lit(n)).cast("int"))
+    )
+
+
 def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(id, n_shingles, component_id) for every row of ``docs``.
 
@@ -353,24 +380,17 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     stars = members.where("member <> hub").select(F.col("member").alias("a"), F.col("hub").alias("b")).distinct()
     links = materialize(_verified(stars, docs, digests, prints), "links")
 
-    labels = component_labels(links)
-    labelled = members.join(labels, members.member == labels.node, "left").select(
-        "signature", "member", F.coalesce("component", "member").alias("label")
-    )
-    split = labelled.groupBy("signature").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count(F.lit(1)).alias("n"))
-    split = split.where("low < high AND n > 2").select("signature", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
-    block = F.pmod(F.col("member"), F.col("blocks")).cast("int")
-    pieces = (
-        labelled.join(split, "signature")
-        .withColumn("own", block)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("member", "label", F.xxhash64("signature", F.least("own", "other"), F.greatest("own", "other")).alias("piece"))
-        .join(prints.select(F.col("set_id").alias("member"), "n_shingles", "coarse"), "member")
-        .withColumn("bucket", F.pmod("piece", F.lit(bucket_count(spark))).cast("int"))
-    )
-    rest = by_bucket(pieces, _cross_pairs, "a long, b long").distinct()
-    links = links.unionAll(_verified(rest, docs, digests, prints))
-
+    # Members first try their closest partners, which joins large families at linear cost.
+    # Once that finds no more links, all pairs left between components are tried.
+    nearest = True
+    while True:
+        labels = component_labels(links)
+        pairs = by_bucket(_split_signatures(members, labels, prints), _cross_pairs(nearest), "a long, b long").distinct()
+        more = materialize(_verified(pairs, docs, digests, prints), "links")
+        links = links.unionAll(more)
+        if not nearest:
+            break
+        nearest = not more.isEmpty()
     labels = component_labels(links)
     grouped = digests.drop("bits", "coarse").join(labels, digests.set_id == labels.node, "left")
     grouped = grouped.withColumn("set_id", F.coalesce("component", "set_id")).drop("node", "component")
