@@ -11,40 +11,54 @@ of the sample feeds where both paid and not-yet-due instalments exist.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from factorlake.operators import staging
 from factorlake import schemas
 from factorlake.operators import validation
+from factorlake.operators.validation import FeedValidationError
 from factorlake.plans import audit, borrowing_base, documented, exceptions, reconcile, reports, runs
 from factorlake.plans import warehouse as warehouse_jobs
 from factorlake.session import materialize, scratch_path
 from factorlake.sources import tables
 from factorlake.sources.jdbc import JdbcTarget, jdbc_scan
-from factorlake.sources.tables import read_feed, read_feeds, read_table, table_refresh
+from factorlake.sources.tables import feed_path, read_feed, read_feeds, read_table, table_refresh
 from factorlake.streaming import streams
 
+log = logging.getLogger(__name__)
+
 DEFAULT_AS_OF = dt.date(2024, 6, 30)
 DEFAULT_RUN_TIME = dt.datetime(2024, 6, 30, 7, 0)
+# Long text columns that no report reads once the memos are parsed.
+UNREAD = ["insured_name", "expected_bank_memo", "description"]
+
+
+def _published(df: DataFrame, layer: str, table: str, warehouse: str | None) -> DataFrame:
+    """Overwrite a layer table with ``df`` and read it back; without a warehouse, in a new folder."""
+    root = warehouse or scratch_path(df.sparkSession, "warehouse")
+    table_refresh(df, root, layer, table)
+    return read_table(df.sparkSession, root, layer, table)
 
 
 # ------------------------------------------------------------ coded rules
 
 
-def stage_bank_transactions(spark: SparkSession, folder: str) -> DataFrame:
+def stage_bank_transactions(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Bank lines typed to cents with the coded memo parsing."""
-    return staging.stage_bank_transactions(read_feed(spark, folder, "bank_transactions"))
+    return _published(staging.stage_bank_transactions(read_feed(spark, folder, "bank_transactions")), "stg", "bank_transactions_clean", warehouse)
 
 
-def stage_policy_commissions(spark: SparkSession, folder: str) -> DataFrame:
+def stage_policy_commissions(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Receivables with commissions rounded to cents."""
-    return staging.stage_policy_commissions(read_feed(spark, folder, "policy_commissions"))
+    return _published(staging.stage_policy_commissions(read_feed(spark, folder, "policy_commissions")), "stg", "policy_commissions_clean", warehouse)
 
 
-def stage_facilities(spark: SparkSession, folder: str) -> DataFrame:
+def stage_facilities(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Facility terms rounded to their staged types."""
-    return staging.stage_facilities(read_feed(spark, folder, "facilities", balance=False))
+    return _published(staging.stage_facilities(read_feed(spark, folder, "facilities")), "stg", "facilities_clean", warehouse)
 
 
 def _coded_inputs(spark: SparkSession, folder: str):
@@ -56,16 +70,16 @@ def _coded_inputs(spark: SparkSession, folder: str):
     """
     pc, bt, fac = read_feeds(spark, folder)
     return (
-        materialize(staging.stage_policy_commissions(pc), "stg-commissions"),
-        materialize(staging.stage_bank_transactions(bt), "stg-bank"),
+        materialize(staging.stage_policy_commissions(pc).drop(*UNREAD), "stg-commissions"),
+        materialize(staging.stage_bank_transactions(bt).drop(*UNREAD), "stg-bank"),
         staging.stage_facilities(fac),
     )
 
 
-def reconciled_collections(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def reconciled_collections(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF, warehouse: str | None = None) -> DataFrame:
     """Coded many-to-many reconciliation within 2%."""
     pc, bt, _ = _coded_inputs(spark, folder)
-    return reconcile.reconciled_collections(pc, bt, as_of)
+    return _published(reconcile.reconciled_collections(pc, bt, as_of), "core", "reconciled_collections", warehouse)
 
 
 def eligible_receivables(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -75,18 +89,18 @@ def eligible_receivables(spark: SparkSession, folder: str, as_of: dt.date = DEFA
     return borrowing_base.eligible_receivables(pc, rc, fac)
 
 
-def borrowing_base_summary(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def borrowing_base_summary(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF, warehouse: str | None = None) -> DataFrame:
     """Coded borrowing base and headroom per facility (the flagship report)."""
     pc, bt, fac = _coded_inputs(spark, folder)
     rc = reconcile.reconciled_collections(pc, bt, as_of)
-    return borrowing_base.borrowing_base_summary(pc, rc, fac, as_of)
+    return _published(borrowing_base.borrowing_base_summary(pc, rc, fac, as_of), "marts", "borrowing_base_summary", warehouse)
 
 
-def exceptions_report(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def exceptions_report(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF, warehouse: str | None = None) -> DataFrame:
     """Coded exception report with its repetition per instalment."""
     pc, bt, fac = _coded_inputs(spark, folder)
     rc = reconcile.reconciled_collections(pc, bt, as_of)
-    return exceptions.exceptions_report(rc, pc, fac)
+    return _published(exceptions.exceptions_report(rc, pc, fac), "marts", "exceptions", warehouse)
 
 
 def deposit_reuse(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -96,27 +110,33 @@ def deposit_reuse(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_
 
 
 def run_audit(
-    spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF, run_time: dt.datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF, run_time: dt.datetime = DEFAULT_RUN_TIME, warehouse: str | None = None
 ) -> DataFrame:
     """Coded audit row: raw, staged and core row counts."""
     raw_pc, raw_bt, raw_fac = read_feeds(spark, folder)
     pc, bt, fac = staging.stage_policy_commissions(raw_pc), staging.stage_bank_transactions(raw_bt), staging.stage_facilities(raw_fac)
     rc = reconcile.reconciled_collections(pc, bt, as_of)
     counts = audit.layer_counts([raw_pc, raw_bt, raw_fac], [pc, bt, fac], [rc])
-    return audit.run_audit(counts, run_time)
+    return _published(audit.run_audit(counts, run_time), "marts", "run_audit", warehouse)
 
 
 # ------------------------------------------------------- documented rules
 
 
-def parse_memo(spark: SparkSession, folder: str) -> DataFrame:
+def parse_memo(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Documented bank staging; conflicting or NULL ids are set aside."""
-    return staging.parse_memo(read_feed(spark, folder, "bank_transactions")).rows
+    root = warehouse or scratch_path(spark, "warehouse")
+    staged = staging.parse_memo(read_feed(spark, folder, "bank_transactions"))
+    table_refresh(staged.quarantine, root, "quarantine", "bank_transactions")
+    return _published(staged.rows, "stg", "bank_transactions_documented", root)
 
 
-def clean_codes(spark: SparkSession, folder: str) -> DataFrame:
+def clean_codes(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Documented receivable staging; conflicting or NULL keys are set aside."""
-    return staging.clean_codes(read_feed(spark, folder, "policy_commissions")).rows
+    root = warehouse or scratch_path(spark, "warehouse")
+    staged = staging.clean_codes(read_feed(spark, folder, "policy_commissions"))
+    table_refresh(staged.quarantine, root, "quarantine", "policy_commissions")
+    return _published(staged.rows, "stg", "policy_commissions_documented", root)
 
 
 def data_as_of_date(spark: SparkSession, folder: str, today: dt.date | None = None) -> DataFrame:
@@ -128,8 +148,8 @@ def _documented_inputs(spark: SparkSession, folder: str):
     """Documented staging of the feeds, facts written once to the shared work folder."""
     pc, bt, fac = read_feeds(spark, folder)
     return (
-        materialize(staging.clean_codes(pc).rows, "clean-commissions"),
-        materialize(staging.parse_memo(bt).rows, "parsed-bank"),
+        materialize(staging.clean_codes(pc).rows.drop(*UNREAD), "clean-commissions"),
+        materialize(staging.parse_memo(bt).rows.drop(*UNREAD), "parsed-bank"),
         staging.stage_facilities(fac),
     )
 
@@ -158,10 +178,10 @@ def unmatched_deposits(spark: SparkSession, folder: str, as_of: dt.date = DEFAUL
     return documented.unmatched_deposits(lines, documented.match(clean, lines, as_of), as_of)
 
 
-def documented_reconciled_collections(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def documented_reconciled_collections(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF, warehouse: str | None = None) -> DataFrame:
     """One status row per receivable under the documented matching."""
     clean, lines, _ = _documented_inputs(spark, folder)
-    return documented.documented_reconciled(clean, documented.match(clean, lines, as_of), as_of)
+    return _published(documented.documented_reconciled(clean, documented.match(clean, lines, as_of), as_of), "core", "documented_reconciled_collections", warehouse)
 
 
 def _documented_core(spark: SparkSession, folder: str, as_of: dt.date):
@@ -196,10 +216,10 @@ def borrowing_base_comparison(spark: SparkSession, folder: str, as_of: dt.date =
     return borrowing_base.borrowing_base_comparison(coded, documented_base, stage_facilities(spark, folder))
 
 
-def complete_exceptions(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def complete_exceptions(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF, warehouse: str | None = None) -> DataFrame:
     """One typed row per late, short, over or unpaid receivable and unmatched deposit."""
     clean, lines, fac, m, core = _documented_core(spark, folder, as_of)
-    return exceptions.complete_exceptions(core, clean, fac, documented.unmatched_deposits(lines, m, as_of), as_of)
+    return _published(exceptions.complete_exceptions(core, clean, fac, documented.unmatched_deposits(lines, m, as_of), as_of), "marts", "complete_exceptions", warehouse)
 
 
 def exception_summary(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -246,7 +266,7 @@ def distinct_policies_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def facility_terms_check(spark: SparkSession, folder: str) -> DataFrame:
     """Facilities whose terms are missing or out of range."""
-    return reports.facility_terms_check(read_feed(spark, folder, "facilities", balance=False))
+    return reports.facility_terms_check(read_feed(spark, folder, "facilities"))
 
 
 def memo_parse_differences(spark: SparkSession, folder: str) -> DataFrame:
@@ -386,7 +406,10 @@ def audit_history(
     root = warehouse or scratch_path(spark, "warehouse")
     feeds = _feeds(spark, folder)
     for as_of, run_time in run_list or DEFAULT_RUNS:
-        runs.documented_daily_run(spark, feeds, root, as_of, run_time)
+        try:
+            runs.documented_daily_run(spark, feeds, root, as_of, run_time)
+        except (FeedValidationError, PySparkException) as failure:
+            log.error("run %s for %s failed and leaves no audit row: %s", run_time, as_of, failure)
     return runs.read_audit_history(spark, root)
 
 
@@ -433,14 +456,14 @@ def _stream_root(spark: SparkSession, root: str | None, label: str) -> str:
 
 def stream_bank_ingest(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Bank lines ingested as a stream into a keyed table; conflicting ids quarantined."""
-    stream = streams.read_stream(spark, folder, schemas.RAW_BANK, glob="bank_transactions.parquet")
+    stream = streams.read_feed_stream(spark, feed_path(folder, "bank_transactions"), schemas.RAW_BANK)
     table, _ = streams.keyed_ingest(spark, stream, ["txn_id"], _stream_root(spark, root, "bank-stream"))
     return table
 
 
 def stream_receivable_ingest(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Commission rows ingested as a stream; NULL or conflicting keys quarantined."""
-    stream = streams.read_stream(spark, folder, schemas.RAW_COMMISSIONS, glob="policy_commissions.parquet")
+    stream = streams.read_feed_stream(spark, feed_path(folder, "policy_commissions"), schemas.RAW_COMMISSIONS)
     table, _ = streams.keyed_ingest(
         spark, stream, ["policy_id", "commission_due_date"], _stream_root(spark, root, "receivable-stream")
     )
@@ -449,13 +472,13 @@ def stream_receivable_ingest(spark: SparkSession, folder: str, root: str | None
 
 def stream_daily_cash(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Running daily cash in and out per account and currency from streamed bank lines."""
-    stream = streams.read_stream(spark, folder, schemas.RAW_BANK, glob="bank_transactions.parquet")
+    stream = streams.read_feed_stream(spark, feed_path(folder, "bank_transactions"), schemas.RAW_BANK)
     return streams.daily_cash(spark, stream, _stream_root(spark, root, "cash-stream"))
 
 
 def stream_deposit_matching(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Streamed bank lines matched to the schedule with the coded rule."""
-    stream = streams.read_stream(spark, folder, schemas.RAW_BANK, glob="bank_transactions.parquet")
+    stream = streams.read_feed_stream(spark, feed_path(folder, "bank_transactions"), schemas.RAW_BANK)
     schedule = staging.stage_policy_commissions(read_feed(spark, folder, "policy_commissions"))
     return streams.match_stream(
         spark, stream, schedule, _stream_root(spark, root, "match-stream"), streams.deposit_matches_batch
@@ -464,7 +487,7 @@ def stream_deposit_matching(spark: SparkSession, folder: str, root: str | None =
 
 def stream_unmatched_deposits(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Streamed deposits that pair with no receivable under the coded rule."""
-    stream = streams.read_stream(spark, folder, schemas.RAW_BANK, glob="bank_transactions.parquet")
+    stream = streams.read_feed_stream(spark, feed_path(folder, "bank_transactions"), schemas.RAW_BANK)
     schedule = staging.stage_policy_commissions(read_feed(spark, folder, "policy_commissions"))
     return streams.match_stream(
         spark, stream, schedule, _stream_root(spark, root, "unmatched-stream"), streams.unmatched_deposits_batch

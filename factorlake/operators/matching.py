@@ -25,21 +25,15 @@ it is made distributed in three steps:
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from factorlake.operators.skew import salted_join
-from factorlake.session import materialize
 
 RECEIVABLE = ["policy_id", "commission_due_date"]
 DEPOSIT = "txn_id"
 GROUP = ["_group_policy", "_group_currency"]
-# Groups with more receivables than this are matched by distributed rounds
-# instead of one sequential pass, so no task ever holds an unbounded group.
-MAX_SEQUENTIAL_GROUP = 2_000
 
 
 def _order_columns(df: DataFrame) -> DataFrame:
@@ -109,63 +103,19 @@ def greedy_pass(group_columns: list[str]):
     return run
 
 
-def sequential_match(pairs: DataFrame, receivables_per_group: int) -> DataFrame:
-    """Greedy matching by pruning and one sorted pass per partition (bounded groups only)."""
-    columns = pairs.columns
-    ranked = prune_candidates(_order_columns(pairs), receivables_per_group)
-    ordered = ranked.repartition(*GROUP).sortWithinPartitions(*GROUP, *ORDER)
-    schema = T.StructType([ranked.schema[c] for c in ranked.columns])
-    return ordered.mapInPandas(greedy_pass(list(GROUP)), schema=schema).select(*columns)
-
-
-def rounds_match(pairs: DataFrame) -> DataFrame:
-    """Greedy matching as rounds of mutually-first pairs, for groups of any size.
-
-    A pair that comes first in match order for both its receivable and its
-    deposit is accepted by the sequential rule (nothing earlier touches its
-    ends); accepting all such pairs, removing their ends and repeating
-    yields exactly the sequential result.  Each round is two aggregates
-    and salted joins, so a receivable with a huge candidate list is spread
-    over many tasks; every round is written out to keep plans short.
-    """
-    columns = pairs.columns
-    remaining = materialize(_order_columns(pairs).withColumn("_rank", F.struct(*[F.col(c) for c in ORDER])), "rounds")
-    accepted = []
-    while not remaining.isEmpty():
-        best_r = remaining.groupBy(*RECEIVABLE).agg(F.min("_rank").alias("_best_r"))
-        best_d = remaining.groupBy(DEPOSIT).agg(F.min("_rank").alias("_best_d"))
-        first_for_receivable = salted_join(remaining, best_r, RECEIVABLE).where(F.col("_rank") == F.col("_best_r"))
-        won = materialize(
-            first_for_receivable.join(best_d, DEPOSIT).where(F.col("_rank") == F.col("_best_d")).select(*remaining.columns),
-            "round-won",
-        )
-        accepted.append(won)
-        left = salted_join(remaining, won.select(*RECEIVABLE), RECEIVABLE, how="left_anti")
-        remaining = materialize(left.join(won.select(DEPOSIT), DEPOSIT, "left_anti"), "rounds")
-    if not accepted:
-        return pairs.limit(0)
-    return reduce(DataFrame.unionByName, accepted).select(*columns)
-
-
-def greedy_match(pairs: DataFrame, receivables_per_group: int, max_sequential_group: int = MAX_SEQUENTIAL_GROUP) -> DataFrame:
+def greedy_match(pairs: DataFrame, receivables_per_group: int) -> DataFrame:
     """Accepted pairs of the greedy one-to-one matching of ``pairs``.
 
     ``pairs`` needs the group columns, the receivable key, ``txn_id``,
     ``confidence``, ``expected_amount``, ``received_amount`` and
     ``received_date``; the result has the same columns.  After pruning,
     candidates are hash-partitioned by group and sorted in match order
-    inside each partition; one sequential pass per partition then accepts
+    inside each partition.  One sequential pass per partition then accepts
     pairs exactly as the global greedy order would, since groups share no
-    receivable or deposit.  Groups larger than ``max_sequential_group``
-    receivables, if any, are matched by ``rounds_match`` instead.
+    receivable or deposit; it streams, and holds only the ends already used.
     """
-    if receivables_per_group <= max_sequential_group:
-        return sequential_match(pairs, receivables_per_group)
-    sizes = (
-        pairs.select(*GROUP, *RECEIVABLE).distinct().groupBy(*GROUP).agg(F.count(F.lit(1)).alias("_n"))
-    )
-    # at most (receivables / max_sequential_group) rows: bounded, so broadcast
-    large = F.broadcast(sizes.where(F.col("_n") > max_sequential_group).select(*GROUP))
-    bounded = pairs.join(large, GROUP, "left_anti")
-    oversized = pairs.join(large, GROUP, "left_semi")
-    return sequential_match(bounded, max_sequential_group).unionByName(rounds_match(oversized))
+    columns = pairs.columns
+    ranked = prune_candidates(_order_columns(pairs), receivables_per_group)
+    ordered = ranked.repartition(*GROUP).sortWithinPartitions(*GROUP, *ORDER)
+    schema = T.StructType([ranked.schema[c] for c in ranked.columns])
+    return ordered.mapInPandas(greedy_pass(list(GROUP)), schema=schema).select(*columns)

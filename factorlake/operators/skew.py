@@ -8,51 +8,38 @@ over several salt values (by a hash of the whole row, so a retried task
 salts the same way) and copies the few matching rows of the small side to
 every salt value.  Cold keys get salt 0 and join as usual.
 
-The hot-key table is broadcast.  Its size is bounded by construction: a key
-is hot only above ``rows_per_split`` rows, so there are at most
-``rows / rows_per_split`` of them, and the threshold is raised until the
-table fits ``MAX_HOT_KEYS``.
+Rows with a NULL in the key match nothing; they are spread over salts of their own.
+
+The hot-key table stays a DataFrame: a key is hot only above ``rows_per_split`` rows,
+so it has at most ``rows / rows_per_split`` rows, and Spark decides how to join it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from factorlake.session import skew_rows
 
 SALT = "_salt"
 SPLITS = "_splits"
-MAX_HOT_KEYS = 100_000
+NULL_KEY_SALTS = 1 << 20
 
 
 def hot_keys(df: DataFrame, keys: list[str], rows_per_split: int) -> DataFrame:
-    """Keys with more than ``rows_per_split`` rows and the number of splits each needs.
-
-    At most ``MAX_HOT_KEYS`` rows are fetched (the threshold is raised until
-    the table fits), so the table is small by construction; it is built
-    once, as a local relation, however often it is used, and a broadcast
-    ships it exactly as it would ship any small table.
-    """
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    threshold = rows_per_split
-    while True:
-        rows = counts.where(F.col("_n") > threshold).limit(MAX_HOT_KEYS + 1).collect()
-        if len(rows) <= MAX_HOT_KEYS:
-            break
-        threshold *= 2
-    schema = T.StructType([df.schema[k] for k in keys] + [T.StructField(SPLITS, T.IntegerType(), False)])
-    hot = [tuple(r[k] for k in keys) + (-(-r["_n"] // threshold),) for r in rows]
-    return df.sparkSession.createDataFrame(hot, schema)
+    """Keys with more than ``rows_per_split`` rows and the number of splits each needs."""
+    counts = df.dropna(subset=keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    splits = F.ceil(F.col("_n") / F.lit(rows_per_split)).cast("int")
+    return counts.where(F.col("_n") > rows_per_split).select(*keys, splits.alias(SPLITS))
 
 
 def salt_large_side(df: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame:
-    """Tag each row with a salt in ``[0, splits)``; rows of cold keys get 0."""
+    """Tag each row with a salt in ``[0, splits)``; rows of cold keys get 0, rows without a whole key any."""
     row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+    no_key = F.greatest(*[F.col(k).isNull() for k in keys], F.lit(False))
     return (
-        df.join(F.broadcast(hot), keys, "left")
-        .withColumn(SALT, F.when(F.col(SPLITS).isNull(), F.lit(0)).otherwise(F.pmod(row_hash, F.col(SPLITS))))
+        df.join(hot, keys, "left")
+        .withColumn(SALT, F.pmod(row_hash, F.when(no_key, F.lit(NULL_KEY_SALTS)).otherwise(F.coalesce(SPLITS, F.lit(1)))))
         .drop(SPLITS)
     )
 
@@ -60,7 +47,7 @@ def salt_large_side(df: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame
 def replicate_small_side(df: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame:
     """Copy each row of a hot key once per salt value; other rows get salt 0."""
     return (
-        df.join(F.broadcast(hot), keys, "left")
+        df.join(hot, keys, "left")
         .withColumn(SALT, F.explode(F.sequence(F.lit(0), F.coalesce(F.col(SPLITS), F.lit(1)) - 1)))
         .drop(SPLITS)
     )

@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorlake.functions import money
-from factorlake.operators.dimension import small_side
 
 
 def eligible_receivables(staged_commissions: DataFrame, reconciled: DataFrame, staged_facilities: DataFrame) -> DataFrame:
@@ -35,7 +34,7 @@ def eligible_receivables(staged_commissions: DataFrame, reconciled: DataFrame, s
         F.col("received_date").alias("_received_date"),
         F.col("dpd").alias("_dpd"),
     )
-    terms = small_side(staged_facilities.select("facility_id", "delinquency_cutoff_days"))
+    terms = staged_facilities.select("facility_id", "delinquency_cutoff_days")
     return (
         staged_commissions.select("facility_id", "policy_id", "commission_due_date", "commission_amount")
         .join(rc, ["policy_id", "commission_due_date"], "left")
@@ -57,7 +56,7 @@ def eligible_totals(staged_commissions: DataFrame, reconciled: DataFrame, staged
     facility gives the same totals.
     """
     key = ["policy_id", "commission_due_date"]
-    terms = small_side(staged_facilities.select("facility_id", "delinquency_cutoff_days"))
+    terms = staged_facilities.select("facility_id", "delinquency_cutoff_days")
     amounts = (
         staged_commissions.select(*key, "facility_id", "commission_amount")
         .join(terms, "facility_id", "inner")
@@ -109,7 +108,7 @@ def borrowing_base_summary(
     """
     totals = eligible_totals(staged_commissions, reconciled, staged_facilities)
     capped = F.least(F.col("_total"), F.col("_total") * F.col("concentration_limit_pct") * money.one_percent())
-    with_terms = totals.join(small_side(staged_facilities), "facility_id").withColumn("_capped", capped)
+    with_terms = totals.join(staged_facilities, "facility_id").withColumn("_capped", capped)
     return facility_figures(with_terms, as_of, "_total", "_capped", "_total")
 
 
@@ -120,7 +119,7 @@ def uncollected_eligible(
     documented_reconciled: DataFrame, clean_commissions: DataFrame, staged_facilities: DataFrame, as_of: dt.date
 ) -> DataFrame:
     """Unmatched receivables not past their facility's cutoff and written by ``as_of``."""
-    terms = small_side(
+    terms = (
         staged_facilities.where(F.col("delinquency_cutoff_days").isNotNull()).select("facility_id", "delinquency_cutoff_days")
     )
     receivables = clean_commissions.select(
@@ -155,7 +154,7 @@ def insurer_concentration(uncollected: DataFrame, staged_facilities: DataFrame)
     per_insurer = uncollected.groupBy("facility_id", "insurer_key").agg(
         F.coalesce(F.sum("commission_amount"), money.zero()).alias("_eligible")
     )
-    limits = small_side(staged_facilities.select("facility_id", "concentration_limit_pct"))
+    limits = staged_facilities.select("facility_id", "concentration_limit_pct")
     facility_total = F.sum("_eligible").over(Window.partitionBy("facility_id"))
     with_total = per_insurer.withColumn("_facility_total", facility_total).join(limits, "facility_id", "left")
     cap = money.money(F.col("concentration_limit_pct") * F.col("_facility_total"))

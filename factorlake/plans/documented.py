@@ -137,7 +137,7 @@ def match(clean_commissions: DataFrame, staged_lines: DataFrame, as_of: dt.date)
             F.col("received_amount") < F.col("expected_amount") * F.lit(money.SHORT_PAY_RATIO), F.lit("Short Pay")
         ).otherwise(F.lit("Over Pay")),
     )
-    return Matching(first=first, second=second)
+    return Matching(first=first, second=materialize(second, "second-pass"))
 
 
 def one_to_one_match(m: Matching) -> DataFrame:

@@ -18,15 +18,6 @@ SQL_DIR = Path(__file__).parent / "sql"
 
 # Report -> shared layer files it builds on, in order.
 LAYERS_FOR = {
-    "stage_bank_transactions": ["coded_layers"],
-    "stage_policy_commissions": ["coded_layers"],
-    "stage_facilities": ["coded_layers"],
-    "reconciled_collections": ["coded_layers"],
-    "eligible_receivables": ["coded_layers"],
-    "borrowing_base_summary": ["coded_layers"],
-    "exceptions_report": ["coded_layers"],
-    "deposit_reuse": ["coded_layers"],
-    "run_audit": ["coded_layers"],
     "parse_memo": ["documented_layers"],
     "clean_codes": ["documented_layers"],
     "graded_candidates": ["documented_layers"],
@@ -42,11 +33,8 @@ LAYERS_FOR = {
     "receivable_aging": ["documented_layers"],
     "collections_by_insurer_month": ["documented_layers"],
     "policy_balance": ["documented_layers"],
-    "borrowing_base_comparison": ["coded_layers", "documented_layers"],
     "stream_bank_ingest": ["documented_layers"],
     "stream_receivable_ingest": ["documented_layers"],
-    "stream_deposit_matching": ["coded_layers"],
-    "stream_unmatched_deposits": ["coded_layers"],
 }
 
 

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from factorlake import schemas
 from factorlake.operators import staging, validation
 from factorlake.plans import audit, borrowing_base, documented, exceptions, reconcile
+from factorlake.session import materialize
 from factorlake.sources import reports as report_io
 from factorlake.sources.tables import mark_done, path_exists, read_table, table_path, table_refresh
 
@@ -167,7 +168,19 @@ def read_audit_history(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path).select(*schemas.RUN_AUDIT.fieldNames())
 
 
-DAILY_STEPS = ["stage", "match", "exceptions", "history", "export", "audit"]
+DAILY_STEPS = ["stage", "match", "exceptions", "history", "publish", "export", "audit"]
+# Tables of a run that replace the warehouse's once the run has them all.
+PUBLISHED = [
+    ("stg", "policy_commissions_documented"),
+    ("stg", "bank_transactions_documented"),
+    ("stg", "facilities_clean"),
+    ("quarantine", "policy_commissions"),
+    ("quarantine", "bank_transactions"),
+    ("core", "one_to_one_match"),
+    ("core", "short_and_over_pay"),
+    ("core", "documented_reconciled_collections"),
+    ("marts", "complete_exceptions"),
+]
 
 
 def documented_daily_run(
@@ -180,13 +193,14 @@ def documented_daily_run(
 ) -> DataFrame:
     """The documented daily run; returns the capped borrowing base for ``as_of``.
 
-    Steps: stage (with quarantine), match, exceptions, history, export,
+    Steps: stage (with quarantine), match, exceptions, history, publish, export,
     audit.  Completed steps of the same run (same ``as_of`` and
     ``run_time``) are skipped, so calling this again after a failure or a
     ``stop_after`` resumes the run.
     """
     key = run_key(as_of, run_time)
     marker_dir = os.path.join(root, "_runs", key)
+    work = os.path.join(marker_dir, "tables")  # runs in progress never see each other's tables
 
     def step(name: str, body) -> None:
         marker = os.path.join(marker_dir, f"{name}.done")
@@ -199,42 +213,42 @@ def documented_daily_run(
     def stage() -> None:
         pc = staging.clean_codes(feeds["policy_commissions"])
         bt = staging.parse_memo(feeds["bank_transactions"])
-        table_refresh(pc.rows, root, "stg", "policy_commissions_documented")
-        table_refresh(pc.quarantine, root, "quarantine", "policy_commissions")
-        table_refresh(bt.rows, root, "stg", "bank_transactions_documented")
-        table_refresh(bt.quarantine, root, "quarantine", "bank_transactions")
-        table_refresh(staging.stage_facilities(feeds["facilities"]), root, "stg", "facilities_clean")
+        table_refresh(pc.rows, work, "stg", "policy_commissions_documented")
+        table_refresh(pc.quarantine, work, "quarantine", "policy_commissions")
+        table_refresh(bt.rows, work, "stg", "bank_transactions_documented")
+        table_refresh(bt.quarantine, work, "quarantine", "bank_transactions")
+        table_refresh(staging.stage_facilities(feeds["facilities"]), work, "stg", "facilities_clean")
 
     def staged():
         return (
-            read_table(spark, root, "stg", "policy_commissions_documented"),
-            read_table(spark, root, "stg", "bank_transactions_documented"),
-            read_table(spark, root, "stg", "facilities_clean"),
+            read_table(spark, work, "stg", "policy_commissions_documented"),
+            read_table(spark, work, "stg", "bank_transactions_documented"),
+            read_table(spark, work, "stg", "facilities_clean"),
         )
 
     def match() -> None:
         clean, lines, _ = staged()
         m = documented.match(clean, lines, as_of)
-        table_refresh(m.first, root, "core", "one_to_one_match")
-        table_refresh(m.second, root, "core", "short_and_over_pay")
+        table_refresh(m.first, work, "core", "one_to_one_match")
+        table_refresh(m.second, work, "core", "short_and_over_pay")
 
     def matching_result() -> documented.Matching:
         return documented.Matching(
-            first=read_table(spark, root, "core", "one_to_one_match"),
-            second=read_table(spark, root, "core", "short_and_over_pay"),
+            first=read_table(spark, work, "core", "one_to_one_match"),
+            second=read_table(spark, work, "core", "short_and_over_pay"),
         )
 
     def exceptions_step() -> None:
         clean, lines, fac = staged()
         m = matching_result()
-        table_refresh(documented.documented_reconciled(clean, m, as_of), root, "core", "documented_reconciled_collections")
-        core = read_table(spark, root, "core", "documented_reconciled_collections")
+        table_refresh(documented.documented_reconciled(clean, m, as_of), work, "core", "documented_reconciled_collections")
+        core = read_table(spark, work, "core", "documented_reconciled_collections")
         unmatched = documented.unmatched_deposits(lines, m, as_of)
-        table_refresh(exceptions.complete_exceptions(core, clean, fac, unmatched, as_of), root, "marts", "complete_exceptions")
+        table_refresh(exceptions.complete_exceptions(core, clean, fac, unmatched, as_of), work, "marts", "complete_exceptions")
 
     def history() -> None:
         clean, _, fac = staged()
-        core = read_table(spark, root, "core", "documented_reconciled_collections")
+        core = read_table(spark, work, "core", "documented_reconciled_collections")
         conc = borrowing_base.insurer_concentration(borrowing_base.uncollected_eligible(core, clean, fac, as_of), fac)
         write_history(borrowing_base.capped_borrowing_base(conc, fac, as_of), root)
 
@@ -243,8 +257,8 @@ def documented_daily_run(
             spark,
             {
                 "capped_borrowing_base": read_history(spark, root).where(F.col("as_of_date") == F.lit(as_of)),
-                "complete_exceptions": read_table(spark, root, "marts", "complete_exceptions"),
-                "documented_reconciled_collections": read_table(spark, root, "core", "documented_reconciled_collections"),
+                "complete_exceptions": read_table(spark, work, "marts", "complete_exceptions"),
+                "documented_reconciled_collections": read_table(spark, work, "core", "documented_reconciled_collections"),
             },
             os.path.join(root, "exports", key),
         )
@@ -252,7 +266,7 @@ def documented_daily_run(
     def audit_step() -> None:
         clean, lines, fac = staged()
         raw = [feeds["policy_commissions"], feeds["bank_transactions"], feeds["facilities"]]
-        core = read_table(spark, root, "core", "documented_reconciled_collections")
+        core = read_table(spark, work, "core", "documented_reconciled_collections")
         counts = audit.layer_counts(raw, [clean, lines, fac], [core])
         last = 0
         if path_exists(spark, audit_history_path(root)):
@@ -266,10 +280,15 @@ def documented_daily_run(
             .parquet(audit_history_path(root))
         )
 
+    def publish() -> None:
+        for layer, table in PUBLISHED:
+            table_refresh(read_table(spark, work, layer, table), root, layer, table)
+
     step("stage", stage)
     step("match", match)
     step("exceptions", exceptions_step)
     step("history", history)
+    step("publish", publish)
     step("export", export)
     step("audit", audit_step)
     return read_history(spark, root).where(F.col("as_of_date") == F.lit(as_of))
@@ -279,8 +298,8 @@ def daily_borrowing_base(
     spark: SparkSession, feeds: dict[str, DataFrame], root: str, dates: list[dt.date]
 ) -> DataFrame:
     """Compute the capped borrowing base for each date in order, replacing that date's history."""
-    clean = staging.clean_codes(feeds["policy_commissions"]).rows
-    lines = staging.parse_memo(feeds["bank_transactions"]).rows
+    clean = materialize(staging.clean_codes(feeds["policy_commissions"]).rows, "clean-commissions")
+    lines = materialize(staging.parse_memo(feeds["bank_transactions"]).rows, "parsed-bank")
     fac = staging.stage_facilities(feeds["facilities"])
     for as_of in dates:
         m = documented.match(clean, lines, as_of)

@@ -24,6 +24,8 @@ RECOMMENDED_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # keep "first k per group" a filter on both sides of the shuffle for any group size
+    "spark.sql.optimizer.windowGroupLimitThreshold": "2147483647",
     # keyed stream state grows with the number of keys; RocksDB keeps it off the JVM heap
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }

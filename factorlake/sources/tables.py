@@ -21,38 +21,27 @@ def feed_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
-# A feed is spread only when it has at most this fraction of the session's cores in splits.
-UNDER_SPLIT_RATIO = 4
+# Partitions to deal each feed into as it is read; unset, feeds keep their own splits.
+FEED_PARTITIONS_CONF = "factorlake.feeds.partitions"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a feed that arrives in far fewer splits than the session has cores.
+def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One landed feed, read from ``<folder>/<name>.parquet``.
 
-    A file written as one row group is read by one task, and every per-row
-    step fused into that scan (decimal rounding, memo parsing) would run
-    serially.  A feed with at most a quarter as many splits as cores is
-    redistributed round-robin once, a small shuffle of the raw rows that
-    buys at least four times the parallelism; any better-split feed, as at
-    scale, is returned unchanged and pays no shuffle.
+    A feed delivered as one file with one row group is read by one task.  Set
+    ``factorlake.feeds.partitions`` to deal such feeds out before they are parsed.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * UNDER_SPLIT_RATIO <= target:
-        return df.repartition(target)
-    return df
-
-
-def read_feed(spark: SparkSession, folder: str, name: str, balance: bool = True) -> DataFrame:
-    """One landed feed, read from ``<folder>/<name>.parquet``."""
     df = spark.read.parquet(feed_path(folder, name))
-    return spread(df) if balance else df
+    partitions = int(spark.conf.get(FEED_PARTITIONS_CONF, "0"))
+    return df.repartition(partitions) if partitions else df
 
 
 def read_feeds(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The three feeds: (policy_commissions, bank_transactions, facilities); facilities stay as read."""
+    """The three feeds: (policy_commissions, bank_transactions, facilities); the few facilities stay as read."""
     return (
         read_feed(spark, folder, "policy_commissions"),
         read_feed(spark, folder, "bank_transactions"),
-        read_feed(spark, folder, "facilities", balance=False),
+        spark.read.parquet(feed_path(folder, "facilities")),
     )
 
 

@@ -50,6 +50,14 @@ def read_stream(
     return reader.parquet(path)
 
 
+def read_feed_stream(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """One feed as a stream, whether it is stored as a file or as a folder of part files.
+
+    Spark takes a plain stream path for a folder; a pattern may match either.
+    """
+    return read_stream(spark, f"{path[:-1]}[{path[-1]}]", schema)
+
+
 def batch_writer(sink: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing batch ``n`` to ``<sink>/batch_id=n``, replacing any earlier attempt."""
 

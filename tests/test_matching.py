@@ -101,19 +101,3 @@ def test_hot_key_salting_gives_the_same_matches(spark):
     assert salted_first == {tuple(r) for r in documented.one_to_one_match(plain).collect()}
     assert salted_second == {tuple(r) for r in documented.short_and_over_pay(plain).collect()}
     assert len(salted_first) == 6
-
-
-@pytest.mark.parametrize("seed", [5, 6])
-def test_oversized_groups_use_exact_rounds(spark, seed):
-    rows = random_candidates(seed, groups=8, hot=True)
-    pairs = spark.createDataFrame(rows, SCHEMA)
-    got = {(r.policy_id, r.commission_due_date, r.txn_id)
-           for r in matching.greedy_match(pairs, receivables_per_group=6, max_sequential_group=1).collect()}
-    assert got == brute_force(rows)
-
-
-def test_rounds_alone_equal_brute_force(spark):
-    rows = random_candidates(9, groups=5, hot=True)
-    got = {(r.policy_id, r.commission_due_date, r.txn_id)
-           for r in matching.rounds_match(spark.createDataFrame(rows, SCHEMA)).collect()}
-    assert got == brute_force(rows)

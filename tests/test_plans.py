@@ -31,12 +31,12 @@ def test_scan_reads_only_needed_columns(spark, small):
     from factorlake.sources.tables import read_feed
     from pyspark.sql import functions as F
 
-    df = read_feed(spark, small, "bank_transactions", balance=False).where(F.col("amount") > 0).select("txn_id")
+    df = read_feed(spark, small, "bank_transactions").where(F.col("amount") > 0).select("txn_id")
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<txn_id:string,amount:decimal(38,18)>" in text
     assert "PushedFilters: [IsNotNull(amount), GreaterThan(amount" in text
 
 
 def test_facilities_are_broadcast(spark, small):
-    text = plan_text(jobs.borrowing_base_summary(spark, small))
+    text = plan_text(jobs.eligible_receivables(spark, small))
     assert "BroadcastHashJoin" in text or "BroadcastExchange" in text

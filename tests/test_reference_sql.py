@@ -19,9 +19,6 @@ def test_matches_reference_sql_on_sample(spark, small, report):
 @pytest.mark.parametrize(
     "report",
     [
-        "reconciled_collections",
-        "borrowing_base_summary",
-        "exceptions_report",
         "parse_memo",
         "clean_codes",
         "one_to_one_match",

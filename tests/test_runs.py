@@ -1,6 +1,7 @@
 """Whole runs: restartability, history, audit, exports and the all-or-nothing refresh."""
 
 import csv
+import datetime as dt
 import glob
 import os
 
@@ -13,7 +14,7 @@ from factorlake.operators import validation
 from factorlake.plans import runs
 
 AS_OF = D(2024, 3, 31)
-RUN_TIME = __import__("datetime").datetime(2024, 3, 31, 7, 0)
+RUN_TIME = dt.datetime(2024, 3, 31, 7, 0)
 
 
 def sample_feeds(spark):
@@ -109,3 +110,15 @@ def test_exports_are_sorted_with_header_and_empty_nulls(spark, small, tmp_path):
     keys = [(r[0] == "", r[0], r[1] == "", r[1], r[3] == "", r[3]) for r in rows]
     assert keys == sorted(keys)
     assert any(r[0] == "" for r in rows)
+
+
+def test_run_resumed_after_another_run_keeps_its_own_tables(spark, tmp_path):
+    pc, bt, fac = feeds(spark, [receivable()], [line(txn="T1")])
+    named = {"policy_commissions": pc, "bank_transactions": bt, "facilities": fac}
+    first, second = (D(2024, 6, 30), dt.datetime(2024, 6, 30, 7)), (D(2023, 1, 31), dt.datetime(2023, 1, 31, 7))
+    expected = runs.documented_daily_run(spark, named, str(tmp_path / "alone"), *first).collect()
+    root = str(tmp_path / "shared")
+    with pytest.raises(runs.RunStopped):
+        runs.documented_daily_run(spark, named, root, *first, stop_after="match")
+    runs.documented_daily_run(spark, named, root, *second)
+    assert runs.documented_daily_run(spark, named, root, *first).collect() == expected

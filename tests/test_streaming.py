@@ -5,7 +5,8 @@ import os
 from pyspark.sql import functions as F
 
 from builders import D, feeds, line, receivable
-from factorlake import schemas
+from helpers import spark_bag
+from factorlake import jobs, schemas
 from factorlake.operators import staging
 from factorlake.streaming import streams
 
@@ -75,3 +76,12 @@ def test_daily_cash_counts_repeats_once(spark, tmp_path):
     row = streams.daily_cash(spark, stream, str(tmp_path / "out")).first()
     assert (str(row.deposits), str(row.outflows), str(row.net), row.lines) == ("100.00", "-30.00", "70.00", 3)
     assert os.path.isdir(str(tmp_path / "out" / "_checkpoint"))
+
+
+def test_feeds_stored_as_folders_stream_like_single_files(spark, small, tmp_path):
+    folder = tmp_path / "feeds"
+    for feed in ("bank_transactions", "policy_commissions"):
+        spark.read.parquet(f"{small}/{feed}.parquet").repartition(3).write.parquet(str(folder / f"{feed}.parquet"))
+    for job in (jobs.stream_bank_ingest, jobs.stream_receivable_ingest, jobs.stream_daily_cash, jobs.stream_deposit_matching, jobs.stream_unmatched_deposits):
+        whole = spark_bag(job(spark, small))
+        assert len(whole) and whole.equals(spark_bag(job(spark, str(folder))))
