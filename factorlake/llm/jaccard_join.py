@@ -372,7 +372,7 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     plan = tuple(np.concatenate([[1], x]) for x in plan)
     digests = materialize(docs.mapInArrow(_digests, "id long, n_shingles long, set_id long, bits binary, coarse binary"), "digests")
     packed = docs.select("text").mapInArrow(
-        _emitter(bucket_count(spark), plan), "bucket int, signatures binary, owners binary, sets binary"
+        _emitter(bucket_count(spark, 1), plan), "bucket int, signatures binary, owners binary, sets binary"
     )
     members = materialize(by_bucket(packed, _shared, "signature long, member long, hub long"), "members")
 
