@@ -336,7 +336,7 @@ def _looker_up(n_tokens: int, n_words: int):
         count = held[at[hit]]
         gain = np.log10((count - DISCOUNT) / n_tokens) - unknown_chance(n_tokens, n_words)
         known, logs, gain = (np.bincount(back, weights=x, minlength=len(texts)) for x in (np.ones(len(back)), np.log10(count + 1.0), gain))
-        return pa.table({"text_key": pa.array(texts, pa.int64()), "known": pa.array(known.astype(np.int64)), "logs": pa.array(logs), "gain": pa.array(gain)})
+        return pa.table({"text_key": pa.array(texts, pa.int64()), "known": pa.array(known.astype(np.int64)), "logs": pa.array(logs, pa.float64()), "gain": pa.array(gain, pa.float64())})
 
     return look_up
 
