@@ -32,8 +32,8 @@ log = logging.getLogger(__name__)
 
 DEFAULT_AS_OF = dt.date(2024, 6, 30)
 DEFAULT_RUN_TIME = dt.datetime(2024, 6, 30, 7, 0)
-# Long text columns that no report reads once the memos are parsed.
-UNREAD = ["insured_name", "expected_bank_memo", "description"]
+# Long text columns of the receivables that no report reads.
+UNREAD = ["insured_name", "expected_bank_memo"]
 
 
 def _published(df: DataFrame, layer: str, table: str, warehouse: str | None) -> DataFrame:
@@ -71,7 +71,7 @@ def _coded_inputs(spark: SparkSession, folder: str):
     pc, bt, fac = read_feeds(spark, folder)
     return (
         materialize(staging.stage_policy_commissions(pc).drop(*UNREAD), "stg-commissions"),
-        materialize(staging.stage_bank_transactions(bt).drop(*UNREAD), "stg-bank"),
+        materialize(staging.stage_bank_transactions(bt), "stg-bank"),
         staging.stage_facilities(fac),
     )
 
@@ -149,7 +149,7 @@ def _documented_inputs(spark: SparkSession, folder: str):
     pc, bt, fac = read_feeds(spark, folder)
     return (
         materialize(staging.clean_codes(pc).rows.drop(*UNREAD), "clean-commissions"),
-        materialize(staging.parse_memo(bt).rows.drop(*UNREAD), "parsed-bank"),
+        materialize(staging.parse_memo(bt).rows, "parsed-bank"),
         staging.stage_facilities(fac),
     )
 
