@@ -11,10 +11,11 @@ against segments that are empty and so say nothing.
 
 Steps: equal sets collapse to one; sets that share a signature become
 candidates of the group's smallest member; candidates are verified exactly on
-their full shingle sets; links are joined to components.  Groups that still
-span several components have all their remaining cross-component pairs
-screened by a parity bitmap, a true lower bound of the set difference, and
-the survivors verified, so no link is lost.
+their full shingle sets; links are joined to components.  Groups with the same
+smallest member are then taken as one, since members of a large family share
+most of their signatures.  Those that still span several components have all
+their remaining cross-component pairs screened by a parity bitmap, a true lower
+bound of the set difference, and the survivors verified, so no link is lost.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ SHINGLE_WORDS = 5
 MAX_DOCS = 4096  # documents handled at once; their number shares 64 bits with a shingle hash
 ELEMENT_BITS = 52
 MARGIN = 5.0  # standard deviations kept between expected and needed segments
-BLOCK = 2048  # members of one signature compared in one piece
+BLOCK = 2048  # members of one group compared in one piece
 
 
 def max_difference(a, b):
@@ -149,13 +150,13 @@ def signatures(doc, element, size, plan) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(docs), np.concatenate(sigs)
 
 
-def parity_bits(doc, element, size, per_element: int) -> list[bytes]:
-    """A bitmap per set, of at least ``per_element`` bits for each element, in which each element flips one.
+def parity_bits(doc, element, size) -> list[bytes]:
+    """A bitmap per set, of at least four bits for each element, in which each element flips one.
 
     Two bitmaps differ in at most as many bits as their sets differ in
     elements.  Folding a bitmap in half gives the one of half the length.
     """
-    bits = np.maximum(64, per_element << np.ceil(np.log2(np.maximum(size, 1))).astype(np.int64))
+    bits = np.maximum(64, 4 << np.ceil(np.log2(np.maximum(size, 1))).astype(np.int64))
     ends = np.cumsum(bits)
     slot = (element & (bits[doc] - 1).astype(np.uint64)).astype(np.int64) + (ends - bits)[doc]
     flipped = np.packbits(np.bincount(slot, minlength=int(ends[-1]) if len(ends) else 0) & 1, bitorder="little").tobytes()
@@ -178,9 +179,9 @@ def _digests(batches):
                     batch.column(0).slice(lo, hi - lo),
                     pa.array(size, pa.int64()),
                     pa.array(set_ids(doc, element, size)),
-                    *(pa.array(parity_bits(doc, element, size, n), pa.binary()) for n in (4, 2)),
+                    pa.array(parity_bits(doc, element, size), pa.binary()),
                 ],
-                names=["id", "n_shingles", "set_id", "bits", "coarse"],
+                names=["id", "n_shingles", "set_id", "bits"],
             )
 
 
@@ -213,8 +214,7 @@ def _emitter(n_buckets: int, plan):
 
 
 def _shared(table: pa.Table) -> pa.Table:
-    """Members of every signature that at least two different sets have, with the smallest of them."""
-    bucket = table.column("bucket")[0].as_py()
+    """Members of every signature that at least two different sets have, each with the smallest of them as hub."""
     sig = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in table.column("signatures")])
     sets = np.concatenate(
         [
@@ -235,13 +235,11 @@ def _shared(table: pa.Table) -> pa.Table:
     many, held = _group_sizes(sig, at_least=2)
     hub = np.repeat(sets[at][np.cumsum(held) - held], held)
     many = np.repeat(many, held)
-    return pa.table(
-        {
-            "signature": pa.array(sig[many] + (bucket << 32), pa.int64()),
-            "member": pa.array(sets[at][many], pa.int64()),
-            "hub": pa.array(hub[many], pa.int64()),
-        }
-    )
+    pairs = np.stack([hub[many], sets[at][many]])
+    pairs = pairs[:, np.lexsort(pairs)]
+    fresh = np.ones(pairs.shape[1], dtype=bool)
+    fresh[1:] = (pairs[:, 1:] != pairs[:, :-1]).any(axis=0)
+    return pa.table({"hub": pa.array(pairs[0, fresh], pa.int64()), "member": pa.array(pairs[1, fresh], pa.int64())})
 
 
 def _group_sizes(ranked: np.ndarray, at_least: int) -> tuple[np.ndarray, np.ndarray]:
@@ -276,37 +274,48 @@ def _close_enough(batches):
 
 
 def _cross_pairs(nearest: bool):
-    """Pairs of one signature's members in different components that their bitmaps cannot rule out.
+    """Pairs of one group's members in different components that their bitmaps cannot rule out.
 
-    With ``nearest``, each member names only its closest partner.
+    A piece holds one block of a group or two; pairs within a block are left to
+    the piece of that block alone.  With ``nearest``, each member names only its
+    closest partner.
     """
 
     def compare(table: pa.Table) -> pa.Table:
         piece = table.column("piece").to_numpy()
         member, label, size = (table.column(c).to_numpy() for c in ("member", "label", "n_shingles"))
+        own = table.column("own").to_numpy()
         order = np.lexsort((label, piece))
-        bits = table.column("coarse").combine_chunks()
+        bits = table.column("bits").combine_chunks()
         maps = [np.frombuffer(bits[i].as_buffer(), np.uint64) for i in order.tolist()]
-        piece, member, label, size = piece[order], member[order], label[order], size[order]
+        width = np.array([len(x) for x in maps])
+        piece, member, label, size, own = piece[order], member[order], label[order], size[order], own[order]
         opens = np.flatnonzero(np.concatenate([[True], piece[1:] != piece[:-1]])).tolist()
         found = []
         for lo, hi in zip(opens, [*opens[1:], len(piece)], strict=True):
             if label[lo] == label[hi - 1]:
                 continue
-            words = min(len(x) for x in maps[lo:hi])
-            rows = np.stack([fold(x, words) for x in maps[lo:hi]])
-            past = np.searchsorted(label[lo:hi], label[lo:hi], "right")
-            for i, start in enumerate(past.tolist()):
-                if start == hi - lo:
-                    break
-                n, m = size[lo + i], size[lo + start : hi]
-                differ = np.bitwise_count(rows[start:] ^ rows[i]).sum(axis=1, dtype=np.int64)
-                near = np.flatnonzero((differ <= (n + m) // 7) & (4 * np.minimum(n, m) >= 3 * np.maximum(n, m)))
-                if nearest and len(near):
-                    near = near[[np.argmin(differ[near])]]
-                if len(near):
-                    other = member[lo + start + near]
-                    found.append(np.stack([np.minimum(other, member[lo + i]), np.maximum(other, member[lo + i])]))
+            alone = (own[lo:hi] == own[lo]).all()
+            for words in np.unique(width[lo:hi]).tolist():  # linked sets have bitmaps of the same length or its double
+                at = lo + np.flatnonzero((width[lo:hi] == words) | (width[lo:hi] == 2 * words))
+                _, kind, held = np.unique(label[at], return_inverse=True, return_counts=True)
+                rank = np.argsort(np.argsort(held, kind="stable"))[kind]  # the largest component last: its members need no turn
+                at, rank = at[np.argsort(rank, kind="stable")], np.sort(rank)
+                rows = np.stack([fold(maps[i], words) for i in at.tolist()])
+                for i, start in enumerate(np.searchsorted(rank, rank, "right").tolist()):
+                    if start == len(at):
+                        break
+                    me, rest = at[i], at[start:]
+                    n, m = size[me], size[rest]
+                    differ = np.bitwise_count(rows[start:] ^ rows[i]).sum(axis=1, dtype=np.int64)
+                    close = (differ <= max_difference(n, m)) & (4 * np.minimum(n, m) >= 3 * np.maximum(n, m))
+                    close &= (width[me] == words) | (width[rest] == words)
+                    near = np.flatnonzero(close & (alone | (own[rest] != own[me])))
+                    if nearest and len(near):
+                        near = near[[np.argmin(differ[near])]]
+                    if len(near):
+                        other = member[rest[near]]
+                        found.append(np.stack([np.minimum(other, member[me]), np.maximum(other, member[me])]))
         pairs = np.unique(np.concatenate(found, axis=1), axis=1) if found else np.zeros((2, 0), np.int64)
         return pa.table({"a": pa.array(pairs[0], pa.int64()), "b": pa.array(pairs[1], pa.int64())})
 
@@ -340,20 +349,20 @@ def _verified(pairs: DataFrame, docs: DataFrame, digests: DataFrame, prints: Dat
     return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(_linked, "a long, b long")
 
 
-def _split_signatures(members: DataFrame, labels: DataFrame, prints: DataFrame) -> DataFrame:
-    """Members, with their bitmaps, of the signatures that span several components, in pieces of bounded size."""
+def _split_groups(members: DataFrame, labels: DataFrame, prints: DataFrame) -> DataFrame:
+    """Members, with their bitmaps, of the groups that span several components, in pieces of bounded size."""
     n = bucket_count(members.sparkSession)
     labelled = members.join(labels, members.member == labels.node, "left").select(
-        "signature", "member", F.coalesce("component", "member").alias("label")
+        "hub", "member", F.coalesce("component", "member").alias("label")
     )
-    split = labelled.groupBy("signature").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count(F.lit(1)).alias("n"))
-    split = split.where("low < high AND n > 2").select("signature", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
+    split = labelled.groupBy("hub").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count(F.lit(1)).alias("n"))
+    split = split.where("low < high AND n > 2").select("hub", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
     return (
-        labelled.join(split, "signature")
+        labelled.join(split, "hub")
         .withColumn("own", F.pmod(F.col("member"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("member", "label", F.xxhash64("signature", F.least("own", "other"), F.greatest("own", "other")).alias("piece"))
-        .join(prints.select(F.col("set_id").alias("member"), "n_shingles", "coarse"), "member")
+        .select("member", "label", "own", F.xxhash64("hub", F.least("own", "other"), F.greatest("own", "other")).alias("piece"))
+        .join(prints.select(F.col("set_id").alias("member"), "n_shingles", "bits"), "member")
         .withColumn("bucket", F.pmod("piece", F.lit(n)).cast("int"))
     )
 
@@ -370,29 +379,31 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     plan = tuple(np.array(x) for x in zip(*(allocate(b) for b in range(1, 40)), strict=True))
     plan = tuple(np.concatenate([[1], x]) for x in plan)
-    digests = materialize(docs.mapInArrow(_digests, "id long, n_shingles long, set_id long, bits binary, coarse binary"), "digests")
+    digests = materialize(docs.mapInArrow(_digests, "id long, n_shingles long, set_id long, bits binary"), "digests")
     packed = docs.select("text").mapInArrow(
         _emitter(bucket_count(spark, 1), plan), "bucket int, signatures binary, owners binary, sets binary"
     )
-    members = materialize(by_bucket(packed, _shared, "signature long, member long, hub long"), "members")
+    members = materialize(by_bucket(packed, _shared, "hub long, member long").distinct(), "members")
 
     prints = digests.where("n_shingles > 0").dropDuplicates(["set_id"])
-    stars = members.where("member <> hub").select(F.col("member").alias("a"), F.col("hub").alias("b")).distinct()
+    stars = members.where("member <> hub").select(F.col("member").alias("a"), F.col("hub").alias("b"))
     links = materialize(_verified(stars, docs, digests, prints), "links")
 
     # Members first try their closest partners, which joins large families at linear cost.
-    # Once that finds no more links, all pairs left between components are tried.
-    nearest = True
+    # Once that finds few more links, all pairs left between components are tried.
+    nearest, most = True, 0
     while True:
         labels = component_labels(links)
-        pairs = by_bucket(_split_signatures(members, labels, prints), _cross_pairs(nearest), "a long, b long").distinct()
+        pairs = by_bucket(_split_groups(members, labels, prints), _cross_pairs(nearest), "a long, b long").distinct()
         more = materialize(_verified(pairs, docs, digests, prints), "links")
         links = links.unionAll(more)
         if not nearest:
             break
-        nearest = not more.isEmpty()
+        new = more.count()
+        most = max(most, new)
+        nearest = 20 * new > most
     labels = component_labels(links)
-    grouped = digests.drop("bits", "coarse").join(labels, digests.set_id == labels.node, "left")
+    grouped = digests.drop("bits").join(labels, digests.set_id == labels.node, "left")
     grouped = grouped.withColumn("set_id", F.coalesce("component", "set_id")).drop("node", "component")
     smallest = grouped.where("n_shingles > 0").groupBy("set_id").agg(F.min("id").alias("smallest"))
     return grouped.join(smallest, "set_id", "left").select(
