@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from factorlake.llm import jaccard_join
 from factorlake.llm.components import component_labels
 from factorlake.llm.decontaminate import best_distance, contaminated, without_test_items
 from factorlake.llm.exact_search import top_k
@@ -77,6 +78,28 @@ def test_near_duplicates_equal_all_pairs(docs, rows):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(group.values())
 
 
+def test_large_family_split_into_blocks_loses_no_link(spark, monkeypatch):
+    """Made-up copies of one text with one to six words changed, compared in blocks of a few members."""
+    monkeypatch.setattr(jaccard_join, "BLOCK", 7)
+    draw = random.Random(5)
+    base = [f"w{i}" for i in range(90)]
+    texts = []
+    for i in range(60):
+        copy = list(base)
+        for at in draw.sample(range(90), 1 + i % 6):
+            copy[at] = f"x{draw.randrange(10**6)}"
+        texts.append(" ".join(copy))
+    sets = [shingles(t) for t in texts]
+    group = list(range(60))
+    for _ in sets:
+        for a, x in enumerate(sets):
+            for b, y in enumerate(sets):
+                if 100 * len(x & y) >= 75 * len(x | y):
+                    group[a] = group[b] = min(group[a], group[b])
+    found = near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == dict(enumerate(group))
+
+
 def test_repeated_text_equals_byte_by_byte_removal(docs, rows):
     seen, expected = {}, {}
     for i, text in sorted((r[0], (r[1] or "").encode()) for r in rows):
