@@ -306,7 +306,7 @@ def _feeds(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 def _ingest(spark: SparkSession, folder: str, feed: str, warehouse: str | None) -> DataFrame:
     root = warehouse or scratch_path(spark, "warehouse")
-    return runs.ingest_feed(read_feed(spark, folder, feed), feed, root).table
+    return runs.ingest_feed(read_feed(spark, folder, feed, typed=False), feed, root).table
 
 
 def ingest_bank_transactions(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
@@ -337,7 +337,8 @@ def full_refresh(
     warehouse: str | None = None,
 ) -> DataFrame:
     """The coded daily run end to end; fails before writing if a feed breaks its key."""
-    return runs.full_refresh(spark, _feeds(spark, folder), warehouse or scratch_path(spark, "warehouse"), as_of, run_time)
+    feeds = {name: read_feed(spark, folder, name, typed=False) for name in ("policy_commissions", "bank_transactions", "facilities")}
+    return runs.full_refresh(spark, feeds, warehouse or scratch_path(spark, "warehouse"), as_of, run_time)
 
 
 def export_reports(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from factorlake import schemas
+from factorlake.operators import validation
 
 
 def feed_path(folder: str, name: str) -> str:
@@ -25,13 +26,24 @@ def feed_path(folder: str, name: str) -> str:
 FEED_PARTITIONS_CONF = "factorlake.feeds.partitions"
 
 
-def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One landed feed, read from ``<folder>/<name>.parquet``.
+def _landed(spark: SparkSession, folder: str, name: str, typed: bool) -> DataFrame:
+    csv = os.path.join(folder, f"{name}.csv")
+    if not path_exists(spark, csv) or path_exists(spark, feed_path(folder, name)):
+        return spark.read.parquet(feed_path(folder, name))
+    schema, _ = schemas.FEEDS[name]
+    text = csv_scan(spark, csv)
+    return validation.typed_landing(validation.conform_columns(text, schema, name), schema) if typed else text
 
+
+def read_feed(spark: SparkSession, folder: str, name: str, typed: bool = True) -> DataFrame:
+    """One landed feed, read from ``<folder>/<name>.parquet`` or, without that, from the headered ``<name>.csv``.
+
+    CSV columns get their declared types; loads that check the values
+    themselves take them as text, with ``typed=False``.
     A feed delivered as one file with one row group is read by one task.  Set
     ``factorlake.feeds.partitions`` to deal such feeds out before they are parsed.
     """
-    df = spark.read.parquet(feed_path(folder, name))
+    df = _landed(spark, folder, name, typed)
     partitions = int(spark.conf.get(FEED_PARTITIONS_CONF, "0"))
     return df.repartition(partitions) if partitions else df
 
@@ -41,7 +53,7 @@ def read_feeds(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame,
     return (
         read_feed(spark, folder, "policy_commissions"),
         read_feed(spark, folder, "bank_transactions"),
-        spark.read.parquet(feed_path(folder, "facilities")),
+        _landed(spark, folder, "facilities", typed=True),
     )
 
 

@@ -2,7 +2,7 @@
 
 import os
 
-from factorlake import schemas
+from factorlake import jobs, schemas
 from factorlake.plans import runs
 from factorlake.sources import tables
 
@@ -50,3 +50,21 @@ def test_layer_bootstrap_creates_typed_empty_tables(spark, tmp_path):
     df = tables.read_table(spark, root, "marts", "borrowing_base_summary")
     assert df.count() == 0 and df.schema == schemas.BORROWING_BASE
     assert os.path.isdir(os.path.join(root, "raw", "bank_transactions"))
+
+
+def test_whole_runs_start_from_csv_feeds(spark, tmp_path):
+    # made-up feeds: one instalment of 100 paid in full, one bank line headed "date"
+    folder = tmp_path / "feeds"
+    folder.mkdir()
+    write_text(folder / "policy_commissions.csv",
+               "policy_id,facility_id,insurer,insured_name,policy_number,commission_due_date,commission_amount,written_date,status,currency,expected_bank_memo\n"
+               'A-POL1,F1,Alder,"Made Up, Ltd",POL1,2024-06-01,100.00,2024-01-01,active,CAD,Alder COMM POL1\n')
+    write_text(folder / "bank_transactions.csv",
+               "txn_id,date,amount,currency,description,account_id\nT1,2024-06-03,100.00,CAD,DEP Alder COMM POL1,CA-1\n")
+    write_text(folder / "facilities.csv",
+               "facility_id,counterparty_name,max_advance_rate,reserve_rate,concentration_limit_pct,delinquency_cutoff_days,current_outstanding,currency\n"
+               "F1,Made Up Capital,0.80,0.05,0.40,60.0,50.00,CAD\n")
+    audit = jobs.full_refresh(spark, str(folder), warehouse=str(tmp_path / "coded")).first()
+    assert (audit.records_raw, audit.records_stg, audit.records_core) == (3, 3, 1)  # one row in each feed
+    assert tables.read_table(spark, str(tmp_path / "coded"), "raw", "policy_commissions").first().insured_name == "Made Up, Ltd"
+    jobs.documented_daily_run(spark, str(folder), warehouse=str(tmp_path / "documented")).collect()
