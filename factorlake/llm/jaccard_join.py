@@ -9,6 +9,10 @@ neighbourhood is indexed too.  How many segments of each kind a band gets is
 decided by cost: the expected number of signatures, subject to a wide margin
 against segments that are empty and so say nothing.
 
+Sets of fewer than 32 shingles would leave too many segments empty.  Two of them
+that link have the three smallest of their common shingles near the start of both
+ordered sets, so all triples of each set's start are indexed instead.
+
 Steps: equal sets collapse to one; sets that share a signature become
 candidates of the group's smallest member; candidates are verified exactly on
 their full shingle sets; links are joined to components.  Groups with the same
@@ -21,6 +25,7 @@ bound of the set difference, and the survivors verified, so no link is lost.
 from __future__ import annotations
 
 import math
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +41,7 @@ SHINGLE_WORDS = 5
 MAX_DOCS = 4096  # documents handled at once; their number shares 64 bits with a shingle hash
 ELEMENT_BITS = 52
 MARGIN = 5.0  # standard deviations kept between expected and needed segments
+SMALL_BANDS = 5  # sets below 2**5 shingles are indexed by triples of shingles
 BLOCK = 2048  # members of one group compared in one piece
 
 
@@ -54,6 +60,8 @@ def allocate(band: int) -> tuple[int, int]:
         m = math.ceil(smallest * 1.06**step) + (step if smallest < 16 else 0)
         for eighths in (0, 1, 2, 4, 8):
             near = m * eighths // 8
+            if m + near <= max_difference(high, high):  # linked sets could differ in every segment
+                continue
             cost = 0.0
             for n in sizes:
                 need = max_difference(n, min(4 * n // 3, high)) + 1
@@ -97,21 +105,38 @@ def runs(column: pa.Array, max_bytes: int = 4_000_000):
             yield lo + a, lo + b, data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]
 
 
+def triples(element, size) -> tuple[np.ndarray, np.ndarray]:
+    """(document, signature) for the triples of shingles that index each small set.
+
+    Linked sets share at least three quarters of either one, so a set of size n has
+    at most n // 4 shingles of its own before the third smallest common one.
+    """
+    docs, sigs = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    starts = np.cumsum(size) - size
+    value = mix(element ^ np.uint64(0x2545F4914F6CDD1D))
+    for own in range(1 << (SMALL_BANDS - 2)):
+        at = np.flatnonzero((size > 2) & (size // 4 == own))
+        chosen = np.array(list(combinations(range(own + 3), 3)))
+        docs.append(np.repeat(at, len(chosen)))
+        sigs.append(mix(value[starts[at][:, None, None] + chosen].sum(axis=2, dtype=np.uint64)).ravel())
+    return np.concatenate(docs), np.concatenate(sigs)
+
+
 def signatures(doc, element, size, plan) -> tuple[np.ndarray, np.ndarray]:
-    """(document, signature) for every indexed segment and one-deletion neighbour.
+    """(document, signature) for every indexed triple, segment and one-deletion neighbour.
 
-    A set is indexed in its own size band, and in the next one when a larger
+    A larger set is indexed in its own size band, and in the next one when a larger
     partner can lie there.  There it needs only as many segments as
     outweigh the largest possible difference, since the partner has all of its.
     A set with too few telling segments is indexed under its empty ones too.
     """
-    docs, sigs = [], []
+    docs, sigs = ([x] for x in triples(element, size))
     own = np.frexp(size.astype(np.float64))[1].astype(np.int64) - 1
     m_of, near_of = plan
     value = mix(element ^ np.uint64(0x5851F42D4C957F2D))
     for guest in (0, 1):
         band = own + guest
-        takes = size > 1
+        takes = band >= SMALL_BANDS
         if guest:
             takes &= (4 * size // 3) >= (1 << np.maximum(band, 0))
         at = np.flatnonzero(takes[doc])
@@ -145,8 +170,6 @@ def signatures(doc, element, size, plan) -> tuple[np.ndarray, np.ndarray]:
             blank = np.setdiff1d(np.arange(m_of[b]), ss[(sd == p) & (weight > 0)])
             docs.append(np.full(len(blank), p))
             sigs.append(mix(mix((np.uint64(b) << np.uint64(40)) + blank.astype(np.uint64))))
-    if not docs:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     return np.concatenate(docs), np.concatenate(sigs)
 
 

@@ -100,6 +100,24 @@ def test_large_family_split_into_blocks_loses_no_link(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in found.collect()} == dict(enumerate(group))
 
 
+def test_short_texts_that_differ_at_an_end_are_linked(spark):
+    """Made-up texts of 7 to 40 words, each with copies that have one to three words more, fewer or changed at an end."""
+    texts = []
+    for n in range(7, 41):
+        for k in (1, 2, 3):
+            base = [f"t{n}k{k}w{i}" for i in range(n)]
+            more = [f"x{n}k{k}w{i}" for i in range(k)]
+            texts += [" ".join(x) for x in (base, base + more)]
+            texts += [" ".join(f"other{w}" for w in x) for x in (base, more + base[k:])]
+    sets = [shingles(t) for t in texts]
+    group = list(range(len(texts)))
+    for a in range(0, len(texts), 2):
+        if 100 * len(sets[a] & sets[a + 1]) >= 75 * len(sets[a] | sets[a + 1]):
+            group[a + 1] = a
+    found = near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == dict(enumerate(group))
+
+
 def test_repeated_text_equals_byte_by_byte_removal(docs, rows):
     seen, expected = {}, {}
     for i, text in sorted((r[0], (r[1] or "").encode()) for r in rows):
