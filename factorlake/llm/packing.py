@@ -12,7 +12,7 @@ from __future__ import annotations
 from bisect import bisect_left, insort
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 GROUP_ROWS = 8192
@@ -64,22 +64,27 @@ def packed(
     id_column: str = "doc_id",
     text_column: str = "text",
     source_column: str = "source",
-    cluster: Column | None = None,
+    clusters: DataFrame | None = None,
 ) -> DataFrame:
     """(id, piece, start, size, source, cluster, bin_id): where every byte of ``docs`` goes.
 
     Sizes are UTF-8 bytes.  A text longer than ``capacity`` is cut into full
     pieces, which fill bins of their own, and a rest.  NULL text counts as empty
-    and still gets a place; a NULL source is a source of its own.  ``cluster``
-    marks copies; by default texts with the same words, whatever their case.
+    and still gets a place; a NULL source is a source of its own.  ``clusters``
+    (id, cluster) marks copies, with one row for each id; texts without a cluster
+    there are copies when they have the same words, whatever their case.
     """
     words = F.trim(F.regexp_replace(F.lower(F.coalesce(text_column, F.lit(""))), r"\s+", " "))
     rows = docs.select(
         F.col(id_column).alias("id"),
         F.coalesce(F.octet_length(text_column), F.lit(0)).cast("long").alias("n_bytes"),
         F.col(source_column).alias("source"),
-        (F.xxhash64(words) if cluster is None else cluster).alias("cluster"),
+        F.xxhash64(words).alias("cluster"),
     )
+    total = rows.agg(F.sum(F.expr(f"1 + greatest(0L, (n_bytes - 1) div {capacity})"))).first()[0] or 0
+    if clusters is not None:
+        given = clusters.toDF("id", "given")
+        rows = rows.join(given, "id", "left").withColumn("cluster", F.coalesce("given", "cluster")).drop("given")
     pieces = rows.withColumn("piece", F.explode(F.expr(f"sequence(0L, greatest(0L, (n_bytes - 1) div {capacity}))")))
     pieces = pieces.select(
         "id",
@@ -89,7 +94,6 @@ def packed(
         "source",
         "cluster",
     )
-    total = rows.agg(F.sum(F.expr(f"1 + greatest(0L, (n_bytes - 1) div {capacity})"))).first()[0] or 0
     parts = -(-total // GROUP_ROWS) or 1
     part = F.pmod(F.xxhash64("id", "piece", "size"), F.lit(parts)).alias("part")
     schema = f"id {dict(docs.dtypes)[id_column]}, piece long, start long, size long, source string, cluster long, bin_id long"

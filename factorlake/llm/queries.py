@@ -54,7 +54,9 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_bins(spark: SparkSession, folder: str) -> DataFrame:
     """The 8,192-byte training sequence that each piece of a document is packed into."""
-    return packed(table(spark, folder, "documents"))
+    docs = table(spark, folder, "documents")
+    classes = near_duplicate_classes(docs).groupBy("doc_id").agg(F.min("component_id"))
+    return packed(docs, clusters=classes)
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,6 +20,7 @@ from factorlake.llm.exact_search import top_k
 from factorlake.llm.jaccard_join import near_duplicate_classes, without_near_duplicates
 from factorlake.llm.packing import packed
 from factorlake.llm.quality import quality_scores
+from factorlake.llm.queries import document_bins
 from factorlake.llm.repeated_text import removal_report, without_repeated_text
 from factorlake.llm.suffix_tree_lm import language_model_scores
 from factorlake.llm.token_counts import TokenCounter
@@ -164,6 +165,16 @@ def test_packing_keeps_every_byte_and_every_conflict_apart(docs, rows):
     assert not out.duplicated(["bin_id", "cluster"]).any() and not out.duplicated(["bin_id", "source"]).any()
 
 
+def test_near_copies_of_different_sources_get_different_bins(spark, tmp_path):
+    """Made-up texts, each with a copy that has one more word and comes from another source."""
+    texts = [" ".join(f"t{n}w{i}" for i in range(40)) for n in range(30)]
+    rows = [(2 * n + k, text + " more" * k, f"s{2 * n + k}") for n, text in enumerate(texts) for k in (0, 1)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    out = document_bins(spark, str(tmp_path)).toPandas()
+    assert sorted(out.doc_id) == list(range(60))
+    assert not out.assign(family=out.doc_id // 2).duplicated(["bin_id", "family"]).any()
+
+
 def test_search_equals_full_sort(spark):
     rng = np.random.default_rng(2)
     vectors = [(i, [float(x) for x in rng.integers(-3, 4, 5) / 7]) for i in range(90)]
