@@ -2,20 +2,23 @@
 
 A text is a run of lower-cased words and one end mark, which also stands before its
 first word.  The tree predicts the next word from the longest context it has kept, of up
-to three words.  It grows level by level: only runs whose parts are common can be common
-themselves.  A context is kept when its next-word distribution diverges from that of its
-parent, the context without its oldest word, by more than the cost of stating it.  What a
-context has not seen often is left to its parent, down to the single words and one class
-for all unknown ones.  As every run in the tree must make up a fixed share of the corpus, the
-tree has a proven greatest size and can be sent to every task.
-
-The counts of all words have no such bound: the commonest words are looked up in a table
-of fixed size, all others meet their counts in a shuffle.
+to three words.  It holds every run of words that occurs a few times, and grows level by
+level: only runs whose parts are in the tree can be in it themselves.  A context is kept
+when its next-word distribution diverges from that of its parent, the context without its
+oldest word, by more than the cost of stating it.  What a context has not seen often is
+left to its parent, down to the single words and one class for all unknown ones.
+
+The tree grows with the corpus, so it is a table.  The logarithm of a word's chance is a
+sum of one value for each run that ends at the word or at the one before it; a text's score
+is thus the sum of the values of all its runs.  The commonest words and runs are looked up
+in tables of fixed size, all others meet their values in a shuffle.  A bitmap of fixed size
+keeps most runs that are not in the tree out of the shuffles.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +31,11 @@ from factorlake.llm.textarrays import Words, mix, slices
 from factorlake.session import materialize
 
 DEPTH = 3  # longest context, in words
-LEAST_SHARE = 4e-6  # of all tokens; so at most 250,000 runs of each length are in the tree
-LEAST_COUNT = 5
+LEAST_COUNT = 5  # occurrences of a run in the tree
 DISCOUNT = 0.75  # taken from every count and given to what was not seen
-COMMON_WORDS = 1 << 19
+COMMON = 1 << 17  # words, and as many longer runs, that every task can look up
 END_WORD = 0x1234567  # stands for the end mark among word hashes
-ID_BITS = 20
+FILTER_BITS, PART_BITS = 27, 20  # of the bitmap, and of the parts it is made in
 MERGE_AT = 3_000_000
 
 
@@ -102,177 +104,180 @@ class HashTable:
         return np.where(found, values, -1)
 
 
-@dataclass
-class Tree:
-    """Common runs of words by length.
+def joined(context: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Key of a run from those of its two parts, the run without its last and without its first word."""
+    return mix(context * np.uint64(0x9E3779B97F4A7C15) + shorter)
 
-    A run of ``n + 1`` words has the key (run of its first n words, last word),
-    both as positions in ``keys`` of their length; single words have their hash.
-    """
 
-    keys: list[np.ndarray] = field(default_factory=list)
-    counts: list[np.ndarray] = field(default_factory=list)
-    chances: list[np.ndarray] = field(default_factory=list)  # of the last word after the others
-    kept: list[np.ndarray] = field(default_factory=list)  # whether the run serves as a context
-    rest: list[np.ndarray] = field(default_factory=list)  # factor for words that the context leaves to its parent
-    shorter: list[np.ndarray] = field(default_factory=list)  # the run without its oldest word
+def longer_runs(hashes: np.ndarray, starts: np.ndarray, held: np.ndarray | None = None):
+    """For each length from 2 on: (context, shorter part, last token) of the runs whose parts ``held`` may have."""
+    keys, real = hashes, np.ones(len(hashes), dtype=bool)
+    for _ in range(DEPTH):
+        if held is not None:
+            real = real & marked(held, keys)
+        both = np.zeros(len(keys), dtype=bool)
+        both[1:] = real[1:] & real[:-1]
+        both[starts] = False
+        at = np.flatnonzero(both)
+        yield keys[at - 1], keys[at], at
+        longer = np.zeros(len(keys), dtype=np.uint64)
+        longer[at] = joined(keys[at - 1], keys[at])
+        keys, real = longer, both
+
 
+def marked(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether the bitmap may hold each key; never False for one that it holds."""
+    slot = keys >> np.uint64(64 - FILTER_BITS)
+    return (bitmap[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & np.uint8(1)).astype(bool)
 
-class Reader:
-    """Finds the runs of a tree in texts."""
 
-    def __init__(self, tree: Tree):
-        self.tables = [HashTable(k + np.uint64(n > 0), np.arange(len(k))) for n, k in enumerate(tree.keys)]
+def _part_of_bitmap(table: pa.Table) -> pa.Table:
+    keys = table.column("key").to_numpy().view(np.uint64)
+    bits = np.zeros(1 << PART_BITS, dtype=bool)
+    bits[keys >> np.uint64(64 - FILTER_BITS) & np.uint64((1 << PART_BITS) - 1)] = True
+    return pa.table({"part": table.column("part")[:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
 
-    def runs(self, hashes: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
-        """For each run length, the run that ends at each token, or -1."""
-        out = [self.tables[0].index(hashes)]
-        for n, table in enumerate(self.tables[1:], 1):
-            found = np.full(len(hashes), -1)
-            keys, at = continuations(out[-1], out[0], starts)
-            found[at] = table.index(keys + np.uint64(1))
-            out.append(found)
-        return out
 
+def bitmap_of(keys: DataFrame) -> np.ndarray:
+    """One bit for the leading bits of each key."""
+    out = np.zeros(1 << (FILTER_BITS - 3), dtype=np.uint8)
+    size = 1 << (PART_BITS - 3)
+    part = F.shiftrightunsigned("key", 64 - FILTER_BITS + PART_BITS).cast("int").alias("part")
+    for row in keys.select("key", part).groupBy("part").applyInArrow(_part_of_bitmap, "part int, bits binary").toLocalIterator():
+        out[row.part * size : (row.part + 1) * size] = np.frombuffer(row.bits, np.uint8)
+    return out
 
-def continuations(run: np.ndarray, word: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the runs one word longer than ``run``, and the tokens they end at."""
-    joined = (run[:-1] >= 0) & (word[1:] >= 0)
-    joined[starts[1:] - 1] = False
-    at = np.flatnonzero(joined) + 1
-    return run[at - 1].astype(np.uint64) << np.uint64(ID_BITS) | word[at].astype(np.uint64), at
 
+def summed_runs(context: np.ndarray, shorter: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(key, context, shorter part, total count) of the distinct runs, by key."""
+    keys = joined(context, shorter)
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    opens = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
+    total = np.add.reduceat(counts[order], opens) if len(keys) else counts
+    return keys[opens], context[order][opens], shorter[order][opens], total
 
-def _counter(n_buckets: int, tree: Tree | None):
-    """Counts, merged per task, of all words or of the runs that continue the tree's longest ones."""
+
+def _word_counter(n_buckets: int):
+    """Counts of all words and end marks, merged per task."""
 
     def count(batches):
-        reader = Reader(tree) if tree else None
         held = []
         for batch in batches:
             for _, _, data, offsets in slices(batch.column(0)):
                 words = Words(data, offsets)
-                if reader is None:
-                    keys = np.append(words.hashes(), np.full(len(words.counts), END_WORD, dtype=np.uint64))
-                else:
-                    hashes, starts = tokens(words)
-                    runs = reader.runs(hashes, starts)
-                    keys, _ = continuations(runs[-1], runs[0], starts)
+                keys = np.append(words.hashes(), np.full(len(words.counts), END_WORD, dtype=np.uint64))
                 held.append(np.unique(keys, return_counts=True))
                 if sum(len(k) for k, _ in held[1:]) > MERGE_AT:
                     held = [summed(*map(np.concatenate, zip(*held, strict=True)))]
         if held:
             keys, counts = summed(*map(np.concatenate, zip(*held, strict=True)))
-            order, bounds = split_by_bucket(word_bucket(keys if reader is None else mix(keys), n_buckets), n_buckets)
-            keys, counts = keys[order], counts[order].astype(np.int64)
-            rows = [(b, bounds[b], bounds[b + 1]) for b in np.flatnonzero(np.diff(bounds)).tolist()]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([b for b, _, _ in rows], pa.int32()),
-                    pa.array([keys[lo:hi].tobytes() for _, lo, hi in rows], pa.binary()),
-                    pa.array([counts[lo:hi].tobytes() for _, lo, hi in rows], pa.binary()),
-                ],
-                names=["bucket", "keys", "counts"],
-            )
+            yield dealt(n_buckets, keys, {"keys": keys, "counts": counts.astype(np.int64)})
+
+    return count
+
+
+def _run_counter(n_buckets: int, length: int, held: np.ndarray):
+    """Counts of the runs of one length whose parts may be in the tree, merged while they fit in memory."""
+
+    def packed(found):
+        keys, context, shorter, counts = summed_runs(*map(np.concatenate, zip(*found, strict=True)))
+        return dealt(n_buckets, keys, {"contexts": context, "shorter": shorter, "counts": counts})
+
+    def count(batches):
+        found = []
+        for batch in batches:
+            for _, _, data, offsets in slices(batch.column(0)):
+                *_, (context, shorter, _) = islice(longer_runs(*tokens(Words(data, offsets)), held), length - 1)
+                found.append(summed_runs(context, shorter, np.ones(len(context), np.int64))[1:])
+                if sum(len(x[0]) for x in found) > MERGE_AT:
+                    yield packed(found)
+                    found = []
+        if found:
+            yield packed(found)
 
     return count
 
 
-def _merger(least: int):
-    def merge(table: pa.Table) -> pa.Table:
-        keys, counts = (np.concatenate([np.frombuffer(x.as_buffer(), t) for x in table.column(c)]) for c, t in (("keys", np.uint64), ("counts", np.int64)))
-        keys, counts = summed(keys, counts)
-        common = counts >= least
-        return pa.table({"key": pa.array(keys[common].view(np.int64)), "count": pa.array(counts[common], pa.int64())})
+def dealt(n_buckets: int, keys: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """One row of packed arrays for each bucket that has keys."""
+    order, bounds = split_by_bucket(word_bucket(keys, n_buckets), n_buckets)
+    full = np.flatnonzero(np.diff(bounds)).tolist()
+    arrays = [pa.array([x[order[bounds[b] : bounds[b + 1]]].tobytes() for b in full], pa.binary()) for x in columns.values()]
+    return pa.RecordBatch.from_arrays([pa.array(full, pa.int32()), *arrays], names=["bucket", *columns])
 
-    return merge
 
+def unpacked(table: pa.Table, column: str, kind) -> np.ndarray:
+    return np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table.column(column)])
 
-def counted(texts: DataFrame, n_buckets: int, tree: Tree | None = None, least: int = 1) -> DataFrame:
-    """(key, count) of the words, or of the runs that continue ``tree``, with at least ``least`` occurrences."""
-    packed = texts.mapInArrow(_counter(n_buckets, tree), "bucket int, keys binary, counts binary")
-    return by_bucket(packed, _merger(least), "key long, count long")
 
+def _merge_words(table: pa.Table) -> pa.Table:
+    keys, counts = summed(unpacked(table, "keys", np.uint64), unpacked(table, "counts", np.int64))
+    return pa.table({"key": pa.array(keys.view(np.int64)), "count": pa.array(counts, pa.int64())})
 
-def collected(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    found = rows.toPandas().sort_values("key")
-    return found["key"].to_numpy().astype(np.int64).view(np.uint64), found["count"].to_numpy().astype(np.int64)
 
+def _merge_runs(table: pa.Table) -> pa.Table:
+    *keys, counts = summed_runs(*(unpacked(table, c, t) for c, t in (("contexts", np.uint64), ("shorter", np.uint64), ("counts", np.int64))))
+    common = counts >= LEAST_COUNT
+    return pa.table([*(pa.array(x[common].view(np.int64)) for x in keys), pa.array(counts[common], pa.int64())], names=["key", "context", "shorter", "count"])
 
-def add_level(tree: Tree, keys: np.ndarray, counts: np.ndarray) -> None:
-    """Add the runs one word longer than the longest, and decide which contexts to keep.
 
-    ``keys`` are sorted, so the continuations of one context lie together.
+def grow_tree(texts: DataFrame, words: DataFrame, n_tokens: int, n_buckets: int) -> tuple[DataFrame, DataFrame]:
+    """(key, value, count) of the single words that serve as contexts, and of all longer runs with a value.
+
+    One pass over the texts per level.  A run's value is what it adds to the logarithm of
+    the chance of its last word, and as a context to that of the word after it.
     """
-    context, word = (keys >> np.uint64(ID_BITS)).astype(np.int64), (keys & np.uint64((1 << ID_BITS) - 1)).astype(np.int64)
-    if len(tree.keys) == 1:
-        shorter = word
-    else:
-        own = tree.shorter[-1][context].astype(np.uint64) << np.uint64(ID_BITS) | word.astype(np.uint64)
-        shorter = np.searchsorted(tree.keys[-1], own)
-    inherited = tree.chances[-1][shorter]
-    total = tree.counts[-1][context]
-    chance = (counts - DISCOUNT) / total
-    size = len(tree.keys[-1])
-    seen, stated = (np.bincount(context, weights=x, minlength=size) for x in (chance, inherited))
-    left = np.maximum(1 - seen, 1e-9)
-    rest = left / np.maximum(1 - stated, 1e-9)
-    gain = np.bincount(context, weights=counts * np.log(chance / inherited), minlength=size) + left * tree.counts[-1] * np.log(rest)
-    kinds = np.bincount(context, minlength=size)
-    kept = (kinds > 0) & (gain > 0.5 * kinds * np.log(np.maximum(tree.counts[-1], 2)))
-    tree.kept.append(kept)
-    tree.rest.append(np.where(kept, rest, 1.0))
-    tree.keys.append(keys)
-    tree.counts.append(counts)
-    tree.shorter.append(shorter)
-    tree.chances.append(np.where(kept[context], chance, inherited))
-
-
-def grow_tree(texts: DataFrame, words: tuple[np.ndarray, np.ndarray], n_tokens: int, n_buckets: int) -> Tree:
-    """The suffix tree of ``texts``, one pass over them per level."""
-    least = max(LEAST_COUNT, int(np.ceil(LEAST_SHARE * n_tokens)))
-    keys, counts = (x[words[1] >= least] for x in words)
-    tree = Tree([keys], [counts], [(counts - DISCOUNT) / max(n_tokens, 1)], shorter=[np.zeros(len(keys), np.int64)])
-    while len(tree.keys) <= DEPTH and len(tree.keys[-1]):
-        add_level(tree, *collected(counted(texts, n_buckets, tree, least)))
-    return tree
-
-
-def token_scores(tree: Tree, reader: Reader, hashes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(log10 chance, whether the single word's own chance is still to be added) per token."""
-    runs = reader.runs(hashes, starts)
-    out, left = np.zeros(len(hashes)), np.ones(len(hashes), dtype=bool)
-    left[starts] = False
-    for n in range(len(runs) - 1, 0, -1):
-        at = np.flatnonzero(left[1:] & (runs[n - 1][:-1] >= 0)) + 1
-        context = runs[n - 1][at - 1]
-        at, context = at[tree.kept[n - 1][context]], context[tree.kept[n - 1][context]]
-        run = runs[n][at]
-        known = run >= 0
-        out[at[known]] += np.log10(tree.chances[n][run[known]])
-        left[at[known]] = False
-        out[at[~known]] += np.log10(tree.rest[n - 1][context[~known]])
-    return out, left
-
-
-def _scorer(tree: Tree, common: tuple[np.ndarray, np.ndarray], n_tokens: int, n_words: int):
-    """Scores up to what the words outside the common table add.
-
-    These count as unknown here; ``_look_up`` corrects those that have a count.
+    level = words.where(F.col("count") >= LEAST_COUNT).select("key", "count", ((F.col("count") - DISCOUNT) / max(n_tokens, 1)).alias("chance"))
+    held = bitmap_of(level)
+    values = []
+    for length in range(2, DEPTH + 2):
+        packed = texts.mapInArrow(_run_counter(n_buckets, length, held), "bucket int, contexts binary, shorter binary, counts binary")
+        runs = by_bucket(packed, _merge_runs, "key long, context long, shorter long, count long")
+        runs = runs.join(level.select(F.col("key").alias("shorter"), F.col("chance").alias("inherited")), "shorter")
+        runs = runs.join(level.select(F.col("key").alias("context"), F.col("count").alias("total")), "context")
+        runs = materialize(runs.select("key", "context", "count", "total", "inherited", ((F.col("count") - DISCOUNT) / F.col("total")).alias("chance")), "runs")
+        contexts = runs.groupBy("context").agg(
+            F.max("total").alias("total"),
+            F.count(F.lit(1)).alias("kinds"),
+            F.greatest(1 - F.sum("chance"), F.lit(1e-9)).alias("left"),
+            F.greatest(1 - F.sum("inherited"), F.lit(1e-9)).alias("parent_left"),
+            F.sum(F.expr("count * ln(chance / inherited)")).alias("gain"),
+        )
+        contexts = contexts.where("gain + left * total * ln(left / parent_left) > 0.5 * kinds * ln(greatest(total, 2))")
+        contexts = materialize(contexts.select("context", "total", F.expr("log10(left / parent_left)").alias("rest")), "contexts")
+        runs = runs.join(contexts.select("context", "rest"), "context", "left")
+        values.append(contexts.select(F.col("context").alias("key"), F.col("rest").alias("value"), F.col("total").alias("count")))
+        values.append(runs.where("rest IS NOT NULL").select("key", F.expr("log10(chance / inherited) - rest").alias("value"), "count"))
+        level = materialize(runs.select("key", "count", F.expr("if(rest IS NULL, inherited, chance)").alias("chance")), "level")
+        if length <= DEPTH:
+            held |= bitmap_of(level)
+    longer = reduce(DataFrame.unionAll, values[1:]).groupBy("key").agg(F.sum("value").alias("value"), F.max("count").alias("count"))
+    return values[0], materialize(longer, "values")
+
+
+def _scorer(common: tuple[np.ndarray, ...], runs: tuple[np.ndarray, np.ndarray], n_tokens: int, n_words: int):
+    """Scores up to what the words and runs outside the common tables add.
+
+    These words count as unknown here; ``_look_up`` corrects those that have a count.
     """
 
     def score(batches):
-        reader, table = Reader(tree), HashTable(common[0], np.arange(len(common[0])))
+        table, run_table = (HashTable(x[0], np.arange(len(x[0]))) for x in (common, runs))
         base = np.append(np.log10(common[1] + 1.0), 0.0)
         own = np.append(np.log10((common[1] - DISCOUNT) / max(n_tokens, 1)), unknown_chance(n_tokens, n_words))
+        after, value = np.append(common[2], 0.0), np.append(runs[1], 0.0)
         for batch in batches:
             rows = []
             for _, _, data, offsets in slices(batch.column(batch.num_columns - 1)):
                 hashes, starts = tokens(Words(data, offsets))
-                values, left = token_scores(tree, reader, hashes, starts)
                 word = table.index(hashes)
+                ends = np.append(starts[1:], len(hashes)) - 1
+                values = own[word] + after[word]
+                values[starts], values[ends] = after[word[starts]], own[word[ends]]
+                for context, shorter, at in longer_runs(hashes, starts):
+                    values[at] += value[run_table.index(joined(context, shorter))]
                 word[starts] = -1
-                values[left] += own[word[left]]
                 counts = np.diff(np.append(starts, len(hashes))) - 1
                 rows.append((counts, *(np.add.reduceat(x, starts) for x in ((word >= 0).astype(np.int64), base[word], values))))
             parts = [np.concatenate(x) for x in zip(*rows, strict=True)] if rows else [np.zeros(0)] * 4
@@ -290,20 +295,28 @@ def unknown_chance(n_tokens: int, n_words: int) -> float:
     return float(np.log10(DISCOUNT * n_words / n_tokens)) if n_tokens else 0.0
 
 
-def _rare_words(n_buckets: int, common: np.ndarray):
-    """Occurrences of the words outside the common table, dealt to the buckets that hold their counts."""
+def _rare_parts(n_buckets: int, common: np.ndarray, runs: np.ndarray, valued: np.ndarray):
+    """Occurrences of the words and runs outside the common tables, dealt to the buckets that hold their values."""
 
     def deal(batches):
-        table = HashTable(common, np.zeros(len(common), np.int64))
+        table, run_table = (HashTable(x, np.zeros(len(x), np.int64)) for x in (common, runs))
         for batch in batches:
             keys = batch.column(0).to_numpy()
             for lo, hi, data, offsets in slices(batch.column(1)):
                 for a in range(0, hi - lo, 1 << 16):
                     b = min(a + (1 << 16), hi - lo)
                     words = Words(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
-                    hashes = words.hashes()
+                    hashes, starts = tokens(words)
+                    owners = np.repeat(np.arange(b - a), words.counts + 2)
                     rare = ~table.get(hashes)[0]
-                    hashes, owner = hashes[rare], np.repeat(np.arange(b - a), words.counts)[rare]
+                    asked = [(hashes[rare], owners[rare])]
+                    for context, shorter, at in longer_runs(hashes, starts):
+                        run = joined(context, shorter)
+                        likely = marked(valued, run)
+                        run, at = run[likely], at[likely]
+                        rare = ~run_table.get(run)[0]
+                        asked.append((run[rare], owners[at[rare]]))
+                    hashes, owner = map(np.concatenate, zip(*asked, strict=True))
                     order, bounds = split_by_bucket(word_bucket(hashes, n_buckets), n_buckets)
                     hashes, owner = hashes[order], owner[order]
                     rows = []
@@ -317,28 +330,25 @@ def _rare_words(n_buckets: int, common: np.ndarray):
     return deal
 
 
-def _looker_up(n_tokens: int, n_words: int):
-    """Sums over each text's words outside the common table that have a count after all."""
-
-    def look_up(asked: pa.Table, counts: pa.Table) -> pa.Table:
-        if not asked.num_rows or not counts.num_rows:
-            return pa.table({c: pa.array([], t) for c, t in (("text_key", pa.int64()), ("known", pa.int64()), ("logs", pa.float64()), ("gain", pa.float64()))})
-        keys, held = counts.column("key").to_numpy().view(np.uint64), counts.column("count").to_numpy()
-        order = np.argsort(keys)
-        keys, held = keys[order], held[order]
-        words = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in asked.column("words")])
-        texts = np.concatenate(
-            [np.frombuffer(t.as_buffer(), np.int64)[np.frombuffer(o.as_buffer(), np.uint16)] for o, t in zip(asked.column("owners"), asked.column("texts"), strict=True)]
-        )
-        at = np.minimum(np.searchsorted(keys, words), len(keys) - 1)
-        hit = keys[at] == words
-        texts, back = np.unique(texts[hit], return_inverse=True)
-        count = held[at[hit]]
-        gain = np.log10((count - DISCOUNT) / n_tokens) - unknown_chance(n_tokens, n_words)
-        known, logs, gain = (np.bincount(back, weights=x, minlength=len(texts)) for x in (np.ones(len(back)), np.log10(count + 1.0), gain))
-        return pa.table({"text_key": pa.array(texts, pa.int64()), "known": pa.array(known.astype(np.int64)), "logs": pa.array(logs, pa.float64()), "gain": pa.array(gain, pa.float64())})
-
-    return look_up
+def _look_up(asked: pa.Table, held: pa.Table) -> pa.Table:
+    """Sums over each text's words and runs outside the common tables that have a value after all."""
+    sums = ("known", "logs", "gain")
+    if not asked.num_rows or not held.num_rows:
+        return pa.table({"text_key": pa.array([], pa.int64()), **{c: pa.array([], pa.float64()) for c in sums}})
+    keys = held.column("key").to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    keys = keys[order]
+    words = unpacked(asked, "words", np.uint64)
+    texts = np.concatenate(
+        [np.frombuffer(t.as_buffer(), np.int64)[np.frombuffer(o.as_buffer(), np.uint16)] for o, t in zip(asked.column("owners"), asked.column("texts"), strict=True)]
+    )
+    at = np.minimum(np.searchsorted(keys, words), len(keys) - 1)
+    hit = keys[at] == words
+    texts, back = np.unique(texts[hit], return_inverse=True)
+    at = order[at[hit]]
+    return pa.table(
+        {"text_key": pa.array(texts, pa.int64()), **{c: pa.array(np.bincount(back, weights=held.column(c).to_numpy()[at], minlength=len(texts)), pa.float64()) for c in sums}}
+    )
 
 
 def language_model_scores(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -352,21 +362,28 @@ def language_model_scores(docs: DataFrame, learn: Column, id_column: str = "doc_
     spark = docs.sparkSession
     n = bucket_count(spark, 1)
     texts = docs.where(learn).select(text_column)
-    words = materialize(counted(texts, n), "words")
+    words = texts.mapInArrow(_word_counter(n), "bucket int, keys binary, counts binary")
+    words = materialize(by_bucket(words, _merge_words, "key long, count long"), "words")
     size, kinds = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
-    common = collected(words.orderBy(F.desc("count"), "key").limit(COMMON_WORDS))
-    common = tuple(x[np.argsort(common[0])] for x in common)
-    tree = grow_tree(texts, common, size, n)
+    contexts, runs = grow_tree(texts, words, size, n)
+    words = materialize(words.join(contexts.select("key", "value"), "key", "left").na.fill(0.0, ["value"]), "words")
+    common = words.orderBy(F.desc(F.col("key") == END_WORD), F.desc("count"), "key").limit(COMMON).toPandas()
+    common = (common["key"].to_numpy().view(np.uint64), common["count"].to_numpy(), common["value"].to_numpy())
+    common_runs = runs.orderBy(F.desc("count"), "key").limit(COMMON).select("key", "value").toPandas()
+    common_runs = (common_runs["key"].to_numpy().astype(np.int64).view(np.uint64), common_runs["value"].to_numpy())
 
     rows = docs.select(F.col(id_column).alias("id"), F.xxhash64(id_column, text_column).alias("text_key"), F.col(text_column).alias("text"))
     scored = rows.mapInArrow(
-        _scorer(tree, common, size, kinds), f"id {dict(docs.dtypes)[id_column]}, text_key long, n_tokens long, known long, logs double, score double"
+        _scorer(common, common_runs, size, kinds), f"id {dict(docs.dtypes)[id_column]}, text_key long, n_tokens long, known long, logs double, score double"
     )
-    asked = rows.select("text_key", "text").mapInArrow(_rare_words(n, common[0]), "bucket int, words binary, owners binary, texts binary")
+    asked = rows.select("text_key", "text").mapInArrow(_rare_parts(n, common[0], common_runs[0], bitmap_of(runs)), "bucket int, words binary, owners binary, texts binary")
     bucket = F.shiftrightunsigned(F.shiftrightunsigned("key", 32) * n, 32).cast("int").alias("bucket")
-    rare = asked.groupBy("bucket").cogroup(words.select(bucket, "key", "count").groupBy("bucket"))
-    rare = rare.applyInArrow(_looker_up(size, kinds), "text_key long, known long, logs double, gain double")
-    rare = rare.groupBy("text_key").agg(F.sum("known").alias("more_known"), F.sum("logs").alias("more_logs"), F.sum("gain").alias("gain"))
+    gain = F.log10((F.col("count") - DISCOUNT) / max(size, 1)) - unknown_chance(size, kinds) + F.col("value")
+    held = words.select("key", F.lit(1.0).alias("known"), F.log10(F.col("count") + 1.0).alias("logs"), gain.alias("gain"))
+    held = held.unionAll(runs.select("key", F.lit(0.0), F.lit(0.0), "value")).select(bucket, "*")
+    rare = asked.groupBy("bucket").cogroup(held.groupBy("bucket"))
+    rare = rare.applyInArrow(_look_up, "text_key long, known double, logs double, gain double")
+    rare = rare.groupBy("text_key").agg(F.sum("known").cast("long").alias("more_known"), F.sum("logs").alias("more_logs"), F.sum("gain").alias("gain"))
     copies = F.count(F.lit(1)).over(W.partitionBy("text_key"))  # equal rows have added up their rare words
     scored = scored.withColumn("copies", copies).join(rare, "text_key", "left").na.fill(0, ["more_known", "more_logs", "gain"])
     return scored.select(

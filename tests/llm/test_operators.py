@@ -225,6 +225,16 @@ def test_word_model_is_exact_and_tree_beats_it(docs, rows):
     assert sum(r.score for r in scores) > sum(r.base_score for r in scores)
 
 
+def test_tree_keeps_rare_runs_of_a_large_corpus(spark):
+    """Eight made-up texts hold a phrase, among three million other words."""
+    filler = spark.range(750).select("id", F.expr("repeat('pad ', 4000)").alias("text"))
+    phrase = [(1000 + i, "red fox jumps") for i in range(8)]
+    asked = [(2000, "red fox jumps"), (2001, "jumps fox red")]
+    docs = filler.unionAll(spark.createDataFrame(phrase + asked, "id long, text string"))
+    score = {r.id: r.score for r in language_model_scores(docs, F.col("id") < 2000, "id").where("id >= 2000").collect()}
+    assert score[2000] > score[2001] + 5
+
+
 @pytest.mark.parametrize(("scorer", "label", "least"), [(toxicity_scores, "toxic", 0.75), (quality_scores, "quality", 0.85)])
 def test_classifiers_on_held_out_rows(spark, data_root, scorer, label, least):
     docs, labels = (spark.read.parquet(str(data_root / "sf0.01" / f"{t}.parquet")) for t in ("documents", "labels"))
