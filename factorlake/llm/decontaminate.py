@@ -5,7 +5,8 @@ n characters may occur with up to ``error_rate * n`` insertions, deletions and
 replacements.  Cut into one piece more than that budget, it must keep at
 least one piece unharmed (the pigeonhole principle), so an automaton over all
 pieces finds every candidate place, and Myers' bit-parallel edit distance
-decides there.
+decides there.  Items under 24 characters must occur unchanged and as whole words,
+since an edited or embedded short phrase is no evidence.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_CHARS = 4_000_000  # characters of benchmark text searched for at once
-MIN_CHARS = 24  # shorter items are too common as phrases to be evidence
+MIN_CHARS = 24  # shorter items must occur exactly, between word boundaries
 
 
 def plain(text: str | None) -> str:
@@ -45,12 +46,17 @@ def best_distance(pattern_bits: dict[str, int], length: int, text: str) -> int:
     return best
 
 
+def whole_words(text: str, start: int, end: int) -> bool:
+    """Whether no word runs on across either end of ``text[start:end]``."""
+    return not any(0 < at < len(text) and text[at - 1].isalnum() and text[at].isalnum() for at in (start, end))
+
+
 class ItemFinder:
     """Searches texts for a bounded block of benchmark items."""
 
     def __init__(self, items: list[tuple[int, str]], error_rate: float):
         self.items = items
-        self.budget = [int(error_rate * len(text)) for _, text in items]
+        self.budget = [int(error_rate * len(text)) if len(text) >= MIN_CHARS else 0 for _, text in items]
         pieces: dict[str, list[tuple[int, int]]] = {}
         for i, (_, text) in enumerate(items):
             cuts = [len(text) * j // (self.budget[i] + 1) for j in range(self.budget[i] + 2)]
@@ -84,6 +90,10 @@ class ItemFinder:
                     continue
                 tried.add((i, start))
                 item, budget = self.items[i][1], self.budget[i]
+                if len(item) < MIN_CHARS:
+                    if whole_words(text, start, start + len(item)):
+                        found[i] = 0
+                    continue
                 if text.startswith(item, max(start, 0)):
                     found[i] = 0
                     continue
@@ -114,12 +124,12 @@ def _searcher(items: list[tuple[int, str]], error_rate: float):
 
 def _blocks(items: DataFrame, item_column: str, item_text: str):
     """The items as plain texts, in blocks of bounded size."""
-    items = items.select(F.col(item_column).cast("long").alias("item_id"), F.col(item_text).alias("text")).where(F.length("text") >= MIN_CHARS)
+    items = items.select(F.col(item_column).cast("long").alias("item_id"), F.col(item_text).alias("text")).where(F.length("text") > 0)
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = -(-chars // BLOCK_CHARS) or 1
     for b in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == b).collect()
-        yield [(i, text) for i, text in ((r.item_id, plain(r.text)) for r in rows) if len(text) >= MIN_CHARS]
+        yield [(i, text) for i, text in ((r.item_id, plain(r.text)) for r in rows) if text]
 
 
 def contaminated(
@@ -134,9 +144,8 @@ def contaminated(
     """(id, item_id, distance) for every document row and item found in its text.
 
     The items are searched for in blocks of bounded size, each in one pass over
-    the documents.  NULL texts hold nothing and NULL or very short items
-    (under 24 characters) are not searched for; repeated items or rows give
-    repeated results.
+    the documents.  NULL texts hold nothing and NULL or blank items are not
+    searched for; repeated items or rows give repeated results.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     out = None

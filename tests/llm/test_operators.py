@@ -143,6 +143,15 @@ def test_edited_benchmark_items_are_found(spark, docs):
     assert contaminated(both, items.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_are_found_as_whole_words(spark):
+    """Made-up texts around a short made-up question."""
+    texts = [(1, "He asked: Who built  it? Nobody knew."), (2, "who builds it?"), (3, "somewho built it?"), (4, "who built it?")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    items = spark.createDataFrame([(7, "Who built it?"), (8, " ")], "item_id long, text string")
+    assert sorted(map(tuple, contaminated(docs, items).collect())) == [(1, 7, 0), (4, 7, 0)]
+    assert sorted(r.doc_id for r in without_test_items(docs, items).collect()) == [2, 3]
+
+
 def test_bit_parallel_distance_equals_table():
     rng = random.Random(1)
     for _ in range(200):
