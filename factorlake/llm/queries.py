@@ -13,6 +13,7 @@ from factorlake.llm.jaccard_join import near_duplicate_classes
 from factorlake.llm.labelled import held_out
 from factorlake.llm.packing import packed
 from factorlake.llm.quality import quality_scores
+from factorlake.llm.repeated_lines import without_repeated_lines
 from factorlake.llm.repeated_text import removal_report
 from factorlake.llm.suffix_tree_lm import language_model_scores
 from factorlake.llm.token_counts import token_counts
@@ -77,3 +78,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every document, and whether they exceed a context of 2,048."""
     return token_counts(table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def document_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines that every document loses to earlier ones, with a digest of the text that stays."""
+    kept = without_repeated_lines(table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
