@@ -133,11 +133,13 @@ def _heaps(k: int, ratio: tuple[int, int] | None):
     return run
 
 
-def _search(anchors: DataFrame, rows: DataFrame, part: Column, k: int, ratio: tuple[int, int] | None = None) -> DataFrame:
-    """(anchor_id, window, id, score, rank): the merged heaps of all pairs of tiles with the same ``part``."""
+def _search(anchors: DataFrame, rows: DataFrame, k: int, ratio: tuple[int, int] | None = None) -> DataFrame:
+    """(anchor_id, window, id, score, rank): the merged heaps of all pairs of tiles, with ``ratio`` of any labels, else of one."""
+    part = F.lit(0).cast("long") if ratio else F.col("label")
     anchors, rows = anchors.withColumn("part", part), rows.withColumn("part", part)
     tiles = lambda size: F.ceil(F.count(F.lit(1)) / size).cast("int")
     counts = anchors.groupBy("part").agg(tiles(ANCHORS).alias("anchor_tiles")).join(rows.groupBy("part").agg(tiles(CANDIDATES).alias("row_tiles")), "part")
+    counts = F.broadcast(counts) if ratio else counts  # a single row
     asking = _tiles(anchors, counts, "anchor_tiles", "row_tiles", "row_tile").withColumnRenamed("tile", "anchor_tile")
     held = _tiles(rows, counts, "row_tiles", "anchor_tiles", "anchor_tile").withColumnRenamed("tile", "row_tile")
     pair = ["part", "row_tile", "anchor_tile"]
@@ -181,11 +183,11 @@ def hard_negatives(
     rows = materialize(rows, "vectors")
     anchors = rows.where("asks")
 
-    close = _search(anchors, rows, F.col("label"), positives)
+    close = _search(anchors, rows, positives)
     close = materialize(close.select("anchor_id", F.col("id").alias("positive_id"), F.col("score").alias("positive_score")), "positives")
     windows = close.where("positive_score >= 0").groupBy("anchor_id").agg(F.collect_set("positive_score").alias("windows"))
     anchors = anchors.drop("windows").join(windows.withColumnRenamed("anchor_id", "id"), "id")
-    hard = _search(anchors, rows, F.lit(0).cast("long"), negatives, ratio)
+    hard = _search(anchors, rows, negatives, ratio)
     return close.join(hard.withColumnRenamed("window", "positive_score"), ["anchor_id", "positive_score"]).select(
         "anchor_id", "positive_id", "rank", F.col("id").alias("negative_id"), "positive_score", F.col("score").alias("negative_score")
     )
