@@ -20,7 +20,7 @@ from factorlake.operators import staging
 from factorlake import schemas
 from factorlake.operators import validation
 from factorlake.operators.validation import FeedValidationError
-from factorlake.plans import audit, borrowing_base, documented, exceptions, reconcile, reports, runs
+from factorlake.plans import audit, borrowing_base, cash_application, documented, exceptions, forecast, reconcile, reports, runs, suggestions
 from factorlake.plans import warehouse as warehouse_jobs
 from factorlake.session import materialize, scratch_path
 from factorlake.sources import tables
@@ -190,6 +190,24 @@ def _documented_core(spark: SparkSession, folder: str, as_of: dt.date):
     return clean, lines, fac, m, documented.documented_reconciled(clean, m, as_of)
 
 
+def oldest_first_cash_application(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Cash that one-to-one matching leaves over, applied to open instalments, oldest first."""
+    clean, lines, _ = _documented_inputs(spark, folder)
+    return cash_application.oldest_first(clean, lines, documented.first_pass(clean, lines, as_of)[1], as_of)
+
+
+def unmatched_deposit_suggestions(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The three likeliest unpaid receivables of every unmatched deposit."""
+    clean, lines, _, m, core = _documented_core(spark, folder, as_of)
+    return suggestions.deposit_suggestions(documented.unmatched_deposits(lines, m, as_of), core, clean)
+
+
+def cash_forecast(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Cash that open receivables will bring per facility and month, from each insurer's payment history."""
+    clean, _, _, _, core = _documented_core(spark, folder, as_of)
+    return forecast.cash_forecast(materialize(core, "reconciled"), clean, as_of)
+
+
 def uncollected_eligible(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Uncollected receivables within their facility's cutoff."""
     clean, _, fac, _, core = _documented_core(spark, folder, as_of)
@@ -335,10 +353,14 @@ def full_refresh(
     as_of: dt.date = DEFAULT_AS_OF,
     run_time: dt.datetime = DEFAULT_RUN_TIME,
     warehouse: str | None = None,
+    single_files: bool = False,
 ) -> DataFrame:
-    """The coded daily run end to end; fails before writing if a feed breaks its key."""
+    """The coded daily run end to end; fails before writing if a feed breaks its key.
+
+    Feeds may be Parquet or headered CSV.  ``single_files`` writes each report as one CSV file.
+    """
     feeds = {name: read_feed(spark, folder, name, typed=False) for name in ("policy_commissions", "bank_transactions", "facilities")}
-    return runs.full_refresh(spark, feeds, warehouse or scratch_path(spark, "warehouse"), as_of, run_time)
+    return runs.full_refresh(spark, feeds, warehouse or scratch_path(spark, "warehouse"), as_of, run_time, single_files)
 
 
 def export_reports(

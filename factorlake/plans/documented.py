@@ -113,18 +113,23 @@ class Matching:
     second: DataFrame  # short_and_over_pay, with group columns
 
 
-def match(clean_commissions: DataFrame, staged_lines: DataFrame, as_of: dt.date) -> Matching:
-    """Run the in-band pass, then the out-of-band pass over the leftovers.
+def first_pass(clean_commissions: DataFrame, staged_lines: DataFrame, as_of: dt.date) -> tuple[DataFrame, DataFrame, int]:
+    """All candidates, the pairs matched inside the band, and the most receivables of one group.
 
-    Candidates and the first pass are written to the shared folder: both
-    are read twice, and the files cut the lineage between the passes.
+    Candidates and pairs are written to the shared folder: both are read
+    again, and the files cut the lineage between the passes.
     """
     candidates = materialize(candidate_pairs(clean_commissions, staged_lines, as_of), "candidates")
     k = matching.largest_group(_receivables(clean_commissions))
     in_band = candidates.where(
         (F.col("expected_amount") > 0) & money.within_tolerance("expected_amount", "received_amount")
     )
-    first = materialize(matching.greedy_match(in_band, k), "first-pass")
+    return candidates, materialize(matching.greedy_match(in_band, k), "first-pass"), k
+
+
+def match(clean_commissions: DataFrame, staged_lines: DataFrame, as_of: dt.date) -> Matching:
+    """Run the in-band pass, then the out-of-band pass over the leftovers."""
+    candidates, first, k = first_pass(clean_commissions, staged_lines, as_of)
     leftovers = salted_join(
         candidates.join(first.select("txn_id"), "txn_id", "left_anti"),
         first.select(*matching.RECEIVABLE),

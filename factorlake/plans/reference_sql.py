@@ -33,6 +33,9 @@ LAYERS_FOR = {
     "receivable_aging": ["documented_layers"],
     "collections_by_insurer_month": ["documented_layers"],
     "policy_balance": ["documented_layers"],
+    "oldest_first_cash_application": ["documented_layers"],
+    "unmatched_deposit_suggestions": ["documented_layers"],
+    "cash_forecast": ["documented_layers"],
     "stream_bank_ingest": ["documented_layers"],
     "stream_receivable_ingest": ["documented_layers"],
 }

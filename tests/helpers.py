@@ -19,7 +19,7 @@ def cell(v):
     if isinstance(v, dt.datetime):
         return v.isoformat(sep=" ")
     if isinstance(v, float):
-        return repr(round(v, 9))
+        return f"{round(v, 9):.12g}"  # sums of doubles depend on their order in the last digits
     return str(v)
 
 
