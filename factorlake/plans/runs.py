@@ -89,17 +89,28 @@ REPORT_ORDER = {
 }
 
 
-def export_reports(spark: SparkSession, reports: dict[str, DataFrame], folder: str) -> DataFrame:
-    """Write each report as sorted CSV under ``folder``; one row per report with rows written."""
+def export_reports(spark: SparkSession, reports: dict[str, DataFrame], folder: str, single_files: bool = False) -> DataFrame:
+    """Write each report as sorted CSV under ``folder``; one row per report with rows written.
+
+    A report is a folder of part files, or with ``single_files`` one file, ``<report>.csv``.
+    """
     rows = []
     for name, df in reports.items():
         order = [F.desc_nulls_last(c) if desc else F.asc_nulls_last(c) for c, desc in REPORT_ORDER[name]]
-        rows.append((name, report_io.csv_export(df, os.path.join(folder, name), order)))
+        if single_files:
+            written = report_io.csv_file_export(df, os.path.join(folder, f"{name}.csv"), order)
+        else:
+            written = report_io.csv_export(df, os.path.join(folder, name), order)
+        rows.append((name, written))
     return spark.createDataFrame(rows, "report_name string, rows_written bigint")
 
 
-def full_refresh(spark: SparkSession, feeds: dict[str, DataFrame], root: str, as_of: dt.date, run_time: dt.datetime) -> DataFrame:
-    """The coded daily run: validate, load, stage, reconcile, marts, export, audit.
+def full_refresh(
+    spark: SparkSession, feeds: dict[str, DataFrame], root: str, as_of: dt.date, run_time: dt.datetime, single_files: bool = False
+) -> DataFrame:
+    """The coded daily run: validate, load, stage, reconcile, marts, audit, export.
+
+    Returns the audit row.  Reports come last, so whoever finds them finds all tables of the run.
 
     All three feeds are validated before any layer is overwritten; a failed
     check fails the run with nothing written.  Each layer is written and
@@ -120,19 +131,18 @@ def full_refresh(spark: SparkSession, feeds: dict[str, DataFrame], root: str, as
     table_refresh(borrowing_base.borrowing_base_summary(pc, rc, fac, as_of), root, "marts", "borrowing_base_summary")
     table_refresh(exceptions.exceptions_report(rc, pc, fac), root, "marts", "exceptions")
     counts = audit.layer_counts(list(raw.values()), [pc, bt, fac], [rc])
-    audit_row = audit.run_audit(counts, run_time).cache()
+    table_refresh(audit.run_audit(counts, run_time), root, "marts", "run_audit")
     export_reports(
         spark,
         {
             "borrowing_base_summary": read_table(spark, root, "marts", "borrowing_base_summary"),
             "exceptions": read_table(spark, root, "marts", "exceptions"),
             "reconciled_collections": rc,
-            "run_audit": audit_row,
+            "run_audit": read_table(spark, root, "marts", "run_audit"),
         },
         os.path.join(root, "exports", run_key(as_of, run_time)),
+        single_files,
     )
-    table_refresh(audit_row, root, "marts", "run_audit")
-    audit_row.unpersist()
     return read_table(spark, root, "marts", "run_audit")
 
 

@@ -62,15 +62,19 @@ def csv_scan(spark: SparkSession, path: str) -> DataFrame:
 
     Spark would apply an explicit schema by position and ignore the header,
     so columns are read as text, bound by header name later and cast.
+    Values keep their quotes, backslashes, line breaks and outer spaces; an
+    empty field, quoted or not, is NULL.
     """
-    return (
+    text = (
         spark.read.option("header", True)
         .option("escape", '"')
         .option("multiLine", True)
+        .option("maxCharsPerColumn", -1)
         .option("mode", "FAILFAST")
         .option("inferSchema", False)
         .csv(path)
     )
+    return text.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in text.columns])
 
 
 def table_path(root: str, layer: str, table: str) -> str:

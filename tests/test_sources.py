@@ -1,10 +1,15 @@
 """CSV feeds in, typed layers and reports out."""
 
+import csv
+import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
+from builders import D, facility, feeds, line, receivable
 from factorlake import jobs, schemas
 from factorlake.plans import runs
-from factorlake.sources import tables
+from factorlake.sources import reports, tables
 
 
 def write_text(path, text):
@@ -68,3 +73,42 @@ def test_whole_runs_start_from_csv_feeds(spark, tmp_path):
     assert (audit.records_raw, audit.records_stg, audit.records_core) == (3, 3, 1)  # one row in each feed
     assert tables.read_table(spark, str(tmp_path / "coded"), "raw", "policy_commissions").first().insured_name == "Made Up, Ltd"
     jobs.documented_daily_run(spark, str(folder), warehouse=str(tmp_path / "documented")).collect()
+
+
+def test_text_survives_csv_feeds(spark, tmp_path):
+    # made-up values with everything that CSV readers and writers like to change
+    values = ["a,b", 'say "hi"', "ends with \\", '"', '\\"', "two\nlines", "a\r\nb", "a\rb", " outer ", "\ttab\t", "é中", "#x", "NULL", "\n", "trail\n", "x" * 9000]
+    rows = spark.createDataFrame([*enumerate(values), (98, ""), (99, None)], "id int, text string")
+    for quote in (True, False):
+        path = str(tmp_path / f"{quote}.csv")
+        rows.write.options(header=True, quoteAll=quote, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
+        assert {int(r.id): r.text for r in tables.csv_scan(spark, path).collect()} == {**dict(enumerate(values)), 98: None, 99: None}
+
+
+def test_report_as_one_sorted_file(spark, tmp_path):
+    rows = [(i * 37 % 101, f'say "{i}",\nline two' if i % 9 else None) for i in range(101)]
+    path = str(tmp_path / "report.csv")
+    df = spark.createDataFrame(rows, "facility_id int, as_of_date string").repartition(7)
+    assert reports.csv_file_export(df, path, [F.asc("facility_id")]) == 101
+    with open(path, newline="") as fh:
+        header, *lines = csv.reader(fh)
+    assert header == ["facility_id", "as_of_date"] and lines == [[str(i), text or ""] for i, text in sorted(rows)]
+    assert reports.csv_file_export(df.limit(0), path, [F.asc("facility_id")]) == 0
+    with open(path, newline="") as fh:
+        assert fh.read() == "facility_id,as_of_date\n"
+
+
+def test_reports_come_after_all_tables(spark, tmp_path, monkeypatch):
+    pc, bt, fac = feeds(spark, [receivable()], [line()], [facility()])
+    root, export = str(tmp_path), runs.export_reports
+
+    def checked(spark_, frames, folder, single_files):
+        assert tables.read_table(spark_, root, "marts", "run_audit").count() == 1
+        return export(spark_, frames, folder, single_files)
+
+    monkeypatch.setattr(runs, "export_reports", checked)
+    feeds_ = {"policy_commissions": pc, "bank_transactions": bt, "facilities": fac}
+    row = runs.full_refresh(spark, feeds_, root, D(2024, 3, 31), dt.datetime(2024, 3, 31, 7), single_files=True).first()
+    (folder,) = (tmp_path / "exports").iterdir()
+    assert {f.name for f in folder.glob("*.csv")} == {"borrowing_base_summary.csv", "exceptions.csv", "reconciled_collections.csv", "run_audit.csv"}
+    assert (folder / "run_audit.csv").read_text().splitlines()[1].startswith(f"{row.run_id},")
