@@ -20,10 +20,10 @@ from factorlake.operators import staging
 from factorlake import schemas
 from factorlake.operators import validation
 from factorlake.operators.validation import FeedValidationError
-from factorlake.plans import audit, borrowing_base, cash_application, documented, exceptions, forecast, reconcile, reports, runs, suggestions
+from factorlake.plans import audit, borrowing_base, cash_application, documented, exceptions, forecast, movement, reconcile, reports, runs, suggestions
 from factorlake.plans import warehouse as warehouse_jobs
 from factorlake.session import materialize, scratch_path
-from factorlake.sources import tables
+from factorlake.sources import published, tables
 from factorlake.sources.jdbc import JdbcTarget, jdbc_scan
 from factorlake.sources.tables import feed_path, read_feed, read_feeds, read_table, table_refresh
 from factorlake.streaming import streams
@@ -306,6 +306,33 @@ def required_columns_check(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# Month ends compared when none are given.
+DEFAULT_DATES = [dt.date(2024, 4, 30), dt.date(2024, 5, 31), dt.date(2024, 6, 30)]
+
+
+def eligible_rollforward(spark: SparkSession, folder: str, from_date: dt.date = DEFAULT_DATES[1], to_date: dt.date = DEFAULT_DATES[2]) -> DataFrame:
+    """How eligible receivables and the borrowing base of each facility moved between two dates."""
+    clean, lines, fac = _documented_inputs(spark, folder)
+    states = []
+    for as_of in (from_date, to_date):
+        core = materialize(documented.documented_reconciled(clean, documented.match(clean, lines, as_of), as_of), "reconciled")
+        uncollected = materialize(borrowing_base.uncollected_eligible(core, clean, fac, as_of), "uncollected")
+        base = borrowing_base.capped_borrowing_base(borrowing_base.insurer_concentration(uncollected, fac), fac, as_of)
+        states.append((core, uncollected, base))
+    (_, opening, before), (core, closing, after) = states
+    return movement.eligible_rollforward(opening, closing, core, clean, (before, after), fac, from_date)
+
+
+def facility_exposure_by_insurer(spark: SparkSession, folder: str, dates: list[dt.date] | None = None) -> DataFrame:
+    """Uncollected exposure per facility and insurer against its cap on several dates."""
+    clean, lines, fac = _documented_inputs(spark, folder)
+    found = {}
+    for as_of in dates or DEFAULT_DATES:
+        core = documented.documented_reconciled(clean, documented.match(clean, lines, as_of), as_of)
+        found[as_of] = materialize(borrowing_base.insurer_concentration(borrowing_base.uncollected_eligible(core, clean, fac, as_of), fac), "concentration")
+    return movement.facility_exposure_by_insurer(found, fac)
+
+
 # ------------------------------------------------------------ whole runs
 
 # Runs of the documented daily job used when none are given: month ends.
@@ -443,6 +470,36 @@ def latest_run(
     return audit.latest_run(audit_history(spark, folder, run_list, warehouse))
 
 
+# Runs published when none are given: (as-of date, whether the run completes).
+DEFAULT_PUBLISHED = [(DEFAULT_DATES[0], True), (DEFAULT_DATES[1], True), (DEFAULT_DATES[2], False)]
+
+
+def published_runs(spark: SparkSession, folder: str, run_list: list[tuple[dt.date, bool]] | None = None, root: str | None = None) -> DataFrame:
+    """Publish the three documented report tables of each run together; what readers then find of every run.
+
+    A run that does not complete stops after its first table.
+    """
+    root = root or scratch_path(spark, "published")
+    clean, lines, fac = _documented_inputs(spark, folder)
+
+    def run_tables(as_of: dt.date, completes: bool):
+        m = documented.match(clean, lines, as_of)
+        core = materialize(documented.documented_reconciled(clean, m, as_of), "reconciled")
+        yield "documented_reconciled_collections", core
+        if not completes:
+            raise runs.RunStopped(f"run for {as_of} stopped")
+        yield "complete_exceptions", exceptions.complete_exceptions(core, clean, fac, documented.unmatched_deposits(lines, m, as_of), as_of)
+        concentration = borrowing_base.insurer_concentration(borrowing_base.uncollected_eligible(core, clean, fac, as_of), fac)
+        yield "capped_borrowing_base", borrowing_base.capped_borrowing_base(concentration, fac, as_of)
+
+    for as_of, completes in run_list or DEFAULT_PUBLISHED:
+        try:
+            published.publish(spark, root, run_tables(as_of, completes))
+        except runs.RunStopped as stop:
+            log.warning("%s; readers stay on the run before", stop)
+    return reports.published_report(spark, root)
+
+
 def bank_amount_job(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Land the raw bank table, then add double and absolute amounts from the landed table."""
     root = warehouse or scratch_path(spark, "warehouse")
@@ -452,6 +509,16 @@ def bank_amount_job(spark: SparkSession, folder: str, warehouse: str | None = No
     return read_table(spark, root, "stg", "bank_txn_amounts")
 
 
+def warehouse_bank_job(spark: SparkSession, source: JdbcTarget, target: JdbcTarget, split_by: str | None = None, connections: int = 8) -> DataFrame:
+    """Read the raw bank table from a database, add numeric and absolute amounts, and replace the target table.
+
+    Returns the target read back.  ``split_by`` is a whole number in the database's SQL, by
+    which up to ``connections`` tasks read and write at once.
+    """
+    warehouse_jobs.enrich_bank_table(spark, source, target, split_by, connections)
+    return warehouse_jobs.read_bank_amounts(spark, target)
+
+
 def warehouse_table_load(spark: SparkSession, folder: str, target: JdbcTarget | None = None) -> DataFrame:
     """Load documented staged bank lines into a database table in batches; returns the table read back.
 

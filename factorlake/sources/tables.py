@@ -127,6 +127,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``; none if it does not exist."""
+    p, fs = _fs(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+
+
 def mark_done(spark: SparkSession, path: str) -> None:
     """Create an empty marker file at ``path``."""
     p, fs = _fs(spark, path)
