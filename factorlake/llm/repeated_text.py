@@ -111,7 +111,7 @@ def merged_run(n_buckets, key, span, owner, start, size, ids, marks) -> pa.Recor
     )
 
 
-def _runs(ids: pa.Array, text: pa.Array, max_bytes: int = 4_000_000):
+def _runs(ids: pa.Array, text: pa.Array, max_bytes: int = 1_000_000):
     """(first row, ids, usable, bytes, offsets, running hash, text marks) of runs of whole documents."""
     usable = np.asarray(ids.is_valid())
     numbers = np.asarray(ids.fill_null(0))
