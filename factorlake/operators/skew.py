@@ -10,8 +10,9 @@ every salt value.  Cold keys get salt 0 and join as usual.
 
 Rows with a NULL in the key match nothing; they are spread over salts of their own.
 
-The hot-key table stays a DataFrame: a key is hot only above ``rows_per_split`` rows,
-so it has at most ``rows / rows_per_split`` rows, and Spark decides how to join it.
+A key is hot only above ``rows_per_split`` rows, so the table of hot keys has at most
+``rows / rows_per_split`` rows.  It is written first: Spark then knows its size, broadcasts
+it while it is small, and shuffles each side of the join just once, by the salted key.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factorlake.session import skew_rows
+from factorlake.session import materialize, skew_rows
 
 SALT = "_salt"
 SPLITS = "_splits"
@@ -75,7 +76,7 @@ def salted_join(
         raise ValueError(f"unsupported join type for a salted join: {how}")
     spark = large.sparkSession
     per_split = rows_per_split or skew_rows(spark)
-    hot = hot_keys(large, keys, per_split)
+    hot = materialize(hot_keys(large, keys, per_split), "hot-keys")
     lhs = salt_large_side(large, hot, keys).alias(large_alias)
     rhs = replicate_small_side(small, hot, keys).alias(small_alias)
     on = [F.col(f"{large_alias}.{k}") == F.col(f"{small_alias}.{k}") for k in keys]

@@ -12,7 +12,7 @@ Documented rules (``uncollected_eligible``, ``insurer_concentration``,
 and not past their cutoff count, each insurer is capped at the facility's
 concentration limit, and every facility gets a row.
 
-Facilities are a small dimension (checked, then broadcast); every fact
+Facilities are a small dimension, joined as Spark decides; every fact
 table is aggregated per facility before it meets the facility terms.
 """
 

@@ -41,3 +41,20 @@ def test_salted_join_equals_plain_join(spark):
     plain_anti = large.alias("l").join(small.alias("s"), [F.col("l.policy_number") == F.col("s.policy_number"),
                                                          F.col("l.insurer") == F.col("s.insurer"), band], "left_anti")
     assert spark_bag(anti.select(*large.columns)).equals(spark_bag(plain_anti))
+
+
+def test_each_side_is_shuffled_once(spark, tmp_path):
+    """On tables too large to broadcast, finding hot keys must not cost a shuffle of the tables themselves."""
+    large = spark.range(200_000).selectExpr("id AS txn_id", "id % 5000 AS policy_number", "id % 7 AS insurer")
+    small = spark.range(100_000).selectExpr("id % 5000 AS policy_number", "id % 7 AS insurer", "id AS expected")
+    for name, df in (("large", large), ("small", small)):
+        df.write.parquet(str(tmp_path / name))
+    large, small = (spark.read.parquet(str(tmp_path / name)) for name in ("large", "small"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "50k")
+    try:
+        joined = skew.salted_join(large, small, ["policy_number", "insurer"], rows_per_split=1000)
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plan.count("SortMergeJoin") == 1 and plan.count("Exchange hashpartitioning") == 2
