@@ -264,7 +264,7 @@ def repeated_places(docs: DataFrame, length: int) -> DataFrame:
     """(id, places) of what an earlier document holds too, for ``docs`` (id, text)."""
     if not 2 <= length <= 255:
         raise ValueError("length must be 2 to 255 bytes")
-    n = bucket_count(docs.sparkSession, 1)
+    n = bucket_count(docs.sparkSession, 3)
     found = materialize(by_bucket(docs.mapInArrow(_sampler(n, length), PACKED), _ranker(True), FOUND), "places")
     unsettled = found.where("NOT settled").groupBy("id").agg(F.collect_list("place").alias("places"))
     deeper = docs.join(unsettled, "id").mapInArrow(_position_sampler(n, length), PACKED)
