@@ -319,36 +319,45 @@ def _rare_parts(n_buckets: int, common: np.ndarray, runs: np.ndarray, valued: np
                     hashes, owner = map(np.concatenate, zip(*asked, strict=True))
                     order, bounds = split_by_bucket(word_bucket(hashes, n_buckets), n_buckets)
                     hashes, owner = hashes[order], owner[order]
+                    group = int(np.bitwise_xor.reduce(mix(keys[lo + a : lo + b])).view(np.int64))  # names these texts
                     rows = []
                     for k in np.flatnonzero(np.diff(bounds)).tolist():
                         used, short = np.unique(owner[bounds[k] : bounds[k + 1]], return_inverse=True)
-                        rows.append((k, hashes[bounds[k] : bounds[k + 1]].tobytes(), short.astype(np.uint16).tobytes(), keys[lo + a + used].tobytes()))
+                        rows.append((k, group, hashes[bounds[k] : bounds[k + 1]].tobytes(), short.astype(np.uint16).tobytes(), keys[lo + a + used].tobytes()))
                     if rows:
-                        k, *parts = zip(*rows, strict=True)
-                        yield pa.RecordBatch.from_arrays([pa.array(k, pa.int32()), *(pa.array(x, pa.binary()) for x in parts)], names=["bucket", "words", "owners", "texts"])
+                        k, group, *parts = zip(*rows, strict=True)
+                        columns = [pa.array(k, pa.int32()), pa.array(group, pa.int64()), *(pa.array(x, pa.binary()) for x in parts)]
+                        yield pa.RecordBatch.from_arrays(columns, names=["bucket", "texts_of", "words", "owners", "texts"])
 
     return deal
 
 
+SUMS = ("known", "logs", "gain")
+
+
 def _look_up(asked: pa.Table, held: pa.Table) -> pa.Table:
-    """Sums over each text's words and runs outside the common tables that have a value after all."""
-    sums = ("known", "logs", "gain")
-    if not asked.num_rows or not held.num_rows:
-        return pa.table({"text_key": pa.array([], pa.int64()), **{c: pa.array([], pa.float64()) for c in sums}})
-    keys = held.column("key").to_numpy().view(np.uint64)
-    order = np.argsort(keys)
-    keys = keys[order]
-    words = unpacked(asked, "words", np.uint64)
-    texts = np.concatenate(
-        [np.frombuffer(t.as_buffer(), np.int64)[np.frombuffer(o.as_buffer(), np.uint16)] for o, t in zip(asked.column("owners"), asked.column("texts"), strict=True)]
-    )
-    at = np.minimum(np.searchsorted(keys, words), len(keys) - 1)
-    hit = keys[at] == words
-    texts, back = np.unique(texts[hit], return_inverse=True)
-    at = order[at[hit]]
-    return pa.table(
-        {"text_key": pa.array(texts, pa.int64()), **{c: pa.array(np.bincount(back, weights=held.column(c).to_numpy()[at], minlength=len(texts)), pa.float64()) for c in sums}}
-    )
+    """For each packed row, sums over its texts' words and runs outside the common tables that have a value after all."""
+    rows = []
+    if asked.num_rows and held.num_rows:
+        keys = held.column("key").to_numpy().view(np.uint64)
+        order = np.argsort(keys)
+        keys, values = keys[order], [held.column(c).to_numpy()[order] for c in SUMS]
+        for group, *packed in zip(*(asked.column(c).to_pylist() for c in ("texts_of", "words", "owners", "texts")), strict=True):
+            words, owners, texts = (np.frombuffer(x, t) for x, t in zip(packed, (np.uint64, np.uint16, np.int64), strict=True))
+            at = np.minimum(np.searchsorted(keys, words), len(keys) - 1)
+            hit = keys[at] == words
+            used, back = np.unique(owners[hit], return_inverse=True)
+            if len(used):
+                rows.append((group, texts[used].tobytes(), *(np.bincount(back, weights=v[at[hit]]).tobytes() for v in values)))
+    columns = list(zip(*rows, strict=True)) or [()] * 5
+    kinds = [pa.int64(), *[pa.binary()] * 4]
+    return pa.table([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["texts_of", "texts", *SUMS])
+
+
+def _add_up(found: pa.Table) -> pa.Table:
+    """One row for each text of a group, from the packed sums of all buckets."""
+    texts, back = np.unique(unpacked(found, "texts", np.int64), return_inverse=True)
+    return pa.table({"text_key": texts, **{c: np.bincount(back, weights=unpacked(found, c, np.float64), minlength=len(texts)) for c in SUMS}})
 
 
 def language_model_scores(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -376,13 +385,14 @@ def language_model_scores(docs: DataFrame, learn: Column, id_column: str = "doc_
     scored = rows.mapInArrow(
         _scorer(common, common_runs, size, kinds), f"id {dict(docs.dtypes)[id_column]}, text_key long, n_tokens long, known long, logs double, score double"
     )
-    asked = rows.select("text_key", "text").mapInArrow(_rare_parts(n, common[0], common_runs[0], bitmap_of(runs)), "bucket int, words binary, owners binary, texts binary")
+    asked = rows.select("text_key", "text").mapInArrow(_rare_parts(n, common[0], common_runs[0], bitmap_of(runs)), "bucket int, texts_of long, words binary, owners binary, texts binary")
     bucket = F.shiftrightunsigned(F.shiftrightunsigned("key", 32) * n, 32).cast("int").alias("bucket")
     gain = F.log10((F.col("count") - DISCOUNT) / max(size, 1)) - unknown_chance(size, kinds) + F.col("value")
     held = words.select("key", F.lit(1.0).alias("known"), F.log10(F.col("count") + 1.0).alias("logs"), gain.alias("gain"))
     held = held.unionAll(runs.select("key", F.lit(0.0), F.lit(0.0), "value")).select(bucket, "*")
     rare = asked.groupBy("bucket").cogroup(held.groupBy("bucket"))
-    rare = rare.applyInArrow(_look_up, "text_key long, known double, logs double, gain double")
+    rare = rare.applyInArrow(_look_up, "texts_of long, texts binary, known binary, logs binary, gain binary")
+    rare = rare.groupBy("texts_of").applyInArrow(_add_up, "text_key long, known double, logs double, gain double")
     rare = rare.groupBy("text_key").agg(F.sum("known").cast("long").alias("more_known"), F.sum("logs").alias("more_logs"), F.sum("gain").alias("gain"))
     copies = F.count(F.lit(1)).over(W.partitionBy("text_key"))  # equal rows have added up their rare words
     scored = scored.withColumn("copies", copies).join(rare, "text_key", "left").na.fill(0, ["more_known", "more_logs", "gain"])
