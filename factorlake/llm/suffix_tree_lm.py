@@ -33,6 +33,7 @@ from factorlake.session import materialize
 DEPTH = 3  # longest context, in words
 LEAST_COUNT = 5  # occurrences of a run in the tree
 DISCOUNT = 0.75  # taken from every count and given to what was not seen
+SLICE_BYTES = 1_000_000  # text worked on at once
 COMMON = 1 << 17  # words, and as many longer runs, that every task can look up
 END_WORD = 0x1234567  # stands for the end mark among word hashes
 FILTER_BITS, PART_BITS = 27, 20  # of the bitmap, and of the parts it is made in
@@ -164,7 +165,7 @@ def _word_counter(n_buckets: int):
     def count(batches):
         held = []
         for batch in batches:
-            for _, _, data, offsets in slices(batch.column(0)):
+            for _, _, data, offsets in slices(batch.column(0), SLICE_BYTES):
                 words = Words(data, offsets)
                 keys = np.append(words.hashes(), np.full(len(words.counts), END_WORD, dtype=np.uint64))
                 held.append(np.unique(keys, return_counts=True))
@@ -187,7 +188,7 @@ def _run_counter(n_buckets: int, length: int, held: np.ndarray):
     def count(batches):
         found = []
         for batch in batches:
-            for _, _, data, offsets in slices(batch.column(0)):
+            for _, _, data, offsets in slices(batch.column(0), SLICE_BYTES):
                 *_, (context, shorter, _) = islice(longer_runs(*tokens(Words(data, offsets)), held), length - 1)
                 found.append(summed_runs(context, shorter, np.ones(len(context), np.int64))[1:])
                 if sum(len(x[0]) for x in found) > MERGE_AT:
@@ -269,7 +270,7 @@ def _scorer(common: tuple[np.ndarray, ...], runs: tuple[np.ndarray, np.ndarray],
         after, value = np.append(common[2], 0.0), np.append(runs[1], 0.0)
         for batch in batches:
             rows = []
-            for _, _, data, offsets in slices(batch.column(batch.num_columns - 1)):
+            for _, _, data, offsets in slices(batch.column(batch.num_columns - 1), SLICE_BYTES):
                 hashes, starts = tokens(Words(data, offsets))
                 word = table.index(hashes)
                 ends = np.append(starts[1:], len(hashes)) - 1
@@ -302,7 +303,7 @@ def _rare_parts(n_buckets: int, common: np.ndarray, runs: np.ndarray, valued: np
         table, run_table = (HashTable(x, np.zeros(len(x), np.int64)) for x in (common, runs))
         for batch in batches:
             keys = batch.column(0).to_numpy()
-            for lo, hi, data, offsets in slices(batch.column(1)):
+            for lo, hi, data, offsets in slices(batch.column(1), SLICE_BYTES):
                 for a in range(0, hi - lo, 1 << 16):
                     b = min(a + (1 << 16), hi - lo)
                     words = Words(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
