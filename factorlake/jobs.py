@@ -12,19 +12,21 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from functools import reduce
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from factorlake.operators import staging
 from factorlake import schemas
 from factorlake.operators import validation
 from factorlake.operators.validation import FeedValidationError
-from factorlake.plans import audit, borrowing_base, cash_application, documented, exceptions, forecast, movement, reconcile, reports, runs, suggestions
+from factorlake.plans import audit, availability, borrowing_base, cash_application, documented, exceptions, forecast, lender, movement, reconcile, reports, runs, suggestions
 from factorlake.plans import warehouse as warehouse_jobs
 from factorlake.session import materialize, scratch_path
 from factorlake.sources import published, tables
-from factorlake.sources.jdbc import JdbcTarget, jdbc_scan
+from factorlake.sources.jdbc import JdbcTarget, jdbc_scan, replace_together
 from factorlake.sources.tables import feed_path, read_feed, read_feeds, read_table, table_refresh
 from factorlake.streaming import streams
 
@@ -333,6 +335,38 @@ def facility_exposure_by_insurer(spark: SparkSession, folder: str, dates: list[d
     return movement.facility_exposure_by_insurer(found, fac)
 
 
+def monthly_availability(
+    spark: SparkSession, folder: str, from_date: dt.date = dt.date(2023, 7, 1), to_date: dt.date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Average and lowest daily borrowing base per facility and month, and the days it fell short of the balance drawn."""
+    clean, lines, fac = _documented_inputs(spark, folder)
+    days = [from_date + dt.timedelta(days=n) for n in range((to_date - from_date).days + 1)]
+    return availability.monthly_availability(availability.borrowing_bases(clean, lines, fac, days))
+
+
+# ------------------------------------------------------- for the lender
+
+
+def _base_and_concentration(spark: SparkSession, folder: str, as_of: dt.date):
+    """Clean receivables, facilities, reconciliation, insurer concentration and capped base of one date."""
+    clean, _, fac, _, core = _documented_core(spark, folder, as_of)
+    core = materialize(core, "reconciled")
+    concentration = materialize(borrowing_base.insurer_concentration(borrowing_base.uncollected_eligible(core, clean, fac, as_of), fac), "concentration")
+    return clean, fac, core, concentration, borrowing_base.capped_borrowing_base(concentration, fac, as_of)
+
+
+def borrowing_base_certificate(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The walk from all receivables of each facility to its borrowing base."""
+    clean, fac, core, concentration, base = _base_and_concentration(spark, folder, as_of)
+    return lender.borrowing_base_certificate(core, clean, concentration, base, fac, as_of)
+
+
+def insurer_loss_stress(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Borrowing base and headroom of each facility if one of its insurers stopped paying."""
+    _, fac, _, concentration, base = _base_and_concentration(spark, folder, as_of)
+    return lender.insurer_loss_stress(concentration, base, fac, as_of)
+
+
 # ------------------------------------------------------------ whole runs
 
 # Runs of the documented daily job used when none are given: month ends.
@@ -470,6 +504,16 @@ def latest_run(
     return audit.latest_run(audit_history(spark, folder, run_list, warehouse))
 
 
+def _report_tables(clean: DataFrame, lines: DataFrame, fac: DataFrame, as_of: dt.date):
+    """Name and rows of each documented report table of one date."""
+    m = documented.match(clean, lines, as_of)
+    core = materialize(documented.documented_reconciled(clean, m, as_of), "reconciled")
+    yield "documented_reconciled_collections", core
+    yield "complete_exceptions", exceptions.complete_exceptions(core, clean, fac, documented.unmatched_deposits(lines, m, as_of), as_of)
+    concentration = borrowing_base.insurer_concentration(borrowing_base.uncollected_eligible(core, clean, fac, as_of), fac)
+    yield "capped_borrowing_base", borrowing_base.capped_borrowing_base(concentration, fac, as_of)
+
+
 # Runs published when none are given: (as-of date, whether the run completes).
 DEFAULT_PUBLISHED = [(DEFAULT_DATES[0], True), (DEFAULT_DATES[1], True), (DEFAULT_DATES[2], False)]
 
@@ -480,17 +524,13 @@ def published_runs(spark: SparkSession, folder: str, run_list: list[tuple[dt.dat
     A run that does not complete stops after its first table.
     """
     root = root or scratch_path(spark, "published")
-    clean, lines, fac = _documented_inputs(spark, folder)
+    inputs = _documented_inputs(spark, folder)
 
     def run_tables(as_of: dt.date, completes: bool):
-        m = documented.match(clean, lines, as_of)
-        core = materialize(documented.documented_reconciled(clean, m, as_of), "reconciled")
-        yield "documented_reconciled_collections", core
-        if not completes:
-            raise runs.RunStopped(f"run for {as_of} stopped")
-        yield "complete_exceptions", exceptions.complete_exceptions(core, clean, fac, documented.unmatched_deposits(lines, m, as_of), as_of)
-        concentration = borrowing_base.insurer_concentration(borrowing_base.uncollected_eligible(core, clean, fac, as_of), fac)
-        yield "capped_borrowing_base", borrowing_base.capped_borrowing_base(concentration, fac, as_of)
+        for name, table in _report_tables(*inputs, as_of):
+            yield name, table
+            if not completes:
+                raise runs.RunStopped(f"run for {as_of} stopped")
 
     for as_of, completes in run_list or DEFAULT_PUBLISHED:
         try:
@@ -519,6 +559,35 @@ def warehouse_bank_job(spark: SparkSession, source: JdbcTarget, target: JdbcTarg
     return warehouse_jobs.read_bank_amounts(spark, target)
 
 
+EMBEDDED = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+
+
+def _embedded_database(spark: SparkSession) -> str:
+    """Address of a new embedded database in the shared work folder; only this process sees it."""
+    return f"jdbc:derby:{scratch_path(spark, 'warehouse-db').removeprefix('file://')};create=true"
+
+
+def warehouse_marts_load(
+    spark: SparkSession, folder: str, dates: list[dt.date] | None = None, url: str | None = None, properties: dict[str, str] | None = None
+) -> DataFrame:
+    """Load the three documented report tables of each date into a database, all or nothing.
+
+    Each date replaces the one before, so the last one stays; returns rows and amount of each
+    table as read back.  Without a ``url``, an embedded database is used.
+    """
+    if url is None:
+        url, properties = _embedded_database(spark), EMBEDDED
+    properties = properties or {}
+    inputs = _documented_inputs(spark, folder)
+    for as_of in dates or DEFAULT_DATES[1:]:
+        replace_together(spark, url, properties, dict(_report_tables(*inputs, as_of)))
+    found = []
+    for name, amount in reports.PUBLISHED_AMOUNTS.items():
+        back = jdbc_scan(spark, JdbcTarget(url, name, properties))
+        found.append(reports.rows_and_amount(back, amount).select(F.lit(name).alias("table_name"), "rows", "amount_total"))
+    return reduce(DataFrame.unionAll, found)
+
+
 def warehouse_table_load(spark: SparkSession, folder: str, target: JdbcTarget | None = None) -> DataFrame:
     """Load documented staged bank lines into a database table in batches; returns the table read back.
 
@@ -526,11 +595,7 @@ def warehouse_table_load(spark: SparkSession, folder: str, target: JdbcTarget |
     it is visible only to this process.
     """
     if target is None:
-        target = JdbcTarget(
-            url=f"jdbc:derby:{scratch_path(spark, 'warehouse-db')};create=true",
-            table="STAGED_BANK_LINES",
-            properties={"driver": "org.apache.derby.jdbc.EmbeddedDriver"},
-        )
+        target = JdbcTarget(_embedded_database(spark), "STAGED_BANK_LINES", EMBEDDED)
     lines = staging.parse_memo(read_feed(spark, folder, "bank_transactions")).rows
     warehouse_jobs.load_staged_bank_lines(lines, target)
     back = jdbc_scan(spark, target)

@@ -36,7 +36,7 @@ DEPOSIT = "txn_id"
 GROUP = ["_group_policy", "_group_currency"]
 
 
-def _order_columns(df: DataFrame) -> DataFrame:
+def order_columns(df: DataFrame) -> DataFrame:
     """Sort keys of the match order, all ascending and exact.
 
     Confidence descending, then absolute amount difference (in cents),
@@ -115,7 +115,7 @@ def greedy_match(pairs: DataFrame, receivables_per_group: int) -> DataFrame:
     receivable or deposit; it streams, and holds only the ends already used.
     """
     columns = pairs.columns
-    ranked = prune_candidates(_order_columns(pairs), receivables_per_group)
+    ranked = prune_candidates(order_columns(pairs), receivables_per_group)
     ordered = ranked.repartition(*GROUP).sortWithinPartitions(*GROUP, *ORDER)
     schema = T.StructType([ranked.schema[c] for c in ranked.columns])
     return ordered.mapInPandas(greedy_pass(list(GROUP)), schema=schema).select(*columns)

@@ -19,8 +19,9 @@ table is aggregated per facility before it meets the facility terms.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorlake.functions import money
@@ -78,16 +79,20 @@ def eligible_totals(staged_commissions: DataFrame, reconciled: DataFrame, staged
     )
 
 
-def facility_figures(totals: DataFrame, as_of: dt.date, total_col: str, capped_col: str, base_col: str) -> DataFrame:
+def facility_figures(
+    totals: DataFrame, as_of: dt.date | Column, total_col: str, capped_col: str, base_col: str, keep: Sequence[str] = ()
+) -> DataFrame:
     """Advance, reserve, base and headroom from unrounded terms, each rounded once at the end.
 
-    ``totals`` carries the facility terms next to its total columns.
+    ``totals`` carries the facility terms next to its total columns; columns named in
+    ``keep`` are passed on behind the facility.
     """
     advance = F.col(base_col) * F.col("max_advance_rate")
     reserve = F.col(base_col) * F.col("reserve_rate")
     base = advance - reserve
     return totals.select(
         "facility_id",
+        *keep,
         F.lit(as_of).alias("as_of_date"),
         money.money(total_col).alias("total_eligible"),
         money.money(capped_col).alias("total_after_conc"),
@@ -143,19 +148,21 @@ def uncollected_eligible(
     )
 
 
-def insurer_concentration(uncollected: DataFrame, staged_facilities: DataFrame) -> DataFrame:
+def insurer_concentration(uncollected: DataFrame, staged_facilities: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Per facility and insurer: eligible amount, the facility cap, capped and excess amounts.
 
+    Columns named in ``per``, such as a date, keep cases apart: each has totals and caps of its own.
+
     One aggregate per (facility, insurer), then a window over the facility;
     the window sees only the aggregated rows, a handful per facility.
     """
     from pyspark.sql import Window
 
-    per_insurer = uncollected.groupBy("facility_id", "insurer_key").agg(
+    per_insurer = uncollected.groupBy("facility_id", *per, "insurer_key").agg(
         F.coalesce(F.sum("commission_amount"), money.zero()).alias("_eligible")
     )
     limits = staged_facilities.select("facility_id", "concentration_limit_pct")
-    facility_total = F.sum("_eligible").over(Window.partitionBy("facility_id"))
+    facility_total = F.sum("_eligible").over(Window.partitionBy("facility_id", *per))
     with_total = per_insurer.withColumn("_facility_total", facility_total).join(limits, "facility_id", "left")
     cap = money.money(F.col("concentration_limit_pct") * F.col("_facility_total"))
     capped = F.when(F.col("_cap").isNull(), F.col("_eligible")).otherwise(F.least(F.col("_eligible"), F.col("_cap")))
@@ -164,6 +171,7 @@ def insurer_concentration(uncollected: DataFrame, staged_facilities: DataFrame)
         .withColumn("_capped", capped)
         .select(
             "facility_id",
+            *per,
             "insurer_key",
             money.money("_eligible").alias("eligible_amount"),
             money.money("_facility_total").alias("facility_total"),
@@ -176,13 +184,18 @@ def insurer_concentration(uncollected: DataFrame, staged_facilities: DataFrame)
 
 def capped_borrowing_base(concentration: DataFrame, staged_facilities: DataFrame, as_of: dt.date) -> DataFrame:
     """Documented borrowing base on capped totals; every facility gets a row."""
-    totals = concentration.groupBy("facility_id").agg(
-        F.sum("eligible_amount").alias("_total"), F.sum("capped_amount").alias("_capped")
-    )
-    filled = staged_facilities.join(totals, "facility_id", "left").withColumns(
+    return capped_borrowing_bases(concentration.withColumn("as_of_date", F.lit(as_of)), staged_facilities, [as_of])
+
+
+def capped_borrowing_bases(concentration: DataFrame, staged_facilities: DataFrame, dates: list[dt.date]) -> DataFrame:
+    """The capped borrowing base on each of ``dates``, from concentrations with an ``as_of_date``."""
+    key = ["facility_id", "as_of_date"]
+    totals = concentration.groupBy(*key).agg(F.sum("eligible_amount").alias("_total"), F.sum("capped_amount").alias("_capped"))
+    every = staged_facilities.withColumn("as_of_date", F.explode(F.array(*map(F.lit, dates))))
+    filled = every.join(totals, key, "left").withColumns(
         {"_total": F.coalesce("_total", money.zero()), "_capped": F.coalesce("_capped", money.zero())}
     )
-    return facility_figures(filled, as_of, "_total", "_capped", "_capped")
+    return facility_figures(filled, F.col("as_of_date"), "_total", "_capped", "_capped")
 
 
 def borrowing_base_comparison(coded: DataFrame, documented: DataFrame, staged_facilities: DataFrame) -> DataFrame:

@@ -49,7 +49,7 @@ CANDIDATE_COLUMNS = [
 ]
 
 
-def _receivables(clean_commissions: DataFrame) -> DataFrame:
+def matchable_receivables(clean_commissions: DataFrame) -> DataFrame:
     return clean_commissions.where(
         F.col("commission_amount").isNotNull() & F.col("commission_due_date").isNotNull()
     ).select(
@@ -76,7 +76,7 @@ def _deposits(staged_lines: DataFrame, as_of: dt.date) -> DataFrame:
 def candidate_pairs(clean_commissions: DataFrame, staged_lines: DataFrame, as_of: dt.date) -> DataFrame:
     """Graded candidate pairs, keeping the group columns the matcher needs."""
     deposits = _deposits(staged_lines, as_of)
-    receivables = _receivables(clean_commissions)
+    receivables = matchable_receivables(clean_commissions)
     day_diff = F.datediff(F.col("l.received_date"), F.col("s.commission_due_date"))
     joined = salted_join(
         deposits,
@@ -120,7 +120,7 @@ def first_pass(clean_commissions: DataFrame, staged_lines: DataFrame, as_of: dt.
     again, and the files cut the lineage between the passes.
     """
     candidates = materialize(candidate_pairs(clean_commissions, staged_lines, as_of), "candidates")
-    k = matching.largest_group(_receivables(clean_commissions))
+    k = matching.largest_group(matchable_receivables(clean_commissions))
     in_band = candidates.where(
         (F.col("expected_amount") > 0) & money.within_tolerance("expected_amount", "received_amount")
     )

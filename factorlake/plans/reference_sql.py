@@ -28,6 +28,8 @@ LAYERS_FOR = {
     "uncollected_eligible": ["documented_layers"],
     "insurer_concentration": ["documented_layers"],
     "capped_borrowing_base": ["documented_layers"],
+    "borrowing_base_certificate": ["documented_layers"],
+    "insurer_loss_stress": ["documented_layers"],
     "complete_exceptions": ["documented_layers"],
     "exception_summary": ["documented_layers"],
     "receivable_aging": ["documented_layers"],

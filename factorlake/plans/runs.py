@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from factorlake import schemas
 from factorlake.operators import staging, validation
-from factorlake.plans import audit, borrowing_base, documented, exceptions, reconcile
+from factorlake.plans import audit, availability, borrowing_base, documented, exceptions, reconcile
 from factorlake.session import materialize
 from factorlake.sources import reports as report_io
 from factorlake.sources.tables import mark_done, path_exists, read_table, table_path, table_refresh
@@ -307,13 +307,14 @@ def documented_daily_run(
 def daily_borrowing_base(
     spark: SparkSession, feeds: dict[str, DataFrame], root: str, dates: list[dt.date]
 ) -> DataFrame:
-    """Compute the capped borrowing base for each date in order, replacing that date's history."""
+    """Write the capped borrowing base of each date in order, replacing that date's history.
+
+    Deposits are matched once for all dates.
+    """
     clean = materialize(staging.clean_codes(feeds["policy_commissions"]).rows, "clean-commissions")
     lines = materialize(staging.parse_memo(feeds["bank_transactions"]).rows, "parsed-bank")
     fac = staging.stage_facilities(feeds["facilities"])
+    bases = materialize(availability.borrowing_bases(clean, lines, fac, dates), "bases")
     for as_of in dates:
-        m = documented.match(clean, lines, as_of)
-        core = documented.documented_reconciled(clean, m, as_of)
-        conc = borrowing_base.insurer_concentration(borrowing_base.uncollected_eligible(core, clean, fac, as_of), fac)
-        write_history(borrowing_base.capped_borrowing_base(conc, fac, as_of), root)
+        write_history(bases.where(F.col("as_of_date") == F.lit(as_of)), root)
     return read_history(spark, root)
