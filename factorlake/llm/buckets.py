@@ -31,6 +31,21 @@ def grouped_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]])) if len(keys) else np.zeros(0, np.int64)
 
 
+def byte_planes(values: np.ndarray) -> bytes:
+    """``values`` with all first bytes in front, then all second bytes, and so on.
+
+    Shuffle compression finds nothing in an array of small numbers, but shrinks their
+    equal upper bytes once these lie together.
+    """
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.dtype.itemsize).T.tobytes()
+
+
+def from_byte_planes(data, dtype) -> np.ndarray:
+    """The array that ``byte_planes`` packed."""
+    dtype = np.dtype(dtype)
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(dtype.itemsize, -1).T).view(dtype).ravel()
+
+
 def by_bucket(packed: DataFrame, reduce_bucket, schema: str) -> DataFrame:
     """Run ``reduce_bucket`` (Arrow table in, Arrow table out) on every whole bucket."""
     return packed.groupBy("bucket").applyInArrow(reduce_bucket, schema)

@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorlake.llm.buckets import bucket_count, by_bucket, split_by_bucket
+from factorlake.llm.buckets import bucket_count, by_bucket, byte_planes, from_byte_planes, split_by_bucket
 from factorlake.llm.textarrays import mix, running_hash, slices, span_hash
 from factorlake.session import materialize
 
@@ -83,6 +83,7 @@ def merged_run(n_buckets, key, span, owner, start, size, ids, marks) -> pa.Recor
     Of the documents of this run that hold one span, only the one with the
     smallest id can matter to others, so only its samples travel by key.
     The other documents' repeats are known and travel spread evenly.
+    Samples come in order of ``owner``, so one bit tells where the next owner begins.
     """
     if not len(key):
         return None
@@ -96,14 +97,15 @@ def merged_run(n_buckets, key, span, owner, start, size, ids, marks) -> pa.Recor
     bucket = ((key >> np.uint64(32)) * np.uint64(n_buckets)) >> np.uint64(32)
     bucket = np.where(known, mix(marks[owner].astype(np.uint64)) % np.uint64(n_buckets), bucket)
     order, bounds = split_by_bucket(bucket, n_buckets)
-    span = np.where(known, np.uint64(0), span)
+    key, span = np.where(known, np.uint64(0), key), np.where(known, np.uint64(0), span)
     columns = [x[order] for x in (key.astype(np.uint32), span, owner.astype(np.uint16), start.astype(np.uint32), size.astype(np.uint16))]
     rows = []
     for b in np.flatnonzero(np.diff(bounds)).tolist():
         lo, hi = bounds[b], bounds[b + 1]
-        used, short = np.unique(columns[2][lo:hi], return_inverse=True)
-        parts = [columns[0][lo:hi], columns[1][lo:hi], short.astype(np.uint16), columns[3][lo:hi], columns[4][lo:hi], ids[used], marks[used]]
-        rows.append((b, *(x.tobytes() for x in parts)))
+        keys, spans, owners, starts, sizes = (x[lo:hi] for x in columns)
+        next_owner, used = np.diff(owners, prepend=owners[:1]) != 0, np.unique(owners)
+        steps = np.diff(ids[used], prepend=np.int64(0))
+        rows.append((b, keys.tobytes(), spans.tobytes(), np.packbits(next_owner).tobytes(), *map(byte_planes, (starts, sizes, steps, marks[used]))))
     bucket, *parts = zip(*rows, strict=True)
     return pa.RecordBatch.from_arrays(
         [pa.array(bucket, pa.int32()), *(pa.array(x, pa.binary()) for x in parts)],
@@ -153,7 +155,8 @@ def _position_sampler(n_buckets: int, length: int):
                 at, first = np.unique(at, return_index=True)
                 owner = np.repeat(owner, count)[first]
                 span = span_hash(running, at, at + length)
-                out = merged_run(n_buckets, span, span, owner, at - offsets[owner], np.full(len(at), length), ids, marks)
+                key = span & ~np.uint64(0xFFFFFFFF)  # the span alone tells such samples apart
+                out = merged_run(n_buckets, key, span, owner, at - offsets[owner], np.full(len(at), length), ids, marks)
                 if out is not None:
                     yield out
 
@@ -179,14 +182,14 @@ def _ranker(induce: bool):
     """
 
     def rank(table: pa.Table) -> pa.Table:
-        names = {"keys": np.uint32, "spans": np.uint64, "starts": np.uint32, "sizes": np.uint16}
-        key, span, start, size = (np.concatenate([np.frombuffer(x.as_buffer(), t) for x in table.column(c)]) for c, t in names.items())
-        ids, marks = (
-            np.concatenate(
-                [np.frombuffer(x.as_buffer(), t)[np.frombuffer(o.as_buffer(), np.uint16)] for o, x in zip(table.column("owners"), table.column(c), strict=True)]
-            )
-            for c, t in (("ids", np.int64), ("marks", np.uint32))
-        )
+        key, span = (np.concatenate([np.frombuffer(x.as_buffer(), t) for x in table.column(c)]) for c, t in (("keys", np.uint32), ("spans", np.uint64)))
+        start, size = (np.concatenate([from_byte_planes(x.as_buffer(), t) for x in table.column(c)]) for c, t in (("starts", np.uint32), ("sizes", np.uint16)))
+        ids, marks = [], []
+        for spans, owners, steps, mark in zip(*(table.column(c) for c in ("spans", "owners", "ids", "marks")), strict=True):
+            owner = np.cumsum(np.unpackbits(np.frombuffer(owners.as_buffer(), np.uint8), count=len(spans.as_buffer()) // 8), dtype=np.int32)
+            ids.append(np.cumsum(from_byte_planes(steps.as_buffer(), np.int64))[owner])
+            marks.append(from_byte_planes(mark.as_buffer(), np.uint32)[owner])
+        ids, marks = np.concatenate(ids), np.concatenate(marks)
         known = span == 0
         order = np.lexsort((span, key))
         order = order[~known[order]]
