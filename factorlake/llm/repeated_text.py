@@ -37,6 +37,8 @@ PLACE_BITS = 26
 PACKED = "bucket int, keys binary, spans binary, owners binary, starts binary, sizes binary, ids binary, marks binary"
 FOUND = "id long, place long, settled boolean"
 MAX_DOCS = 1 << 16
+# Samples that a task sorts at once; each takes some 100 bytes of working memory.
+SORTED_AT_ONCE = 200_000
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -174,46 +176,58 @@ def unpack_places(flat, cuts, lo, offsets, marks) -> tuple[np.ndarray, np.ndarra
     return owner, start, start + (own & np.uint64(511)).astype(np.int64)
 
 
+def unpacked(table: pa.Table) -> tuple[np.ndarray, ...]:
+    """(key, span, start, size, id, mark) of each sample that ``merged_run`` packed."""
+    key, span = (np.concatenate([np.frombuffer(x.as_buffer(), t) for x in table.column(c)]) for c, t in (("keys", np.uint32), ("spans", np.uint64)))
+    start, size = (np.concatenate([from_byte_planes(x.as_buffer(), t) for x in table.column(c)]) for c, t in (("starts", np.uint32), ("sizes", np.uint16)))
+    ids, marks = [], []
+    for spans, owners, steps, mark in zip(*(table.column(c) for c in ("spans", "owners", "ids", "marks")), strict=True):
+        owner = np.cumsum(np.unpackbits(np.frombuffer(owners.as_buffer(), np.uint8), count=len(spans.as_buffer()) // 8), dtype=np.int32)
+        ids.append(np.cumsum(from_byte_planes(steps.as_buffer(), np.int64))[owner])
+        marks.append(from_byte_planes(mark.as_buffer(), np.uint32)[owner])
+    return key, span, start, size, np.concatenate(ids), np.concatenate(marks)
+
+
+def settle(key: np.ndarray, span: np.ndarray, ids: np.ndarray, induce: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Which samples a smaller document holds with the same span, and which to look into."""
+    known = span == 0
+    order = np.lexsort((span, key))
+    order = order[~known[order]]
+    k, s, d = key[order], span[order], ids[order]
+    if not len(d):
+        return np.flatnonzero(known), order
+    opens = np.flatnonzero(np.concatenate([[True], (k[1:] != k[:-1]) | (s[1:] != s[:-1])]))
+    smallest = np.repeat(np.minimum.reduceat(d, opens), np.diff(np.append(opens, len(d))))
+    covered = d > smallest
+    settled, unsettled = np.concatenate([np.flatnonzero(known), order[covered]]), order[:0]
+    if induce:
+        groups = np.flatnonzero(np.concatenate([[True], k[1:] != k[:-1]]))
+        low, high = np.minimum.reduceat(smallest, groups), np.maximum.reduceat(smallest, groups)
+        unsettled = order[~covered & np.repeat(low < high, np.diff(np.append(groups, len(k))))]
+    return settled, unsettled
+
+
 def _ranker(induce: bool):
-    """Settle the spans of one range of sample keys.
+    """Settle the spans of one range of sample keys, a bounded number of samples at a time.
 
     Gives the spans that a smaller document holds too and, with ``induce``, the
     spans to look into: those of samples that occur with different surroundings.
     """
 
     def rank(table: pa.Table) -> pa.Table:
-        key, span = (np.concatenate([np.frombuffer(x.as_buffer(), t) for x in table.column(c)]) for c, t in (("keys", np.uint32), ("spans", np.uint64)))
-        start, size = (np.concatenate([from_byte_planes(x.as_buffer(), t) for x in table.column(c)]) for c, t in (("starts", np.uint32), ("sizes", np.uint16)))
-        ids, marks = [], []
-        for spans, owners, steps, mark in zip(*(table.column(c) for c in ("spans", "owners", "ids", "marks")), strict=True):
-            owner = np.cumsum(np.unpackbits(np.frombuffer(owners.as_buffer(), np.uint8), count=len(spans.as_buffer()) // 8), dtype=np.int32)
-            ids.append(np.cumsum(from_byte_planes(steps.as_buffer(), np.int64))[owner])
-            marks.append(from_byte_planes(mark.as_buffer(), np.uint32)[owner])
-        ids, marks = np.concatenate(ids), np.concatenate(marks)
-        known = span == 0
-        order = np.lexsort((span, key))
-        order = order[~known[order]]
-        k, s, d = key[order], span[order], ids[order]
-        fresh = np.ones(len(k), dtype=bool)
-        fresh[1:] = (k[1:] != k[:-1]) | (s[1:] != s[:-1])
-        opens = np.flatnonzero(fresh)
-        smallest = np.repeat(np.minimum.reduceat(d, opens), np.diff(np.append(opens, len(d)))) if len(d) else d
-        covered = d > smallest
-        settled = np.concatenate([np.flatnonzero(known), order[covered]])
-        unsettled = order[:0]
-        if induce and len(d):
-            groups = np.flatnonzero(np.concatenate([[True], k[1:] != k[:-1]]))
-            low, high = np.minimum.reduceat(smallest, groups), np.maximum.reduceat(smallest, groups)
-            unsettled = order[~covered & np.repeat(low < high, np.diff(np.append(groups, len(k))))]
-        at = np.concatenate([settled, unsettled])
-        place = (marks[at].astype(np.uint64) & np.uint64(0x7FFFFF)) << np.uint64(41) | start[at].astype(np.uint64) << np.uint64(9) | size[at].astype(np.uint64)
-        return pa.table(
-            {
-                "id": pa.array(ids[at], pa.int64()),
-                "place": pa.array(place.view(np.int64), pa.int64()),
-                "settled": pa.array(np.arange(len(at)) < len(settled)),
-            }
-        )
+        key, span, start, size, ids, marks = unpacked(table)
+        pieces = 1 + len(key) // SORTED_AT_ONCE
+        # equal samples stay together; those already settled go anywhere
+        piece = np.where(span == 0, np.arange(len(span)) % pieces, (key if induce else span) % pieces).astype(np.uint16)
+        found = []
+        for i in range(pieces):
+            mine = np.flatnonzero(piece == i)
+            settled, unsettled = settle(key[mine], span[mine], ids[mine], induce)
+            at = mine[np.concatenate([settled, unsettled])]
+            place = (marks[at].astype(np.uint64) & np.uint64(0x7FFFFF)) << np.uint64(41) | start[at].astype(np.uint64) << np.uint64(9) | size[at].astype(np.uint64)
+            columns = [pa.array(ids[at], pa.int64()), pa.array(place.view(np.int64), pa.int64()), pa.array(np.arange(len(at)) < len(settled))]
+            found.append(pa.table(columns, names=["id", "place", "settled"]))
+        return pa.concat_tables(found)
 
     return rank
 
@@ -283,8 +297,12 @@ def removal_report(docs: DataFrame, id_column: str = "doc_id", text_column: str
     from others; rows with equal ids do not affect each other.  ``length`` is 2 to 255.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    cut = docs.join(repeated_places(docs, length), "id", "left").withColumn("places", F.expr("coalesce(places, cast(array() AS array<long>))"))
-    return cut.mapInArrow(_report, "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string").withColumnRenamed("id", id_column)
+    # with NULL ids apart, both joins with the texts need the same rows, and Spark shuffles them once
+    nothing = F.expr("cast(array() AS array<long>)")
+    known = docs.where("id IS NOT NULL").join(repeated_places(docs, length), "id", "left").select("id", "text", F.coalesce("places", nothing))
+    unknown = docs.where("id IS NULL").select("id", "text", nothing)
+    schema = "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
+    return known.mapInArrow(_report, schema).unionAll(unknown.mapInArrow(_report, schema)).withColumnRenamed("id", id_column)
 
 
 def without_repeated_text(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = 50) -> DataFrame:
