@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorlake.llm.buckets import bucket_count, by_bucket, byte_planes, from_byte_planes, split_by_bucket
-from factorlake.llm.textarrays import mix, running_hash, slices, span_hash
+from factorlake.llm.textarrays import mix, running_hash, slices, span_hash, window_hashes
 from factorlake.session import materialize
 
 PLACE_BITS = 26
@@ -60,10 +60,12 @@ def sample_spans(running: np.ndarray, offsets: np.ndarray, length: int) -> tuple
     if n < length:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     sample = max(1, 2 * length // 5)
-    at = np.arange(n - sample + 1)
-    grams = span_hash(running, at, at + sample)
+    grams = window_hashes(running, sample)
     place = np.uint64((1 << PLACE_BITS) - 1)
-    lowest = sliding_minimum((grams & ~place) | (at.astype(np.uint64) & place), length - sample + 1)
+    marked = grams & ~place
+    marked |= np.arange(len(grams), dtype=np.uint64) & place
+    lowest = sliding_minimum(marked, length - sample + 1)
+    del marked
     valid = np.ones(n + length, dtype=bool)
     ends = offsets[1:]
     for k in range(1, length):
@@ -115,7 +117,7 @@ def merged_run(n_buckets, key, span, owner, start, size, ids, marks) -> pa.Recor
     )
 
 
-def _runs(ids: pa.Array, text: pa.Array, max_bytes: int = 1_000_000):
+def _runs(ids: pa.Array, text: pa.Array, max_bytes: int = 500_000):
     """(first row, ids, usable, bytes, offsets, running hash, text marks) of runs of whole documents."""
     usable = np.asarray(ids.is_valid())
     numbers = np.asarray(ids.fill_null(0))

@@ -61,6 +61,14 @@ def span_hash(running: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mix((running[ends] - running[starts]) * down[starts])
 
 
+def window_hashes(running: np.ndarray, width: int) -> np.ndarray:
+    """``span_hash`` of every run of ``width`` bytes."""
+    _, down = powers(len(running) - 1)
+    out = running[width:] - running[:-width]
+    out *= down[: len(out)]
+    return mix(out)
+
+
 def slices(column: pa.Array, max_bytes: int = 2_000_000) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut a text column into runs of whole documents of about ``max_bytes``.
 
