@@ -71,6 +71,14 @@ def test_dedupe_keeps_identical_repeats_once_and_quarantines_conflicts(spark):
     assert reasons == [("-", "null_key"), ("T2", "conflicting_rows"), ("T2", "conflicting_rows")]
 
 
+def test_rows_with_a_key_of_their_own_are_not_shuffled(spark):
+    _, bt, _ = feeds(spark, [], [line(), line(), line(txn="T2")])
+    rows = validation.dedupe_and_quarantine(bt, ["txn_id"]).rows
+    assert sorted(r.txn_id for r in rows.collect()) == ["T1", "T2"]
+    single, _, repeated = rows._jdf.queryExecution().sparkPlan().toString().partition("LeftSemi")
+    assert "LeftAnti" in single and "Aggregate" in single  # the aggregate is above the semi join: only repeated keys reach it
+
+
 def test_rows_with_null_fields_still_count_as_identical(spark):
     _, bt, _ = feeds(spark, [], [line(memo=None, date=None), line(memo=None, date=None)])
     assert validation.dedupe_and_quarantine(bt, ["txn_id"]).rows.count() == 1
