@@ -5,8 +5,9 @@ import random
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from factorlake.operators import matching
+from factorlake.operators import matching, staging
 from factorlake.plans import documented
 from builders import D, feeds, line, receivable
 
@@ -78,6 +79,26 @@ def test_each_side_used_at_most_once(spark):
     assert len({r.txn_id for r in got}) == len(got)
 
 
+@pytest.mark.parametrize("seed", [21, 22, 23])
+def test_turns_equal_one_matching_after_the_other(spark, seed):
+    rows = random_candidates(seed, hot=True)
+    early = [r for r in rows if abs(r[3] - r[5]) <= r[3] * Decimal("0.02")]
+    first = brute_force(early)
+    used_r, used_d = {(r[0], r[1]) for r in first}, {r[2] for r in first}
+    second = brute_force([r for r in rows if (r[0], r[1]) not in used_r and r[2] not in used_d])
+    turn = F.when(F.expr("abs(expected_amount - received_amount) <= expected_amount * 0.02"), 0).otherwise(1)
+    got = matching.greedy_match(spark.createDataFrame(rows, SCHEMA), 6, turn).collect()
+    assert {(r.policy_id, r.commission_due_date, r.txn_id, r[matching.TURN]) for r in got} == {(*r, 0) for r in first} | {(*r, 1) for r in second}
+
+
+def test_candidates_are_shuffled_once_after_their_join(spark):
+    pc, bt, _ = feeds(spark, [receivable()], [line()])
+    candidates = documented.candidate_pairs(staging.clean_codes(pc).rows, staging.parse_memo(bt).rows, D(2024, 12, 31))
+    matched = matching.greedy_match(candidates, 1, slices=documented.SLICES)
+    above_join = matched._jdf.queryExecution().executedPlan().toString().partition("Join ")[0]
+    assert above_join.count("Exchange hashpartitioning") == 1
+
+
 def test_hot_key_salting_gives_the_same_matches(spark):
     # a group policy paid by many small remittances plus its real instalments
     receivables = [receivable(policy="Q-POL9", number="POL9", insurer="Quill", due=D(2024, m, 1), amount=50000)
@@ -86,8 +107,6 @@ def test_hot_key_salting_gives_the_same_matches(spark):
              for i in range(300)]
     lines += [line(txn=f"I{m}", date=D(2024, m, 3), amount=50000 - m, memo="DEP Quill COMM POL9") for m in range(1, 7)]
     pc, bt, _ = feeds(spark, receivables, lines)
-    from factorlake.operators import staging
-
     clean, parsed = staging.clean_codes(pc).rows, staging.parse_memo(bt).rows
     as_of = D(2024, 12, 31)
     spark.conf.set("factorlake.skew.rowsPerSplit", "20")
