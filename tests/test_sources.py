@@ -3,6 +3,7 @@
 import csv
 import datetime as dt
 import os
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -112,3 +113,14 @@ def test_reports_come_after_all_tables(spark, tmp_path, monkeypatch):
     (folder,) = (tmp_path / "exports").iterdir()
     assert {f.name for f in folder.glob("*.csv")} == {"borrowing_base_summary.csv", "exceptions.csv", "reconciled_collections.csv", "run_audit.csv"}
     assert (folder / "run_audit.csv").read_text().splitlines()[1].startswith(f"{row.run_id},")
+
+
+def test_single_report_file_does_not_lie_on_disk_twice(spark, workdir):
+    root = Path(spark.conf.get("spark.checkpoint.dir").removeprefix("file:"))
+    before = set(root.glob("report-parts-*"))
+    df = spark.range(20_000).selectExpr("'the same made-up note in every row' AS notes", "id % 7 AS kind")
+    path = str(Path(workdir) / "notes.csv")
+    assert reports.csv_file_export(df, path, [F.asc("kind")]) == 20_000
+    assert len(Path(path).read_text().splitlines()) == 20_001
+    parts = [f for folder in set(root.glob("report-parts-*")) - before for f in folder.glob("part-*")]
+    assert parts and sum(f.stat().st_size for f in parts) < Path(path).stat().st_size / 10
