@@ -13,6 +13,12 @@ Sets of fewer than 32 shingles would leave too many segments empty.  Two of them
 that link have the three smallest of their common shingles near the start of both
 ordered sets, so all triples of each set's start are indexed instead.
 
+A sentence that thousands of texts share would bring them all together in one
+group.  So the index leaves out the shingles that a sample shows to be common:
+linked sets differ no more without them.  Only sets that the rest tells too little
+about are indexed with all their shingles as well, and meet each other there.
+Triples take common shingles last.  The sample thus affects the cost, never the links.
+
 Steps: equal sets collapse to one; sets that share a signature become
 candidates of the group's smallest member; candidates are verified exactly on
 their full shingle sets; links are joined to components.  Groups with the same
@@ -43,6 +49,10 @@ ELEMENT_BITS = 52
 MARGIN = 5.0  # standard deviations kept between expected and needed segments
 SMALL_BANDS = 5  # sets below 2**5 shingles are indexed by triples of shingles
 BLOCK = 2048  # members of one group compared in one piece
+SAMPLED = 64  # one text in so many is searched for common shingles
+COMMON_TEXTS = 8  # sampled texts that hold a common shingle, at least
+MOST_COMMON = 1 << 16  # common shingles told apart from others, at most
+SLOT_BITS = 22  # common shingles are known by their last bits
 
 
 def max_difference(a, b):
@@ -105,12 +115,14 @@ def runs(column: pa.Array, max_bytes: int = 4_000_000):
             yield lo + a, lo + b, data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]
 
 
-def triples(element, size) -> tuple[np.ndarray, np.ndarray]:
+def triples(doc, element, size, common) -> tuple[np.ndarray, np.ndarray]:
     """(document, signature) for the triples of shingles that index each small set.
 
     Linked sets share at least three quarters of either one, so a set of size n has
-    at most n // 4 shingles of its own before the third smallest common one.
+    at most n // 4 shingles of its own before the third one that both have, in any order
+    of all shingles.  Here ``common`` ones come last.
     """
+    element = element[np.lexsort((common, doc))]
     docs, sigs = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     starts = np.cumsum(size) - size
     value = mix(element ^ np.uint64(0x2545F4914F6CDD1D))
@@ -122,15 +134,19 @@ def triples(element, size) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(docs), np.concatenate(sigs)
 
 
-def signatures(doc, element, size, plan) -> tuple[np.ndarray, np.ndarray]:
+def signatures(doc, element, size, plan, common) -> tuple[np.ndarray, np.ndarray]:
     """(document, signature) for every indexed triple, segment and one-deletion neighbour.
 
     A larger set is indexed in its own size band, and in the next one when a larger
     partner can lie there.  There it needs only as many segments as
     outweigh the largest possible difference, since the partner has all of its.
-    A set with too few telling segments is indexed under its empty ones too.
+    Segments are first filled without the ``common`` shingles.  Sets left with too few
+    telling segments are indexed again with all shingles, and if these are too few as
+    well, under their empty segments too.
     """
-    docs, sigs = ([x] for x in triples(element, size))
+    small = size < 1 << SMALL_BANDS
+    of_small = small[doc]
+    docs, sigs = ([x] for x in triples(doc[of_small], element[of_small], np.where(small, size, 0), common[of_small]))
     own = np.frexp(size.astype(np.float64))[1].astype(np.int64) - 1
     m_of, near_of = plan
     value = mix(element ^ np.uint64(0x5851F42D4C957F2D))
@@ -139,37 +155,39 @@ def signatures(doc, element, size, plan) -> tuple[np.ndarray, np.ndarray]:
         takes = band >= SMALL_BANDS
         if guest:
             takes &= (4 * size // 3) >= (1 << np.maximum(band, 0))
-        at = np.flatnonzero(takes[doc])
-        if not len(at):
-            continue
-        d, m = doc[at], m_of[band[doc[at]]].astype(np.uint64)
-        segment = (((element[at] >> np.uint64(ELEMENT_BITS - 32)) * m) >> np.uint64(32)).astype(np.int64)
-        bounds = np.flatnonzero(np.concatenate([[True], (d[1:] != d[:-1]) | (segment[1:] != segment[:-1])]))
-        held = np.diff(np.append(bounds, len(at)))
-        sums = np.add.reduceat(value[at], bounds)
-        sd, ss = d[bounds], segment[bounds]
-        near = ss < near_of[band[sd]]
-        weight = np.where(near, 2 * (held >= 2), 1)
-        limit = np.minimum(4 * size // 3, np.where(guest, 4 * size, (2 << np.maximum(own, 0)) - 1))
-        need = max_difference(size, limit) + 1
-        before = np.cumsum(weight) - weight
-        opening = np.flatnonzero(np.concatenate([[True], sd[1:] != sd[:-1]]))
-        reached = before - np.repeat(before[opening], np.diff(np.append(opening, len(sd))))
-        total = np.bincount(sd, weights=weight, minlength=len(size)).astype(np.int64)
-        poor = takes & (total < need)
-        keep = (reached < need[sd]) | poor[sd] if guest else np.ones(len(sd), dtype=bool)
-        place = mix((band[sd].astype(np.uint64) << np.uint64(40)) + ss.astype(np.uint64))
-        docs.append(sd[keep])
-        sigs.append(mix(sums + place)[keep])
-        inside = np.repeat(near & (held >= 2) & keep, held)
-        which = np.repeat(np.arange(len(sd)), held)[inside]
-        docs.append(sd[which])
-        sigs.append(mix(sums[which] - value[at][inside] + place[which]))
-        for p in np.flatnonzero(poor).tolist():
-            b = band[p]
-            blank = np.setdiff1d(np.arange(m_of[b]), ss[(sd == p) & (weight > 0)])
-            docs.append(np.full(len(blank), p))
-            sigs.append(mix(mix((np.uint64(b) << np.uint64(40)) + blank.astype(np.uint64))))
+        for whole in (False, True):
+            at = np.flatnonzero(takes[doc] & (whole | ~common))
+            if not len(at):
+                continue
+            d, m = doc[at], m_of[band[doc[at]]].astype(np.uint64)
+            segment = (((element[at] >> np.uint64(ELEMENT_BITS - 32)) * m) >> np.uint64(32)).astype(np.int64)
+            bounds = np.flatnonzero(np.concatenate([[True], (d[1:] != d[:-1]) | (segment[1:] != segment[:-1])]))
+            held = np.diff(np.append(bounds, len(at)))
+            sums = np.add.reduceat(value[at], bounds)
+            sd, ss = d[bounds], segment[bounds]
+            near = ss < near_of[band[sd]]
+            weight = np.where(near, 2 * (held >= 2), 1)
+            limit = np.minimum(4 * size // 3, np.where(guest, 4 * size, (2 << np.maximum(own, 0)) - 1))
+            need = max_difference(size, limit) + 1
+            before = np.cumsum(weight) - weight
+            opening = np.flatnonzero(np.concatenate([[True], sd[1:] != sd[:-1]]))
+            reached = before - np.repeat(before[opening], np.diff(np.append(opening, len(sd))))
+            total = np.bincount(sd, weights=weight, minlength=len(size)).astype(np.int64)
+            poor = takes & (total < need)
+            keep = (reached < need[sd]) | poor[sd] if guest else np.ones(len(sd), dtype=bool)
+            place = mix((band[sd].astype(np.uint64) << np.uint64(40)) + ss.astype(np.uint64))
+            docs.append(sd[keep])
+            sigs.append(mix(sums + place)[keep])
+            inside = np.repeat(near & (held >= 2) & keep, held)
+            which = np.repeat(np.arange(len(sd)), held)[inside]
+            docs.append(sd[which])
+            sigs.append(mix(sums[which] - value[at][inside] + place[which]))
+            takes = poor
+            for p in np.flatnonzero(poor & whole).tolist():
+                b = band[p]
+                blank = np.setdiff1d(np.arange(m_of[b]), ss[(sd == p) & (weight > 0)])
+                docs.append(np.full(len(blank), p))
+                sigs.append(mix(mix((np.uint64(b) << np.uint64(40)) + blank.astype(np.uint64))))
     return np.concatenate(docs), np.concatenate(sigs)
 
 
@@ -208,8 +226,29 @@ def _digests(batches):
             )
 
 
-def _emitter(n_buckets: int, plan):
+def slots(element: np.ndarray) -> np.ndarray:
+    return (element & np.uint64((1 << SLOT_BITS) - 1)).astype(np.int64)
+
+
+def _shingles(batches):
+    for batch in batches:
+        for _, _, data, offsets in runs(batch.column(0)):
+            yield pa.RecordBatch.from_arrays([pa.array(shingle_sets(data, offsets)[1].view(np.int64))], names=["element"])
+
+
+def common_shingles(docs: DataFrame) -> bytes:
+    """Bitmap over the slots of the shingles that many different texts hold, as far as a sample tells."""
+    sample = docs.where(F.xxhash64("text") % SAMPLED == 0).select("text").distinct()
+    counts = sample.mapInArrow(_shingles, "element long").groupBy("element").count().where(F.col("count") >= COMMON_TEXTS)
+    found = counts.orderBy(F.desc("count"), "element").limit(MOST_COMMON).select("element").toArrow().column(0).to_numpy()
+    bitmap = np.zeros(1 << SLOT_BITS, dtype=bool)
+    bitmap[slots(found.view(np.uint64))] = True
+    return np.packbits(bitmap).tobytes()
+
+
+def _emitter(n_buckets: int, plan, common: bytes):
     def emit(batches):
+        is_common = np.unpackbits(np.frombuffer(common, np.uint8)).astype(bool)
         for batch in batches:
             for _, _, data, offsets in runs(batch.column(0)):
                 doc, element, size = shingle_sets(data, offsets)
@@ -217,7 +256,8 @@ def _emitter(n_buckets: int, plan):
                 first = np.zeros(len(ids), dtype=bool)
                 first[np.unique(ids, return_index=True)[1]] = True
                 chosen = first[doc]  # equal sets of one run are indexed once
-                d, s = signatures(doc[chosen], element[chosen], np.where(first, size, 0), plan)
+                doc, element = doc[chosen], element[chosen]
+                d, s = signatures(doc, element, np.where(first, size, 0), plan, is_common[slots(element)])
                 bucket = ((s >> np.uint64(32)) * np.uint64(n_buckets)) >> np.uint64(32)
                 order, bounds = split_by_bucket(bucket, n_buckets)
                 low, owner = s[order].astype(np.uint32), d[order].astype(np.uint16)
@@ -404,7 +444,7 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     plan = tuple(np.concatenate([[1], x]) for x in plan)
     digests = materialize(docs.mapInArrow(_digests, "id long, n_shingles long, set_id long, bits binary"), "digests")
     packed = docs.select("text").mapInArrow(
-        _emitter(bucket_count(spark, 1), plan), "bucket int, signatures binary, owners binary, sets binary"
+        _emitter(bucket_count(spark, 1), plan, common_shingles(docs)), "bucket int, signatures binary, owners binary, sets binary"
     )
     members = materialize(by_bucket(packed, _shared, "hub long, member long").distinct(), "members")
 

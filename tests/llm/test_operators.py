@@ -10,6 +10,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -101,6 +102,39 @@ def test_large_family_split_into_blocks_loses_no_link(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in found.collect()} == dict(enumerate(group))
 
 
+def test_common_sentences_bring_few_texts_together_and_lose_no_link(spark, monkeypatch):
+    """Made-up texts that share an opening line, of which every fifth has a near copy."""
+    draw = random.Random(6)
+    opening = [f"o{i}" for i in range(16)]
+    texts = []
+    for i in range(300):
+        own = [f"t{i}w{j}" for j in range(draw.choice((4, 12, 20, 40, 90, 300)))]
+        texts.append(" ".join(opening + own))
+        if i % 5 == 0:
+            texts.append(" ".join([*opening, *own[:-1], "other"]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sets = [shingles(t) for t in texts]
+    group = list(range(len(texts)))
+    for _ in range(3):
+        for a, x in enumerate(sets):
+            for b, y in enumerate(sets):
+                if 100 * len(x & y) >= 75 * len(x | y):
+                    group[a] = group[b] = min(group[a], group[b])
+
+    monkeypatch.setattr(jaccard_join, "SAMPLED", 1)
+    known = np.unpackbits(np.frombuffer(jaccard_join.common_shingles(docs), np.uint8))
+    assert known.sum() == 12  # those of the opening line
+    plan = tuple(np.array([1, *x]) for x in zip(*(jaccard_join.allocate(b) for b in range(1, 40)), strict=True))
+    long = pa.array([t for t in texts if len(t.split()) > 100])
+    _, _, data, offsets = next(jaccard_join.runs(long))
+    doc, element, size = jaccard_join.shingle_sets(data, offsets)
+    common = known.astype(bool)[jaccard_join.slots(element)]
+    owner, signature = jaccard_join.signatures(doc, element, size, plan, common)
+    held = np.unique(np.stack([signature.view(np.int64), owner]), axis=1)[0]
+    assert np.unique(held, return_counts=True)[1].max() == 2  # a text and its near copy
+    assert {r.doc_id: r.component_id for r in near_duplicate_classes(docs).collect()} == dict(enumerate(group))
+
+
 def test_short_texts_that_differ_at_an_end_are_linked(spark):
     """Made-up texts of 7 to 40 words, each with copies that have one to three words more, fewer or changed at an end."""
     texts = []
