@@ -49,6 +49,7 @@ ELEMENT_BITS = 52
 MARGIN = 5.0  # standard deviations kept between expected and needed segments
 SMALL_BANDS = 5  # sets below 2**5 shingles are indexed by triples of shingles
 BLOCK = 2048  # members of one group compared in one piece
+FEW = 64  # groups of at most so many members are compared in full at once
 SAMPLED = 64  # one text in so many is searched for common shingles
 COMMON_TEXTS = 8  # sampled texts that hold a common shingle, at least
 MOST_COMMON = 1 << 16  # common shingles told apart from others, at most
@@ -340,8 +341,8 @@ def _cross_pairs(nearest: bool):
     """Pairs of one group's members in different components that their bitmaps cannot rule out.
 
     A piece holds one block of a group or two; pairs within a block are left to
-    the piece of that block alone.  With ``nearest``, each member names only its
-    closest partner.
+    the piece of that block alone.  With ``nearest``, each member of a piece of more
+    than a few names only its closest partner.
     """
 
     def compare(table: pa.Table) -> pa.Table:
@@ -374,7 +375,7 @@ def _cross_pairs(nearest: bool):
                     close = (differ <= max_difference(n, m)) & (4 * np.minimum(n, m) >= 3 * np.maximum(n, m))
                     close &= (width[me] == words) | (width[rest] == words)
                     near = np.flatnonzero(close & (alone | (own[rest] != own[me])))
-                    if nearest and len(near):
+                    if nearest and hi - lo > FEW and len(near):
                         near = near[[np.argmin(differ[near])]]
                     if len(near):
                         other = member[rest[near]]
@@ -412,14 +413,14 @@ def _verified(pairs: DataFrame, docs: DataFrame, digests: DataFrame, prints: Dat
     return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(_linked, "a long, b long")
 
 
-def _split_groups(members: DataFrame, labels: DataFrame, prints: DataFrame) -> DataFrame:
-    """Members, with their bitmaps, of the groups that span several components, in pieces of bounded size."""
+def _split_groups(members: DataFrame, labels: DataFrame, prints: DataFrame, above: int) -> DataFrame:
+    """Members, with their bitmaps, of the groups of more than ``above`` that span several components, in pieces of bounded size."""
     n = bucket_count(members.sparkSession)
     labelled = members.join(labels, members.member == labels.node, "left").select(
         "hub", "member", F.coalesce("component", "member").alias("label")
     )
     split = labelled.groupBy("hub").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count(F.lit(1)).alias("n"))
-    split = split.where("low < high AND n > 2").select("hub", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
+    split = split.where(f"low < high AND n > {above}").select("hub", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
     return (
         labelled.join(split, "hub")
         .withColumn("own", F.pmod(F.col("member"), F.col("blocks")).cast("int"))
@@ -452,14 +453,15 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     stars = members.where("member <> hub").select(F.col("member").alias("a"), F.col("hub").alias("b"))
     links = materialize(_verified(stars, docs, digests, prints), "links")
 
-    # Members first try their closest partners, which joins large families at linear cost.
+    # Small groups are settled in the first turn.  Members of others first try their closest
+    # partners, which joins large families at linear cost.
     # Once that finds few more links, all pairs left between components are tried.
-    nearest, most = True, 0
+    nearest, most, above = True, 0, 2
     while True:
         labels = component_labels(links)
-        pairs = by_bucket(_split_groups(members, labels, prints), _cross_pairs(nearest), "a long, b long").distinct()
+        pairs = by_bucket(_split_groups(members, labels, prints, above), _cross_pairs(nearest), "a long, b long").distinct()
         more = materialize(_verified(pairs, docs, digests, prints), "links")
-        links = links.unionAll(more)
+        links, above = links.unionAll(more), FEW
         if not nearest:
             break
         new = more.count()
