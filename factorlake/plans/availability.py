@@ -128,13 +128,18 @@ def eligible_on_dates(clean_commissions: DataFrame, settled: DataFrame, staged_f
     return running.where("asked AND rows > 0").select(*pair, F.col("day").alias("as_of_date"), F.col("amount").cast("decimal(28,2)").alias("commission_amount"))
 
 
-def borrowing_bases(clean_commissions: DataFrame, staged_lines: DataFrame, staged_facilities: DataFrame, dates: list[dt.date]) -> DataFrame:
-    """The capped borrowing base of every facility on each of ``dates``, as a run for that date gives it."""
-    dates = sorted(set(dates))
+def insurer_concentrations(clean_commissions: DataFrame, staged_lines: DataFrame, staged_facilities: DataFrame, dates: list[dt.date]) -> DataFrame:
+    """The insurer concentration of every facility on each of ``dates``, from one matching of the deposits."""
     candidates = documented.candidate_pairs(clean_commissions, staged_lines, max(dates))
     settled = settled_dates(candidates, matching.largest_group(documented.matchable_receivables(clean_commissions)))
     eligible = eligible_on_dates(clean_commissions, settled, staged_facilities, dates)
-    concentration = borrowing_base.insurer_concentration(eligible, staged_facilities, per=["as_of_date"])
+    return borrowing_base.insurer_concentration(eligible, staged_facilities, per=["as_of_date"])
+
+
+def borrowing_bases(clean_commissions: DataFrame, staged_lines: DataFrame, staged_facilities: DataFrame, dates: list[dt.date]) -> DataFrame:
+    """The capped borrowing base of every facility on each of ``dates``, as a run for that date gives it."""
+    dates = sorted(set(dates))
+    concentration = insurer_concentrations(clean_commissions, staged_lines, staged_facilities, dates)
     return borrowing_base.capped_borrowing_bases(concentration, staged_facilities, dates)
 
 
