@@ -93,6 +93,25 @@ def settled_dates(candidates: DataFrame, receivables_per_group: int) -> DataFram
     return ordered.mapInPandas(first_settled(), SETTLED)
 
 
+def settled_by_date(clean_commissions: DataFrame, staged_lines: DataFrame, last: dt.date) -> DataFrame:
+    """``settled_dates`` of all receivables from the deposits up to ``last``."""
+    candidates = documented.candidate_pairs(clean_commissions, staged_lines, last)
+    return settled_dates(candidates, matching.largest_group(documented.matchable_receivables(clean_commissions)))
+
+
+def settlement_status(clean_commissions: DataFrame, settled: DataFrame, as_of: dt.date) -> DataFrame:
+    """(policy_id, commission_due_date, dpd, match_status) of every receivable on one date: settled or unmatched.
+
+    ``dpd`` is that of an open receivable, also where it is settled.
+    """
+    is_settled = F.coalesce(F.col("settled_date") <= F.lit(as_of), F.lit(False))
+    return clean_commissions.select(*matching.RECEIVABLE).join(settled, matching.RECEIVABLE, "left").select(
+        *matching.RECEIVABLE,
+        money.days_past_due("commission_due_date", F.lit(None).cast("date"), as_of).alias("dpd"),
+        F.when(is_settled, "settled").otherwise("unmatched").alias("match_status"),
+    )
+
+
 def eligible_on_dates(clean_commissions: DataFrame, settled: DataFrame, staged_facilities: DataFrame, dates: list[dt.date]) -> DataFrame:
     """(facility_id, insurer_key, as_of_date, commission_amount): open eligible amounts on each date.
 
@@ -130,8 +149,7 @@ def eligible_on_dates(clean_commissions: DataFrame, settled: DataFrame, staged_f
 
 def insurer_concentrations(clean_commissions: DataFrame, staged_lines: DataFrame, staged_facilities: DataFrame, dates: list[dt.date]) -> DataFrame:
     """The insurer concentration of every facility on each of ``dates``, from one matching of the deposits."""
-    candidates = documented.candidate_pairs(clean_commissions, staged_lines, max(dates))
-    settled = settled_dates(candidates, matching.largest_group(documented.matchable_receivables(clean_commissions)))
+    settled = settled_by_date(clean_commissions, staged_lines, max(dates))
     eligible = eligible_on_dates(clean_commissions, settled, staged_facilities, dates)
     return borrowing_base.insurer_concentration(eligible, staged_facilities, per=["as_of_date"])
 

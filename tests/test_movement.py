@@ -6,7 +6,7 @@ import pytest
 
 from builders import D, facility, feeds, line, receivable
 from factorlake import jobs
-from factorlake.plans import movement
+from factorlake.plans import documented, movement
 from factorlake.sources import published
 
 FROM, TO = D(2024, 3, 1), D(2024, 3, 31)
@@ -88,3 +88,12 @@ def test_readers_find_whole_runs_only(spark, folder, tmp_path):
     assert published.read_published(spark, root, "complete_exceptions", 1).count() == first["complete_exceptions"][0]
     with pytest.raises(LookupError):
         published.read_published(spark, root, "complete_exceptions", 4)
+
+
+def test_deposits_are_matched_once_for_all_dates(spark, folder, monkeypatch):
+    made = []
+    pairs = documented.candidate_pairs
+    monkeypatch.setattr(documented, "candidate_pairs", lambda *args: made.append(args[-1]) or pairs(*args))
+    jobs.facility_exposure_by_insurer(spark, folder, [TO, FROM])
+    jobs.eligible_rollforward(spark, folder, FROM, TO)
+    assert made == [TO, TO]
