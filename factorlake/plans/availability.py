@@ -100,13 +100,16 @@ def settled_by_date(clean_commissions: DataFrame, staged_lines: DataFrame, last:
 
 
 def settlement_status(clean_commissions: DataFrame, settled: DataFrame, as_of: dt.date) -> DataFrame:
-    """(policy_id, commission_due_date, dpd, match_status) of every receivable on one date: settled or unmatched.
+    """``expected_amount``, ``dpd``, ``match_status`` and context of every receivable on one date: settled or unmatched.
 
     ``dpd`` is that of an open receivable, also where it is settled.
     """
     is_settled = F.coalesce(F.col("settled_date") <= F.lit(as_of), F.lit(False))
-    return clean_commissions.select(*matching.RECEIVABLE).join(settled, matching.RECEIVABLE, "left").select(
+    receivables = clean_commissions.select(*matching.RECEIVABLE, *documented.CONTEXT, F.col("commission_amount").alias("expected_amount"))
+    return receivables.join(settled, matching.RECEIVABLE, "left").select(
         *matching.RECEIVABLE,
+        *documented.CONTEXT,
+        "expected_amount",
         money.days_past_due("commission_due_date", F.lit(None).cast("date"), as_of).alias("dpd"),
         F.when(is_settled, "settled").otherwise("unmatched").alias("match_status"),
     )

@@ -13,8 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from factorlake.operators.matching import RECEIVABLE
-from factorlake.plans.documented import EARLIEST_DAYS, LATEST_DAYS
+from factorlake.plans.documented import EARLIEST_DAYS, LATEST_DAYS, with_context
 
 # Due dates of the history, in days before the as-of date: a year whose payment window is over.
 HISTORY_DAYS = (91, 455)
@@ -43,8 +42,8 @@ def cash_forecast(reconciled: DataFrame, clean_commissions: DataFrame, as_of: dt
     ``reconciled`` is the documented reconciliation for ``as_of``.  A NULL facility or
     insurer is a group of its own; insurers without history bring nothing.
     """
-    who = clean_commissions.select(*RECEIVABLE, "facility_id", F.lower("insurer").alias("insurer_key"))
-    rows = reconciled.where("expected_amount > 0").join(who, RECEIVABLE)
+    rows = with_context(reconciled.where("expected_amount > 0"), clean_commissions, ["facility_id", "insurer"])
+    rows = rows.withColumn("insurer_key", F.lower("insurer"))
     age = F.datediff(F.lit(as_of), "commission_due_date")
     history = rows.where(age.between(*HISTORY_DAYS)).withColumn("lag", F.datediff("received_date", "commission_due_date"))
     curve = payment_curve(history)

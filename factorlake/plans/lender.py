@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorlake.functions import money
-from factorlake.operators.matching import RECEIVABLE
 from factorlake.plans.borrowing_base import facility_figures
+from factorlake.plans.documented import with_context
 
 EXCLUSIONS = ["collected", "not_written", "past_cutoff"]
 
@@ -24,11 +24,7 @@ def borrowing_base_certificate(
     receivables are listed with 0.00; receivables of unknown facilities are left out.
     """
     terms = staged_facilities.select("facility_id", "delinquency_cutoff_days")
-    rows = (
-        documented_reconciled.select(*RECEIVABLE, "expected_amount", "dpd", "match_status")
-        .join(clean_commissions.select(*RECEIVABLE, "facility_id", "written_date"), RECEIVABLE)
-        .join(terms, "facility_id")
-    )
+    rows = with_context(documented_reconciled, clean_commissions, ["facility_id", "written_date"]).join(terms, "facility_id")
     state = (
         F.when(F.col("match_status") != "unmatched", "collected")
         .when(F.col("written_date") > F.lit(as_of), "not_written")

@@ -16,7 +16,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from factorlake.sources.tables import child_names, mark_done, path_exists
+from factorlake.sources.tables import STORED, child_names, mark_done, path_exists
 
 MARKER = "_COMPLETE"
 
@@ -39,7 +39,7 @@ def publish(spark: SparkSession, root: str, tables: Iterable[tuple[str, DataFram
     """
     folder = os.path.join(root, str(max(_attempts(spark, root), default=0) + 1))
     for name, df in tables:
-        df.write.parquet(os.path.join(folder, name))
+        df.write.options(**STORED).parquet(os.path.join(folder, name))
     mark_done(spark, os.path.join(folder, MARKER))
 
 

@@ -3,6 +3,7 @@
 import pytest
 
 from factorlake import jobs
+from factorlake.plans import borrowing_base
 
 
 def plan_text(df) -> str:
@@ -40,3 +41,10 @@ def test_scan_reads_only_needed_columns(spark, small):
 def test_facilities_are_broadcast(spark, small):
     text = plan_text(jobs.eligible_receivables(spark, small))
     assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
+
+
+def test_reports_join_each_receivable_once(spark, small):
+    day = jobs.DEFAULT_AS_OF
+    clean, _, fac, _, core = jobs._documented_core(spark, small, day)
+    plan = borrowing_base.uncollected_eligible(core, clean, fac, day)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 2  # with the matched pairs and with the facility terms

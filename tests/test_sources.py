@@ -124,3 +124,8 @@ def test_single_report_file_does_not_lie_on_disk_twice(spark, workdir):
     assert len(Path(path).read_text().splitlines()) == 20_001
     parts = [f for folder in set(root.glob("report-parts-*")) - before for f in folder.glob("part-*")]
     assert parts and sum(f.stat().st_size for f in parts) < Path(path).stat().st_size / 10
+
+
+def test_layer_tables_are_packed_tightly(spark, tmp_path):
+    assert tables.table_refresh(spark.range(9), str(tmp_path), "core", "numbers") == 9
+    assert list(tmp_path.glob("core/numbers/*.zstd.parquet")) and not list(tmp_path.glob("core/numbers/*.snappy.parquet"))
