@@ -77,16 +77,18 @@ def first_settled():
     return run
 
 
-def settled_dates(candidates: DataFrame, receivables_per_group: int) -> DataFrame:
+def settled_dates(candidates: DataFrame, receivables_per_group: int, slices: list[str] | None = None) -> DataFrame:
     """(policy_id, commission_due_date, settled_date): the first date on which each receivable is settled.
 
     Both matching passes count; receivables that nothing settles are absent.  Of one day's
     deposits, only the best ``receivables_per_group`` can ever settle a receivable, so a
-    policy paid by thousands of remittances sends no more than that to its task.
+    policy paid by thousands of remittances sends no more than that to its task.  ``slices``
+    are columns by which ``candidates`` is already partitioned; choosing the best within each
+    of them needs no shuffle.
     """
     in_band = (F.col("expected_amount") > 0) & money.within_tolerance("expected_amount", "received_amount")
     ranked = matching.order_columns(candidates).withColumn("_o_band", F.when(in_band, 0).otherwise(1))
-    day = Window.partitionBy(*matching.RECEIVABLE, "received_date").orderBy(*RANK)
+    day = Window.partitionBy(*(slices or []), *matching.RECEIVABLE, "received_date").orderBy(*RANK)
     kept = ranked.withColumn("_rn", F.row_number().over(day)).where(F.col("_rn") <= receivables_per_group)
     kept = kept.select(*matching.GROUP, *matching.RECEIVABLE, "txn_id", "received_date", *[c for c in RANK if c.startswith("_o_")])
     ordered = kept.repartition(*matching.GROUP).sortWithinPartitions(*matching.GROUP, "received_date", "txn_id", *RANK)
@@ -96,7 +98,7 @@ def settled_dates(candidates: DataFrame, receivables_per_group: int) -> DataFram
 def settled_by_date(clean_commissions: DataFrame, staged_lines: DataFrame, last: dt.date) -> DataFrame:
     """``settled_dates`` of all receivables from the deposits up to ``last``."""
     candidates = documented.candidate_pairs(clean_commissions, staged_lines, last)
-    return settled_dates(candidates, matching.largest_group(documented.matchable_receivables(clean_commissions)))
+    return settled_dates(candidates, matching.largest_group(documented.matchable_receivables(clean_commissions)), documented.SLICES)
 
 
 def settlement_status(clean_commissions: DataFrame, settled: DataFrame, as_of: dt.date) -> DataFrame:

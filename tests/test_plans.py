@@ -3,7 +3,7 @@
 import pytest
 
 from factorlake import jobs
-from factorlake.plans import borrowing_base
+from factorlake.plans import availability, borrowing_base
 
 
 def plan_text(df) -> str:
@@ -48,3 +48,8 @@ def test_reports_join_each_receivable_once(spark, small):
     clean, _, fac, _, core = jobs._documented_core(spark, small, day)
     plan = borrowing_base.uncollected_eligible(core, clean, fac, day)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Join ") == 2  # with the matched pairs and with the facility terms
+
+
+def test_candidates_of_a_receivable_are_chosen_where_the_join_made_them(spark, small):
+    clean, lines, _ = jobs._documented_inputs(spark, small)
+    assert "hashpartitioning(policy_id" not in plan_text(availability.settled_by_date(clean, lines, jobs.DEFAULT_AS_OF))
