@@ -16,7 +16,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from factorlake.sources.tables import STORED, child_names, mark_done, path_exists
+from factorlake.session import STORED
+from factorlake.sources.tables import child_names, mark_done, path_exists
 
 MARKER = "_COMPLETE"
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -99,6 +100,17 @@ def test_candidates_are_shuffled_once_after_their_join(spark):
     assert above_join.count("Exchange hashpartitioning") == 1
 
 
+def test_groups_in_one_piece_are_settled_before_the_shuffle(spark):
+    rows = random_candidates(31, hot=True)
+    pairs = spark.createDataFrame(rows, SCHEMA).withColumn(matching.TURN, F.lit(0))
+    settled = matching.settle(pairs, matching.GROUP, F.col("_group_policy") != "POL0", 2).collect()
+    whole = {(r.policy_id, r.commission_due_date, r.txn_id) for r in settled if r._group_policy != "POL0"}
+    assert whole == brute_force([r for r in rows if r[7] != "POL0"])
+    per_receivable = Counter((r.policy_id, r.commission_due_date) for r in settled if r._group_policy == "POL0")
+    offered = Counter((r[0], r[1]) for r in rows if r[7] == "POL0")
+    assert per_receivable == {r: min(n, 2) for r, n in offered.items()}
+
+
 def test_hot_key_salting_gives_the_same_matches(spark):
     # a group policy paid by many small remittances plus its real instalments
     receivables = [receivable(policy="Q-POL9", number="POL9", insurer="Quill", due=D(2024, m, 1), amount=50000)
