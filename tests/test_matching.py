@@ -102,7 +102,7 @@ def test_candidates_are_shuffled_once_after_their_join(spark):
 
 def test_groups_in_one_piece_are_settled_before_the_shuffle(spark):
     rows = random_candidates(31, hot=True)
-    pairs = spark.createDataFrame(rows, SCHEMA).withColumn(matching.TURN, F.lit(0))
+    pairs = spark.createDataFrame(rows, SCHEMA).withColumns({matching.TURN: F.lit(0), matching.SINCE: F.lit(0)})
     settled = matching.settle(pairs, matching.GROUP, F.col("_group_policy") != "POL0", 2).collect()
     whole = {(r.policy_id, r.commission_due_date, r.txn_id) for r in settled if r._group_policy != "POL0"}
     assert whole == brute_force([r for r in rows if r[7] != "POL0"])
@@ -111,6 +111,26 @@ def test_groups_in_one_piece_are_settled_before_the_shuffle(spark):
     assert per_receivable == {r: min(n, 2) for r, n in offered.items()}
 
 
+@pytest.mark.parametrize("rows_per_split", ["20", "100000"])
+def test_matching_for_several_dates_equals_one_matching_each(spark, rows_per_split):
+    # an early worse deposit holds each instalment until a better one comes, and a group policy has many small ones
+    receivables = [receivable(policy=f"Q-POL{p}", number=f"POL{p}", insurer="Quill", due=D(2024, m, 1), amount=1000) for p in (1, 2) for m in (1, 2, 3)]
+    lines = [line(txn=f"T{p}{m}{i}", date=D(2024, m + i, 3 + i), amount=900 + 50 * i, memo=f"DEP Quill COMM POL{p}") for p in (1, 2) for m in (1, 2) for i in (0, 1, 2)]
+    lines += [line(txn=f"M{i}", date=D(2024, 1 + i % 4, 9), amount=300 + i, memo=f"DEP Quill COMM POL2 MBR{i}") for i in range(60)]
+    pc, bt, _ = feeds(spark, receivables, lines)
+    clean, parsed = staging.clean_codes(pc).rows, staging.parse_memo(bt).rows
+    dates = [D(2024, 3, 31), D(2024, 1, 31), D(2024, 2, 10)]
+    spark.conf.set("factorlake.skew.rowsPerSplit", rows_per_split)
+    try:
+        together = documented.match_on_dates(clean, parsed, dates)
+        apart = {day: documented.match(clean, parsed, day) for day in dates}
+        found = [{day: {tuple(r) for r in documented.matched_pairs(m[day]).collect()} for day in dates} for m in (together, apart)]
+    finally:
+        spark.conf.unset("factorlake.skew.rowsPerSplit")
+    assert found[0] == found[1]
+    assert len(set(map(frozenset, found[0].values()))) == 3
+
+
 def test_hot_key_salting_gives_the_same_matches(spark):
     # a group policy paid by many small remittances plus its real instalments
     receivables = [receivable(policy="Q-POL9", number="POL9", insurer="Quill", due=D(2024, m, 1), amount=50000)
