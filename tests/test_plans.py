@@ -53,3 +53,8 @@ def test_reports_join_each_receivable_once(spark, small):
 def test_candidates_of_a_receivable_are_chosen_where_the_join_made_them(spark, small):
     clean, lines, _ = jobs._documented_inputs(spark, small)
     assert "hashpartitioning(policy_id" not in plan_text(availability.settled_by_date(clean, lines, jobs.DEFAULT_AS_OF))
+
+
+def test_coded_reports_leave_memos_out_of_the_work_folder(spark, small):
+    _, lines, _ = jobs._coded_inputs(spark, small)
+    assert lines.columns == ["txn_id", "txn_date", "amount", "currency", "insurer", "policy_number"]
